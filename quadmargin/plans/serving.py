@@ -97,3 +97,19 @@ def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("prediction") == 1.0, 1)).alias("positives"),
     )
+
+
+def model_save_load(spark: SparkSession, data_dir: str, path: str | None = None, overwrite: bool = False) -> DataFrame:
+    """Save every stored model densely to its own folder, then load all folders back.
+
+    ``path`` defaults to a new folder under the checkpoint root.  Writing into
+    an existing folder is refused unless ``overwrite`` is set.
+    """
+    from quadmargin.session import work_folder
+    from quadmargin.sources import model_store
+
+    target = path or work_folder(spark, "models")
+    model_store.save_models(dense_models(spark, data_dir), target, overwrite=overwrite)
+    return model_store.load_models(spark, target).select(
+        "model_id", "term", "i", "j", "value", "layout", "threshold"
+    )

@@ -1,0 +1,49 @@
+"""Append-only partial-state tables written one folder per micro-batch."""
+
+from __future__ import annotations
+
+from typing import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class BatchStateTable:
+    """A table of partial merge states, one sub-folder per micro-batch.
+
+    ``write(partials, batch_id)`` replaces the folder of that batch, so it is
+    idempotent; ``read()`` returns every partial row (with a ``batch_id``
+    column), to be merged by the caller's semilattice aggregate.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema_ddl = schema_ddl
+
+    def write(self, partials: DataFrame, batch_id: int) -> None:
+        partials.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self) -> DataFrame:
+        from quadmargin.sources.model_store import path_exists
+
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], f"{self.schema_ddl}, batch_id bigint")
+        return self.spark.read.schema(f"{self.schema_ddl}, batch_id bigint").parquet(self.path)
+
+
+def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything the stream has available, in micro-batches, then stop.
+
+    ``trigger(availableNow=True)`` keeps the source's batch limits (such as
+    ``maxFilesPerTrigger``), so a long backlog is still cut into bounded
+    micro-batches.  Starting again with the same ``checkpoint`` continues
+    after the last committed batch; a batch that failed half-way is run
+    again with the same input and the same ``batch_id``.
+    """
+    query = (
+        stream.writeStream.foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
