@@ -52,8 +52,10 @@ def threshold_table(
         F.sum((~F.col(positive)).cast("long")).alias("neg_at"),
     )
     probs = [k / buckets for k in range(1, buckets)]
+    cuts = (F.percentile_approx("threshold", probs, 10 * buckets) if probs
+            else F.array().cast("array<double>"))
     bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx("threshold", probs, 10 * buckets).alias("bounds"),
+        cuts.alias("bounds"),
         F.sum("pos_at").alias("P"),
         F.sum("neg_at").alias("N"),
     )
