@@ -32,6 +32,11 @@ from pyspark.sql import types as T
 
 from quadmargin.functions.linalg import bilinear_score
 
+# Largest number of per-task partial sums (tasks × (d² + 4)) summed on the driver;
+# above it Spark sums them by position first.
+DIRECT_PARTIALS_MAX = 200_000
+
+
 @dataclass
 class PassSums:
     n: int
@@ -137,10 +142,15 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
         return PassSums(n, float(r["loss_sum"] or 0.0), int(r["n_active"] or 0), g, float(r["gb_sum"] or 0.0))
     if engine != "arrow":
         raise ValueError(f"unknown engine {engine!r}")
-    sums = _arrow_partials(rows, A, b, d).groupBy("pos").agg(F.sum("value").alias("value")).collect()
+    partials = _arrow_partials(rows, A, b, d)
     v = np.zeros(d * d + 4)
-    for r in sums:
-        v[r["pos"]] = r["value"]
+    if rows.rdd.getNumPartitions() * (d * d + 4) <= DIRECT_PARTIALS_MAX:
+        # few partials: add them up on the driver and save a shuffle stage per pass
+        for r in partials.collect():
+            v[r["pos"]] += r["value"]
+    else:
+        for r in partials.groupBy("pos").agg(F.sum("value").alias("value")).collect():
+            v[r["pos"]] = r["value"]
     return PassSums(int(round(v[d * d + 3])), float(v[d * d + 1]), int(round(v[d * d + 2])),
                     v[: d * d].reshape(d, d), float(v[d * d]))
 

@@ -210,3 +210,24 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count("label").alias("labelled"),
     )
+
+
+CALIBRATION_BINS = 10
+
+
+def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed positive share per score decile of each model, for threshold and calibration review.
+
+    Bins are cut at approximate deciles of each model's evaluation scores
+    (bin 0 lowest); each row holds the bin's score range, row count, mean
+    score and share of positive outcomes.
+    """
+    rows = _evaluation_rows(spark, data_dir)
+    binned = curves.binned_scores(rows.withColumn("raw", F.col("score")), MODEL, bins=CALIBRATION_BINS)
+    return binned.groupBy("model_id", F.col("score").cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("raw").alias("min_score"),
+        F.max("raw").alias("max_score"),
+        F.avg("raw").alias("mean_score"),
+        F.avg(F.col("positive").cast("double")).alias("positive_share"),
+    )
