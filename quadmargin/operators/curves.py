@@ -16,6 +16,9 @@ most of the traffic.  Instead:
    over at most ``buckets`` rows per group;
 4. run the window inside each (group, bucket) and add the offset.
 
+The per-(group, score) counts feed three branches, so they are written once
+to the checkpoint folder; they are much smaller than the scored rows.
+
 No step holds more than one bucket of one group in a task.  The previous
 curve point of a threshold is ``(tp − pos_at, fp − neg_at)``, so the areas
 are plain sums over the table, without ordering.
@@ -27,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_value
+from quadmargin.session import checkpointed
 
 DEFAULT_BUCKETS = 64
 
@@ -47,10 +51,10 @@ def threshold_table(
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Per (keys, threshold): tp, fp, pos_at, neg_at, rank (1 = highest), P and N of the group."""
-    counts = rows.groupBy(*keys, F.col(score).alias("threshold")).agg(
+    counts = checkpointed(rows.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.sum(F.col(positive).cast("long")).alias("pos_at"),
         F.sum((~F.col(positive)).cast("long")).alias("neg_at"),
-    )
+    ))
     probs = [k / buckets for k in range(1, buckets)]
     cuts = (F.percentile_approx("threshold", probs, 10 * buckets) if probs
             else F.array().cast("array<double>"))

@@ -225,12 +225,15 @@ def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) ->
     if len(keys) * (d * d + 1) <= GROUPED_CLOSURE_MAX:
         As = np.stack([np.asarray(weights[k][0], dtype=float) for k in keys])
         bs = np.array([float(weights[k][1]) for k in keys])
-        sums = _grouped_arrow_partials(rows, keys, As, bs, d, group_col).groupBy("g", "pos").agg(
-            F.sum("value").alias("value")).collect()
+        partials = _grouped_arrow_partials(rows, keys, As, bs, d, group_col)
         width = d * d + 4
         acc = np.zeros((len(keys), width))
-        for r in sums:
-            acc[r["g"], r["pos"]] = r["value"]
+        if rows.rdd.getNumPartitions() * len(keys) * width <= DIRECT_PARTIALS_MAX:
+            for r in partials.collect():
+                acc[r["g"], r["pos"]] += r["value"]
+        else:
+            for r in partials.groupBy("g", "pos").agg(F.sum("value").alias("value")).collect():
+                acc[r["g"], r["pos"]] = r["value"]
         for gi, k in enumerate(keys):
             v = acc[gi]
             if v[d * d + 3] == 0:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_value, source_key, utc_day
 from quadmargin.operators import classification, curves, merge
+from quadmargin.session import checkpointed
 from quadmargin.sources.tables import read_table
 
 MODEL = ["model_id"]
@@ -145,11 +146,22 @@ def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class counts, both areas, best-F1 threshold and accuracy at its own threshold, per model."""
-    table = _threshold_table(spark, data_dir)
+    """Class counts, both areas, best-F1 threshold and accuracy at its own threshold, per model.
+
+    The merged evaluation rows (three columns) are written once and feed both
+    the threshold table and the classification counts.
+    """
+    rows = checkpointed(_evaluation_rows(spark, data_dir).select("model_id", "score", "positive"))
+    table = checkpointed(curves.threshold_table(rows, MODEL))
     ar = curves.areas(table, MODEL)
     best = curves.best_threshold(table, MODEL)
-    acc = _report(spark, data_dir).select("model_id", "accuracy")
+    classified = _with_model_threshold(spark, data_dir, rows).select(
+        "model_id",
+        F.when(F.col("positive"), 1.0).otherwise(-1.0).alias("true_class"),
+        F.when(F.col("score") >= F.col("threshold"), 1.0).otherwise(-1.0).alias("predicted_class"),
+    )
+    acc = classification.weighted_metrics(classification.confusion(classified, MODEL), MODEL).select(
+        "model_id", "accuracy")
     return ar.join(best, on="model_id").join(acc, on="model_id").select(
         "model_id",
         (F.col("positives") + F.col("negatives")).alias("n"),

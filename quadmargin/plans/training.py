@@ -16,7 +16,7 @@ from quadmargin.operators import curves, descent, hinge, prepare
 from quadmargin.operators.classification import confusion, weighted_metrics
 from quadmargin.operators.descent import TERM_SCHEMA, FitResult
 from quadmargin.plans import examples, serving
-from quadmargin.session import materialize, work_folder
+from quadmargin.session import checkpointed, materialize, work_folder
 from quadmargin.sources import model_store
 from quadmargin.functions.linalg import bilinear_score
 
@@ -30,12 +30,31 @@ SWEEP_REG_PARAMS = [0.001, 0.01, 0.1, 1.0]
 
 # ------------------------------------------------------------------ rows
 
+def quadratic_data(spark: SparkSession, data_dir: str):
+    """``(rows, stats)``: usable quadratic examples written once, and the training scaler.
+
+    ``rows`` holds ``(example_id, source_key, split, y, x)`` with ``x`` the
+    scaled vector; the merge and validation run once per job, however many
+    times the rows are read afterwards.
+    """
+    base = checkpointed(
+        examples.split_examples(spark, data_dir).where(F.col("layout") == "quadratic").select(
+            "example_id", "source_key", "split", "y", "features"
+        )
+    )
+    stats = prepare.fit_scaler(base.where(F.col("split") == "train"), D)
+    rows = base.select(
+        "example_id", "source_key", "split", "y", prepare.scale_vector(F.col("features"), stats).alias("x")
+    )
+    return rows, stats
+
+
 def quadratic_training_rows(spark: SparkSession, data_dir: str, split: str | None = "train") -> DataFrame:
     """``(example_id, source_key, y, x1, x2)`` of scaled quadratic examples of a split."""
-    rows = examples.scaled_quadratic_examples(spark, data_dir)
+    rows, _ = quadratic_data(spark, data_dir)
     if split is not None:
         rows = rows.where(F.col("split") == split)
-    return rows.select("example_id", "source_key", "y", F.col("features").alias("x1"), F.col("features").alias("x2"))
+    return rows.select("example_id", "source_key", "y", F.col("x").alias("x1"), F.col("x").alias("x2"))
 
 
 def paired_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +179,7 @@ def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gd_mixed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One descent fit on quadratic and paired examples together; each block of 5 is scaled."""
-    stats = examples.fit_example_scaler(spark, data_dir)
+    _, stats = quadratic_data(spark, data_dir)
     rows = examples.split_examples(spark, data_dir).where(F.col("split") == "train")
     blocks = F.when(F.col("layout") == "quadratic", 1).otherwise(2)
     scaled = rows.withColumn("features", prepare.scale_blocks(F.col("features"), stats, blocks))
@@ -178,9 +197,14 @@ EVAL_COLUMNS = (
 
 
 def evaluate_scores(scored: DataFrame) -> dict:
-    """Best-F1 threshold, both areas and the weighted report at that threshold of ``(score, y)`` rows."""
+    """Best-F1 threshold, both areas and the weighted report at that threshold of ``(score, y)`` rows.
+
+    The scored rows are written once (two columns) and read by the three
+    small aggregates that follow.
+    """
+    scored = checkpointed(scored.select("score", "y"))
     rows = scored.select("score", (F.col("y") == 1.0).alias("positive"), F.lit(0).alias("g"))
-    table = curves.threshold_table(rows, ["g"])
+    table = checkpointed(curves.threshold_table(rows, ["g"]))
     best = curves.best_threshold(table, ["g"]).first()
     ar = curves.areas(table, ["g"]).first()
     t = best["best_threshold"]
@@ -193,6 +217,7 @@ def evaluate_scores(scored: DataFrame) -> dict:
     return {
         "best_threshold": t, "best_f1": best["best_f1"],
         "area_under_pr": ar["area_under_pr"], "area_under_roc": ar["area_under_roc"],
+        "n": int(report["n"]),
         **{k: report[k] for k in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")},
     }
 
@@ -212,20 +237,15 @@ def train_evaluate(
     the metrics are computed on, so the report is optimistic; pass a separate
     validation table to ``evaluate_scores`` for an unbiased one.
     """
-    stats = examples.fit_example_scaler(spark, data_dir)
-    rows = examples.split_examples(spark, data_dir).where(F.col("layout") == "quadratic")
-    scaled = rows.select(
-        "split", "y", prepare.scale_vector(F.col("features"), stats).alias("x")
-    )
-    train = materialize(scaled.where(F.col("split") == "train").select("y", F.col("x").alias("x1"), F.col("x").alias("x2")))
+    rows, stats = quadratic_data(spark, data_dir)
+    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1"), F.col("x").alias("x2")))
     try:
         result = descent.gradient_descent(train, D, gradient=gradient, **{**GD_SETTINGS, "reg_param": reg_param})
     finally:
         train.unpersist()
-    test = scaled.where(F.col("split") == "test")
+    test = rows.where(F.col("split") == "test")
     scored = test.select("y", bilinear_score(F.col("x"), F.col("x"), result.A, result.b).alias("score"))
     metrics = evaluate_scores(scored)
-    n_test = test.count()
     path = model_path or work_folder(spark, f"model-gd-{gradient}")
     model_store.save_model(
         spark, path, result.terms(), "quadratic", metrics["best_threshold"],
@@ -234,7 +254,7 @@ def train_evaluate(
               "stop_reason": result.stop_reason, "reg_param": reg_param},
     )
     return {
-        "n_train": result.n, "n_test": n_test, "iterations": result.iterations,
+        "n_train": result.n, "n_test": metrics["n"], "iterations": result.iterations,
         "final_objective": result.final_objective(), **metrics, "model_path": path,
     }
 
@@ -256,10 +276,7 @@ def train_evaluate_damped_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descent fits for several λ in one job per step, with held-out ranking quality of each."""
-    stats = examples.fit_example_scaler(spark, data_dir)
-    rows = examples.split_examples(spark, data_dir).where(F.col("layout") == "quadratic").select(
-        "split", "y", prepare.scale_vector(F.col("features"), stats).alias("x")
-    )
+    rows, _ = quadratic_data(spark, data_dir)
     lams = F.array(*[F.lit(v) for v in SWEEP_REG_PARAMS])
     train = materialize(
         rows.where(F.col("split") == "train").select(

@@ -38,6 +38,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where one intermediate table feeds several branches of a plan: the
+    branches read the written rows instead of each re-running the upstream
+    shuffles, and a lost executor costs a re-read.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage before an iterative job.
 
