@@ -178,9 +178,10 @@ def product_features(rows: DataFrame) -> DataFrame:
 
     from quadmargin.functions.linalg import outer_products
 
+    x2 = F.col("x2") if "x2" in rows.columns else F.col("x1")
     return rows.select(
         ((F.col("y") + 1.0) / 2.0).alias("label"),
-        array_to_vector(outer_products(F.col("x1"), F.col("x2"))).alias("features"),
+        array_to_vector(outer_products(F.col("x1"), x2)).alias("features"),
     )
 
 

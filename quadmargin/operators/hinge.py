@@ -1,6 +1,7 @@
 """Hinge loss, objective and subgradient of the second-order model.
 
-A training pass evaluates, at fixed weights ``(A, b)``, over rows ``(y, x1, x2)``:
+A training pass evaluates, at fixed weights ``(A, b)``, over rows ``(y, x1, x2)``
+(quadratic rows may carry ``x1`` alone, meaning ``x2 = x1``):
 
 * ``n``         row count,
 * ``loss_sum``  Σ max(0, 1 − y·s) with ``s = x1ᵀ A x2 + b``,
@@ -67,7 +68,13 @@ def hinge_columns(score: Column, y: Column) -> dict[str, Column]:
     }
 
 
+def with_pair(rows: DataFrame) -> DataFrame:
+    """Rows of the quadratic layout may carry only ``x1``; give them ``x2 = x1``."""
+    return rows if "x2" in rows.columns else rows.withColumn("x2", F.col("x1"))
+
+
 def _expression_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, group_cols: list[str]) -> DataFrame:
+    rows = with_pair(rows)
     scored = rows.select(
         *group_cols, "y", "x1", "x2", bilinear_score(F.col("x1"), F.col("x2"), A, b).alias("s")
     )
@@ -107,7 +114,8 @@ def _arrow_partials(rows: DataFrame, A: np.ndarray, b: float, d: int) -> DataFra
                 continue
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
             x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            x2 = batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+            x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+                  if "x2" in batch.schema.names else x1)
             s = np.einsum("ni,ij,nj->n", x1, A, x2) + b
             m = y * s
             act = m < 1.0
@@ -122,7 +130,7 @@ def _arrow_partials(rows: DataFrame, A: np.ndarray, b: float, d: int) -> DataFra
         )
 
     schema = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("value", T.DoubleType())])
-    return rows.select("y", "x1", "x2").mapInArrow(partial, schema)
+    return rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, schema)
 
 
 def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "arrow") -> PassSums:
@@ -184,7 +192,8 @@ def _grouped_arrow_partials(rows: DataFrame, keys: list, weights: np.ndarray, bi
                     continue
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
             x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            x2 = batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+            x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+                  if "x2" in batch.schema.names else x1)
             s = np.einsum("ni,nij,nj->n", x1, weights[g], x2) + biases[g]
             m = y * s
             act = m < 1.0
@@ -206,7 +215,7 @@ def _grouped_arrow_partials(rows: DataFrame, keys: list, weights: np.ndarray, bi
         T.StructField("g", T.IntegerType()), T.StructField("pos", T.IntegerType()),
         T.StructField("value", T.DoubleType()),
     ])
-    return rows.select(group_col, "y", "x1", "x2").mapInArrow(partial, schema)
+    return rows.select(group_col, "y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, schema)
 
 
 def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) -> dict:
@@ -252,7 +261,7 @@ def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) ->
     )
     from quadmargin.functions.linalg import bilinear_score_from_columns
 
-    joined = rows.join(wdf, on=group_col, how="inner")
+    joined = with_pair(rows).join(wdf, on=group_col, how="inner")
     s = bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.lit(d))
     scored = joined.select(group_col, "y", "x1", "x2", s.alias("s"))
     margin = F.col("y") * F.col("s")

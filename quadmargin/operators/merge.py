@@ -11,7 +11,9 @@ associative).  That gives three properties at once:
 * repeating a row, or merging a result with itself, changes nothing.
 
 A conflict is detected without comparing rows pairwise: among the rows that
-win on the ordering key, the largest and the smallest payload differ.
+win on the ordering key, the largest and the smallest payload differ.  For
+examples, whose payload can hold kilobytes of free text, the smallest side
+keeps only a 128-bit fingerprint of the payload.
 """
 
 from __future__ import annotations
@@ -31,23 +33,44 @@ def _same(a: Column, b: Column, fields: list[str]) -> Column:
 
 # ---------------------------------------------------------------- examples
 
+def _fingerprint(cols: list[str], array_cols: tuple[str, ...] = ("features",)) -> Column:
+    """128-bit fingerprint of a row's values: two independent 64-bit hashes.
+
+    Spark's hash skips null values, so the null pattern is hashed too (a mask
+    of the top-level columns, and each array element as ``(is_null, value)``);
+    otherwise ``[1, null, 2]`` and ``[1, 2, null]`` would collide.
+    """
+    mask = F.concat_ws("", *[F.col(c).isNull().cast("int").cast("string") for c in cols])
+    values = [
+        F.transform(F.col(c), lambda v: F.struct(v.isNull(), F.coalesce(v, F.lit(0.0)))) if c in array_cols
+        else F.col(c)
+        for c in cols
+    ]
+    return F.struct(
+        F.xxhash64(mask, *values).alias("h1"),
+        F.xxhash64(F.lit("second"), mask, *values).alias("h2"),
+    )
+
+
 def example_partials(examples: DataFrame) -> DataFrame:
     """Partial merge state per example_id: ``(example_id, hi, lo, min_source_key)``.
 
-    ``hi`` is the largest row by (revision, ingested_at, payload) and ``lo``
-    the row with the same winning (revision, ingested_at) but the smallest
-    payload; they are equal exactly when the winning rows agree.
+    ``hi`` is the largest row by (revision, ingested_at, fingerprint, payload):
+    the winning row, carrying its values.  ``lo`` holds only the smallest
+    fingerprint among the rows with the same winning (revision, ingested_at).
+    The winning rows agree exactly when the two fingerprints are equal, so the
+    shuffle carries each payload once, not twice.
     """
     payload = [F.col(c) for c in EXAMPLE_PAYLOAD]
+    fp = _fingerprint(EXAMPLE_PAYLOAD)
     return examples.groupBy("example_id").agg(
-        F.max(F.struct(F.col("revision").alias("revision"), F.col("ingested_at").alias("ingested_at"), *payload)).alias("hi"),
-        F.min(
-            F.struct(
-                (-F.col("revision").cast("bigint")).alias("neg_revision"),
-                (-F.unix_micros("ingested_at")).alias("neg_ingested"),
-                *payload,
-            )
-        ).alias("lo"),
+        F.max(F.struct(F.col("revision").alias("revision"), F.col("ingested_at").alias("ingested_at"),
+                       fp.alias("fp"), *payload)).alias("hi"),
+        F.min(F.struct(
+            (-F.col("revision").cast("bigint")).alias("neg_revision"),
+            (-F.unix_micros("ingested_at")).alias("neg_ingested"),
+            fp.alias("fp"),
+        )).alias("lo"),
         F.min(source_key(F.col("source"))).alias("min_source_key"),
     )
 
@@ -60,9 +83,7 @@ def merge_example_partials(partials: DataFrame) -> DataFrame:
 
 
 def _example_conflict(state: DataFrame) -> Column:
-    return ~_same(state["hi"], state["lo"], EXAMPLE_PAYLOAD)
-
-
+    return state["hi"]["fp"] != state["lo"]["fp"]
 def current_from_partials(state: DataFrame) -> DataFrame:
     """Current rows of a merged state, conflicts left out, in the examples schema."""
     return state.where(~_example_conflict(state)).select(

@@ -71,7 +71,8 @@ def planted_fits(spark: SparkSession, data_dir: str) -> dict:
     rows = planted_rows(spark, data_dir)
     out = {}
     for layout, d in LAYOUTS:
-        train = materialize(_layout_rows(rows, layout).where(F.col("split") == "train").select("y", "x1", "x2"))
+        cols = ["y", "x1"] if layout == "quadratic" else ["y", "x1", "x2"]
+        train = materialize(_layout_rows(rows, layout).where(F.col("split") == "train").select(*cols))
         try:
             for mode in MODES:
                 out[(layout, mode)] = descent.gradient_descent(train, d, gradient=mode, **PLANTED_STEPS)
@@ -116,7 +117,7 @@ def embeddings_fit_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     x = F.col("embedding").cast("array<double>")
     rows = emb.where(
         (F.size("embedding") == EMBEDDING_D) & finite_vector(x) & F.col("label").isNotNull()
-    ).select(F.when(F.col("label") < 5, 1.0).otherwise(-1.0).alias("y"), x.alias("x1"), x.alias("x2"))
+    ).select(F.when(F.col("label") < 5, 1.0).otherwise(-1.0).alias("y"), x.alias("x1"))
     train = materialize(rows)
     try:
         result = descent.gradient_descent(train, EMBEDDING_D, **EMBEDDING_STEPS)

@@ -66,8 +66,13 @@ def _terms_frame(spark: SparkSession, result: FitResult) -> DataFrame:
     return spark.createDataFrame(result.terms(), TERM_SCHEMA)
 
 
-def _fit_gd(rows: DataFrame, d: int, gradient: str = "exact", **settings) -> FitResult:
-    cached = materialize(rows.select("y", "x1", "x2"))
+def _training_projection(rows: DataFrame, quadratic: bool) -> DataFrame:
+    """The columns a pass reads; quadratic rows keep one copy of the vector."""
+    return rows.select("y", "x1") if quadratic else rows.select("y", "x1", "x2")
+
+
+def _fit_gd(rows: DataFrame, d: int, gradient: str = "exact", quadratic: bool = False, **settings) -> FitResult:
+    cached = materialize(_training_projection(rows, quadratic))
     try:
         return descent.gradient_descent(cached, d, gradient=gradient, **{**GD_SETTINGS, **settings})
     finally:
@@ -118,7 +123,7 @@ def gradient_damped(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ fits
 
 def fit_gd_quadratic_result(spark: SparkSession, data_dir: str, gradient: str = "exact") -> FitResult:
-    return _fit_gd(quadratic_training_rows(spark, data_dir), D, gradient)
+    return _fit_gd(quadratic_training_rows(spark, data_dir), D, gradient, quadratic=True)
 
 
 def fit_gd_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +154,7 @@ def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_lbfgs(rows: DataFrame, d: int, symmetric: bool) -> FitResult:
-    cached = materialize(rows.select("y", "x1", "x2"))
+    cached = materialize(_training_projection(rows, symmetric))
     try:
         return descent.lbfgs_fit(cached, d, symmetric=symmetric, **LBFGS_SETTINGS)
     finally:
@@ -168,7 +173,7 @@ def fit_lbfgs_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quadratic descent fit per source, all sources advanced by the same job each step."""
-    rows = materialize(quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1", "x2"))
+    rows = materialize(quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1"))
     try:
         results = descent.grouped_gradient_descent(rows, "source_key", D, **GD_SETTINGS)
     finally:
@@ -238,7 +243,7 @@ def train_evaluate(
     validation table to ``evaluate_scores`` for an unbiased one.
     """
     rows, stats = quadratic_data(spark, data_dir)
-    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1"), F.col("x").alias("x2")))
+    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")))
     try:
         result = descent.gradient_descent(train, D, gradient=gradient, **{**GD_SETTINGS, "reg_param": reg_param})
     finally:
@@ -280,7 +285,7 @@ def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     lams = F.array(*[F.lit(v) for v in SWEEP_REG_PARAMS])
     train = materialize(
         rows.where(F.col("split") == "train").select(
-            F.explode(lams).alias("reg_param"), "y", F.col("x").alias("x1"), F.col("x").alias("x2")
+            F.explode(lams).alias("reg_param"), "y", F.col("x").alias("x1")
         )
     )
     try:

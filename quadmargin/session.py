@@ -1,7 +1,7 @@
 """Session helpers: shared work folders and lineage cuts.
 
-Jobs that must survive the loss of an executor cut their lineage by writing to
-the folder the cluster names in ``spark.checkpoint.dir``.  That setting is read
+Jobs that must survive the loss of an executor cut their lineage by writing
+Parquet tables to the folder the cluster names in ``spark.checkpoint.dir``.  That setting is read
 from the session; only a local session (tests, a laptop) gets a fresh private
 folder when it is unset, because on a cluster a machine-local folder is not
 visible to the other executors.
@@ -38,29 +38,33 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used where one intermediate table feeds several branches of a plan: the
-    branches read the written rows instead of each re-running the upstream
-    shuffles, and a lost executor costs a re-read.
+    Used where one intermediate table feeds several branches of a plan, or an
+    iterative job: readers scan the written files (columnar, compressed,
+    prunable) instead of re-running the upstream shuffles, and a lost
+    executor costs a re-read.  The plan runs exactly once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, f"tables/{name}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage before an iterative job.
+def materialize(df: DataFrame, name: str = "training") -> DataFrame:
+    """Cut lineage before an iterative job and keep the rows close.
 
-    A reliable checkpoint writes the rows to the shared checkpoint folder, so a
-    lost executor costs a re-read of these files rather than a recomputation of
-    every upstream shuffle.  The result is also kept in memory (spilling to
-    disk) because descent reads it once per step.
+    The rows are written once (see ``checkpointed``), spread over at least as
+    many partitions as there are cores, and kept in memory, spilling to disk,
+    because descent reads them once per step.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         # small inputs arrive in one or two files; spread them over the cores
         df = df.repartition(cores)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    table = checkpointed(df, name)
+    if table.rdd.getNumPartitions() < cores:
+        table = table.repartition(cores)
+    return table.persist(StorageLevel.MEMORY_AND_DISK)

@@ -19,10 +19,9 @@ from quadmargin.streaming.state import BatchStateTable, run_stream
 
 EXAMPLE_STATE = (
     "example_id bigint, "
-    "hi struct<revision:int, ingested_at:timestamp, source:string, label:double, features:array<double>, "
-    "event_time:timestamp, meta:string>, "
-    "lo struct<neg_revision:bigint, neg_ingested:bigint, source:string, label:double, features:array<double>, "
-    "event_time:timestamp, meta:string>, "
+    "hi struct<revision:int, ingested_at:timestamp, fp:struct<h1:bigint, h2:bigint>, source:string, label:double, "
+    "features:array<double>, event_time:timestamp, meta:string>, "
+    "lo struct<neg_revision:bigint, neg_ingested:bigint, fp:struct<h1:bigint, h2:bigint>>, "
     "min_source_key string"
 )
 REQUEST_STATE = (
