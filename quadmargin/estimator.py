@@ -31,11 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_vector, normalized_label
-from quadmargin.functions.linalg import bilinear_score
+from quadmargin.functions.linalg import bilinear_score, bilinear_score_from_columns
 from quadmargin.operators import descent
 from quadmargin.session import materialize
 
 
+# Up to this d the score is unrolled into d² literal terms (code-generated);
+# above it one array literal and array functions keep the plan small.
+UNROLL_MAX_D = 16
+
+
 class _SVCParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasRegParam, HasStepSize):
     rightCol = Param(Params._dummy(), "rightCol", "column of the second vector (paired layout)",
                      typeConverter=TypeConverters.toString)
@@ -182,7 +187,12 @@ class SecondOrderSVCModel(Model, _SVCParams):
             x1 = F.when(F.size(x) == d, x).otherwise(F.slice(x, 1, d))
             x2 = F.when(F.size(x) == d, x).otherwise(F.slice(x, d + 1, d))
             ok = ((F.size(x) == d) | (F.size(x) == 2 * d)) & finite_vector(x)
-        score = F.when(F.coalesce(ok, F.lit(False)), bilinear_score(x1, x2, self.A, self.b))
+        if d <= UNROLL_MAX_D:
+            raw = bilinear_score(x1, x2, self.A, self.b)
+        else:
+            flat = F.array(*[F.lit(float(v)) for v in self.A.ravel()])
+            raw = bilinear_score_from_columns(x1, x2, flat, F.lit(self.b), F.lit(d))
+        score = F.when(F.coalesce(ok, F.lit(False)), raw)
         t = float(self.getOrDefault("threshold"))
         out = df.withColumn(self.getOrDefault("scoreCol"), score)
         s = F.col(self.getOrDefault("scoreCol"))
