@@ -17,6 +17,9 @@ from quadmargin.session import work_folder
 from quadmargin.sources.tables import stream_table
 from quadmargin.streaming.state import BatchStateTable, run_stream
 
+# Merge the per-batch states into a new base every this many micro-batches.
+COMPACT_EVERY = 20
+
 EXAMPLE_STATE = (
     "example_id bigint, "
     "hi struct<revision:int, ingested_at:timestamp, fp:struct<h1:bigint, h2:bigint>, source:string, label:double, "
@@ -40,7 +43,12 @@ LOG_STATE = (
 # ------------------------------------------------------------ examples
 
 def examples_state(spark: SparkSession, state_path: str) -> BatchStateTable:
-    return BatchStateTable(spark, state_path, EXAMPLE_STATE)
+    return BatchStateTable(spark, state_path, EXAMPLE_STATE, merge.merge_example_partials)
+
+
+def _maybe_compact(table: BatchStateTable, batch_id: int, every: int) -> None:
+    if every and batch_id > 0 and batch_id % every == 0:
+        table.compact(batch_id)
 
 
 def current_examples_table(spark: SparkSession, state_path: str) -> DataFrame:
@@ -50,11 +58,16 @@ def current_examples_table(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 def stream_examples_current(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Upsert every micro-batch of ``examples`` into the state table at ``state_path``."""
     table = examples_state(spark, state_path)
     stream = stream_table(spark, source_dir, "examples", max_files_per_trigger)
-    run_stream(stream, lambda df, bid: table.write(merge.example_partials(df), bid), checkpoint)
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        table.write(merge.example_partials(df), batch_id)
+        _maybe_compact(table, batch_id, compact_every)
+
+    run_stream(stream, handle, checkpoint)
 
 
 def streaming_examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,24 +92,26 @@ def scored_requests_table(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def stream_score_requests(spark: SparkSession, source_dir: str, model_dir: str, state_path: str,
-                          output_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                          output_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                          compact_every: int = COMPACT_EVERY) -> None:
     """Score requests per micro-batch; each batch rewrites the rows of the request ids it touched.
 
     The batch's partial states are stored, then merged with the earlier
     states of the same request ids only (a semi-join), so a retry or a
     conflicting copy in a later batch updates that request's row.
     """
-    state = BatchStateTable(spark, state_path, REQUEST_STATE)
+    state = BatchStateTable(spark, state_path, REQUEST_STATE, merge.merge_request_partials)
     dense = serving.dense_models(spark, model_dir)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         partials = merge.request_partials(df)
         state.write(partials, batch_id)
         touched = spark.read.parquet(f"{state.path}/batch_id={batch_id}").select("request_id")
-        history = state.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
+        history = state.read(upto=batch_id).drop("batch_id")
         merged = merge.merge_request_partials(history.join(touched, on="request_id", how="left_semi"))
         scored = models.score_against_models(merge.requests_from_partials(merged), dense)
         scored.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
+        _maybe_compact(state, batch_id, compact_every)
 
     run_stream(stream_table(spark, source_dir, "score_requests", max_files_per_trigger), handle, checkpoint)
 
@@ -111,7 +126,8 @@ def streaming_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- daily metrics
 
 def stream_daily_metrics(spark: SparkSession, source_dir: str, state_path: str, output_path: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> None:
     """Maintain per (model_id, day) ROC areas from the prediction log stream.
 
     A batch stores its partial log states, finds the (model, day) groups its
@@ -119,11 +135,11 @@ def stream_daily_metrics(spark: SparkSession, source_dir: str, state_path: str,
     and recomputes only those groups.  A late outcome therefore updates the
     day its score was served.
     """
-    state = BatchStateTable(spark, state_path, LOG_STATE)
+    state = BatchStateTable(spark, state_path, LOG_STATE, merge.merge_log_partials)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         state.write(merge.log_partials(df), batch_id)
-        history = state.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
+        history = state.read(upto=batch_id).drop("batch_id")
         clean = merge.clean_log_from_partials(merge.merge_log_partials(history)).withColumn(
             "day", utc_day(F.col("scored_at"))
         )
@@ -142,6 +158,7 @@ def stream_daily_metrics(spark: SparkSession, source_dir: str, state_path: str,
             F.lit(None).cast("bigint").alias("negatives"), F.lit(None).cast("double").alias("area_under_roc"),
         )
         daily.unionByName(empty).write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
+        _maybe_compact(state, batch_id, compact_every)
 
     run_stream(stream_table(spark, source_dir, "prediction_log", max_files_per_trigger), handle, checkpoint)
 

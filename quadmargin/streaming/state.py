@@ -1,34 +1,87 @@
-"""Append-only partial-state tables written one folder per micro-batch."""
+"""Append-only partial-state tables written one folder per micro-batch, with compaction."""
 
 from __future__ import annotations
 
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class BatchStateTable:
-    """A table of partial merge states, one sub-folder per micro-batch.
+    """A table of partial merge states: one sub-folder per micro-batch plus compacted bases.
 
     ``write(partials, batch_id)`` replaces the folder of that batch, so it is
-    idempotent; ``read()`` returns every partial row (with a ``batch_id``
-    column), to be merged by the caller's semilattice aggregate.
+    idempotent.  ``compact(upto)`` merges the latest base and every batch up
+    to ``upto`` into a new base folder ``_compacted/upto=<n>``; once its
+    write has succeeded, readers use it instead of those batches, so the cost
+    of a read stays proportional to the state plus the batches since the last
+    compaction.  Nothing is deleted: superseded folders are simply not read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema_ddl: str):
+    def __init__(self, spark: SparkSession, path: str, schema_ddl: str,
+                 merge: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema_ddl = schema_ddl
+        self.merge = merge
 
     def write(self, partials: DataFrame, batch_id: int) -> None:
         partials.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self) -> DataFrame:
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def latest_base(self) -> int | None:
+        """Highest ``upto`` whose compaction finished (its ``_SUCCESS`` marker exists)."""
+        jvm, fs = self._fs()
+        base = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_compacted")
+        if not fs.exists(base):
+            return None
+        done = []
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name[len("upto="):]))
+        return max(done) if done else None
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Every partial row up to batch ``upto`` (all when None), with a ``batch_id`` column."""
         from quadmargin.sources.model_store import path_exists
 
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], f"{self.schema_ddl}, batch_id bigint")
-        return self.spark.read.schema(f"{self.schema_ddl}, batch_id bigint").parquet(self.path)
+        schema = f"{self.schema_ddl}, batch_id bigint"
+        base_id = self.latest_base()
+        if base_id is not None and upto is not None and base_id > upto:
+            base_id = None
+        parts = []
+        if base_id is not None:
+            base = self.spark.read.schema(self.schema_ddl).parquet(f"{self.path}/_compacted/upto={base_id}")
+            parts.append(base.withColumn("batch_id", F.lit(base_id).cast("bigint")))
+        if path_exists(self.spark, self.path):
+            batches = self.spark.read.schema(schema).parquet(self.path)
+            if base_id is not None:
+                batches = batches.where(F.col("batch_id") > base_id)
+            if upto is not None:
+                batches = batches.where(F.col("batch_id") <= upto)
+            parts.append(batches)
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, upto: int) -> None:
+        """Write the merged state of all batches up to ``upto`` as a new base."""
+        if self.merge is None:
+            raise ValueError("this state table has no merge function")
+        if self.latest_base() == upto:
+            # a retried batch whose compaction had already finished
+            return
+        merged = self.merge(self.read(upto).drop("batch_id"))
+        merged.write.mode("overwrite").parquet(f"{self.path}/_compacted/upto={upto}")
 
 
 def run_stream(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -84,6 +84,28 @@ def test_streaming_examples_restart(spark, odd):
     assert len(batches) == len(files)
 
 
+def test_streaming_examples_with_compaction(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    folder, files = _stage(spark, odd, "examples", "ingested_at", 7, root)
+    live = f"{root}/live"
+    _link_files(folder, files, f"{live}/examples.parquet")
+    jobs.stream_examples_current(spark, live, f"{root}/state", f"{root}/ckpt", max_files_per_trigger=1, compact_every=2)
+    table = jobs.examples_state(spark, f"{root}/state")
+    assert table.latest_base() == 6
+    assert _rows(jobs.current_examples_table(spark, f"{root}/state")) == _rows(examples.examples_current(spark, odd))
+
+
+def test_streaming_requests_with_compaction(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-rq-compact-")
+    folder, files = _stage(spark, odd, "score_requests", "received_at", 5, root)
+    live = f"{root}/live"
+    _link_files(folder, files, f"{live}/score_requests.parquet")
+    jobs.stream_score_requests(spark, live, odd, f"{root}/state", f"{root}/out", f"{root}/ckpt", 1, compact_every=2)
+    got = {r["request_id"]: (r["status"], r["layout"]) for r in jobs.scored_requests_table(spark, f"{root}/out").collect()}
+    want = {r["request_id"]: (r["status"], r["layout"]) for r in serving.score_requests_batch(spark, odd).collect()}
+    assert got == want
+
+
 def test_streaming_examples_survives_a_failed_batch(spark, odd):
     root = tempfile.mkdtemp(prefix="stream-fail-")
     folder, files = _stage(spark, odd, "examples", "ingested_at", 4, root)
