@@ -223,3 +223,60 @@ class SecondOrderSVCModel(Model, _SVCParams):
         if stored["threshold"] is not None:
             m._set(threshold=stored["threshold"])
         return m
+
+
+class _ScalerParams(HasFeaturesCol):
+    outputCol = Param(Params._dummy(), "outputCol", "scaled vector column", typeConverter=TypeConverters.toString)
+    numFeatures = Param(Params._dummy(), "numFeatures", "length of one block of values",
+                        typeConverter=TypeConverters.toInt)
+    withMean = Param(Params._dummy(), "withMean", "subtract the training mean", typeConverter=TypeConverters.toBoolean)
+    withStd = Param(Params._dummy(), "withStd", "divide by the training sample std", typeConverter=TypeConverters.toBoolean)
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(featuresCol="features", outputCol="features", withMean=False, withStd=False)
+
+
+class ArrayStandardScaler(Estimator, _ScalerParams):
+    """Per-position standardisation of an ``array<double>`` column, usable as a Pipeline stage.
+
+    Both flags default to off (the identity), as in the original workflow.
+    Vectors of ``2·numFeatures`` values are scaled block by block with the
+    same statistics.  A position whose std is 0 maps to 0 when ``withStd``.
+    The statistics come from one aggregate over every block of
+    ``numFeatures`` values of the fitting rows.
+    """
+
+    @keyword_only
+    def __init__(self, *, featuresCol="features", outputCol="features", numFeatures=None,
+                 withMean=False, withStd=False):
+        super().__init__()
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, df: DataFrame) -> "ArrayStandardScalerModel":
+        from quadmargin.operators import prepare
+
+        x = F.col(self.getFeaturesCol()).cast("array<double>")
+        d = self.getOrDefault("numFeatures") if self.isDefined("numFeatures") else df.agg(F.min(F.size(x))).first()[0]
+        blocks = F.when(F.size(x) == d, F.array(x)).when(
+            F.size(x) == 2 * d, F.array(F.slice(x, 1, d), F.slice(x, d + 1, d)))
+        stats = prepare.fit_scaler(df.select(F.explode(blocks).alias("features")), d)
+        model = ArrayStandardScalerModel(stats)
+        model._set(**{p.name: v for p, v in self.extractParamMap().items() if model.hasParam(p.name)})
+        return model
+
+
+class ArrayStandardScalerModel(Model, _ScalerParams):
+    def __init__(self, stats=None):
+        super().__init__()
+        self.stats = stats
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        from quadmargin.operators import prepare
+
+        x = F.col(self.getFeaturesCol()).cast("array<double>")
+        d = len(self.stats.mean)
+        blocks = F.when(F.size(x) == d, 1).otherwise(2)
+        scaled = prepare.scale_blocks(x, self.stats, blocks, self.getOrDefault("withMean"), self.getOrDefault("withStd"))
+        ok = (F.size(x) == d) | (F.size(x) == 2 * d)
+        return df.withColumn(self.getOrDefault("outputCol"), F.when(ok, scaled).otherwise(x))

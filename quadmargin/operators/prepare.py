@@ -89,6 +89,28 @@ def infer_num_features(usable: DataFrame, features: str = "features") -> DataFra
     )
 
 
+def hash_split(df: DataFrame, key: str, weights: list[float], seed: int = SPLIT_SEED) -> list[DataFrame]:
+    """Disjoint, reproducible split by a hash of ``key``, one DataFrame per weight.
+
+    A row goes to the first part whose cumulative share exceeds its hash
+    uniform; the result depends only on the key and the seed, never on
+    partitioning or run.  Without a key column, use ``DataFrame.randomSplit``.
+    """
+    total = float(sum(weights))
+    edges, acc = [], 0.0
+    for w in weights:
+        acc += w / total
+        edges.append(acc)
+    u = hash_uniform(seed, F.col(key))
+    parts = []
+    lower = 0.0
+    for i, upper in enumerate(edges):
+        cond = (u >= F.lit(lower)) & ((u < F.lit(upper)) if i < len(edges) - 1 else F.lit(True))
+        parts.append(df.where(cond))
+        lower = upper
+    return parts
+
+
 def with_split(df: DataFrame, key: str, seed: int = SPLIT_SEED, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Add ``u`` and ``split`` ('train' when u < train_fraction) from a hash of the key."""
     u = hash_uniform(seed, F.col(key))

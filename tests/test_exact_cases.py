@@ -325,3 +325,33 @@ def test_save_refuses_existing_path_and_reloads_identically(spark, f2, tmp_path)
     model.save(path, overwrite=True)
     again = SecondOrderSVCModel.load(path)
     assert np.array_equal(again.A, model.A) and again.b == model.b
+
+
+def test_pipeline_of_scaler_and_trainer(spark, f2):
+    from pyspark.ml import Pipeline
+
+    from quadmargin.estimator import ArrayStandardScaler
+
+    df = f2.select(F.col("y").alias("label"), F.concat("x1", "x2").alias("features"))
+    identity = ArrayStandardScaler(numFeatures=2)
+    pipe = Pipeline(stages=[identity, SecondOrderSVC(numFeatures=2, solver="gd", maxIter=3, stepSize=0.5)])
+    model = pipe.fit(df)
+    np.testing.assert_allclose(model.stages[-1].A.ravel(), F3[("exact", 3)][0], atol=1e-9)
+    scored = model.transform(df).collect()
+    assert all(r["prediction"] in (1.0, -1.0) for r in scored)
+    scaled = ArrayStandardScaler(numFeatures=2, withMean=True, withStd=True).fit(
+        spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "features array<double>"))
+    out = scaled.transform(spark.createDataFrame([([1.0, 5.0, 3.0, 5.0],)], "features array<double>")).first()[0]
+    assert out == [-1.0, 0.0, 1.0, 0.0]
+
+
+def test_hash_split_is_disjoint_and_complete(spark):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    parts = prepare.hash_split(df, "k", [0.6, 0.3, 0.1])
+    sizes = [p.count() for p in parts]
+    assert sum(sizes) == 5000
+    keys = [set(r[0] for r in p.collect()) for p in parts]
+    assert not (keys[0] & keys[1]) and not (keys[1] & keys[2]) and not (keys[0] & keys[2])
+    assert abs(sizes[0] / 5000 - 0.6) < 0.03
+    train = prepare.with_split(df, "k").where("split = 'train'")
+    assert set(r[0] for r in train.select("k").collect()) == set(r[0] for r in prepare.hash_split(df, "k", [0.7, 0.3])[0].collect())
