@@ -11,9 +11,11 @@ associative).  That gives three properties at once:
 * repeating a row, or merging a result with itself, changes nothing.
 
 A conflict is detected without comparing rows pairwise: among the rows that
-win on the ordering key, the largest and the smallest payload differ.  For
+share an ordering key, the largest and the smallest payload differ.  For
 examples, whose payload can hold kilobytes of free text, the smallest side
-keeps only a 128-bit fingerprint of the payload.
+keeps only a 128-bit fingerprint of the payload, and the state is kept per
+(example_id, revision, ingested_at): two differing rows tied on any of an
+example's keys make it a conflict, in whatever batch they arrive.
 """
 
 from __future__ import annotations
@@ -53,54 +55,58 @@ def _fingerprint(cols: list[str], array_cols: tuple[str, ...] = ("features",)) -
 
 
 def example_partials(examples: DataFrame) -> DataFrame:
-    """Partial merge state per example_id: ``(example_id, hi, lo, min_source_key)``.
+    """Partial merge state per (example_id, revision, ingested_at).
 
-    ``hi`` is the largest row by (revision, ingested_at, fingerprint, payload):
-    the winning row, carrying its values.  ``lo`` holds only the smallest
-    fingerprint among the rows with the same winning (revision, ingested_at).
-    The winning rows agree exactly when the two fingerprints are equal, so the
-    shuffle carries each payload once, not twice.
+    ``top`` is the largest row by (fingerprint, payload) at that key and
+    ``fp_lo`` the smallest fingerprint there: distinct rows tie on the key
+    exactly when the two fingerprints differ.  ``min_source_key`` is the
+    smallest normalised source among the key's rows.  Exact replays collapse
+    here, before the shuffle.
     """
     payload = [F.col(c) for c in EXAMPLE_PAYLOAD]
     fp = _fingerprint(EXAMPLE_PAYLOAD)
-    return examples.groupBy("example_id").agg(
-        F.max(F.struct(F.col("revision").alias("revision"), F.col("ingested_at").alias("ingested_at"),
-                       fp.alias("fp"), *payload)).alias("hi"),
-        F.min(F.struct(
-            (-F.col("revision").cast("bigint")).alias("neg_revision"),
-            (-F.unix_micros("ingested_at")).alias("neg_ingested"),
-            fp.alias("fp"),
-        )).alias("lo"),
+    return examples.groupBy("example_id", "revision", "ingested_at").agg(
+        F.max(F.struct(fp.alias("fp"), *payload)).alias("top"),
+        F.min(fp).alias("fp_lo"),
         F.min(source_key(F.col("source"))).alias("min_source_key"),
     )
 
 
 def merge_example_partials(partials: DataFrame) -> DataFrame:
-    """Merge partial states (from several batches) into one state per example_id."""
-    return partials.groupBy("example_id").agg(
-        F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.min("min_source_key").alias("min_source_key")
+    """Merge partial states of several batches into one state per (example_id, revision, ingested_at)."""
+    return partials.groupBy("example_id", "revision", "ingested_at").agg(
+        F.max("top").alias("top"), F.min("fp_lo").alias("fp_lo"), F.min("min_source_key").alias("min_source_key")
+    )
+
+
+def _per_example(state: DataFrame) -> DataFrame:
+    """Reduce merged key states to one row per example: winner, conflict flag, smallest source."""
+    return state.groupBy("example_id").agg(
+        F.max(F.struct("revision", "ingested_at", "top")).alias("hi"),
+        F.max(F.col("top.fp") != F.col("fp_lo")).alias("conflict"),
+        F.min("min_source_key").alias("min_source_key"),
     )
 
 
-def _example_conflict(state: DataFrame) -> Column:
-    return state["hi"]["fp"] != state["lo"]["fp"]
 def current_from_partials(state: DataFrame) -> DataFrame:
-    """Current rows of a merged state, conflicts left out, in the examples schema."""
-    return state.where(~_example_conflict(state)).select(
+    """Current rows of a merged key state, conflicts left out, in the examples schema."""
+    ex = _per_example(state)
+    return ex.where(~F.col("conflict")).select(
         "example_id",
-        F.col("hi.source").alias("source"),
+        F.col("hi.top.source").alias("source"),
         F.col("hi.revision").alias("revision"),
-        F.col("hi.label").alias("label"),
-        F.col("hi.features").alias("features"),
-        F.col("hi.event_time").alias("event_time"),
+        F.col("hi.top.label").alias("label"),
+        F.col("hi.top.features").alias("features"),
+        F.col("hi.top.event_time").alias("event_time"),
         F.col("hi.ingested_at").alias("ingested_at"),
-        F.col("hi.meta").alias("meta"),
+        F.col("hi.top.meta").alias("meta"),
     )
 
 
 def conflicts_from_partials(state: DataFrame) -> DataFrame:
-    """Example ids whose winning rows disagree, with the smallest source key among all their rows."""
-    return state.where(_example_conflict(state)).select(
+    """Example ids with two differing rows tied on (revision, ingested_at), with the smallest source key."""
+    ex = _per_example(state)
+    return ex.where(F.col("conflict")).select(
         "example_id",
         F.col("min_source_key").alias("source_key"),
         F.col("hi.revision").alias("revision"),
@@ -109,7 +115,7 @@ def conflicts_from_partials(state: DataFrame) -> DataFrame:
 
 
 def current_examples(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(current rows, conflicts)`` of raw example deliveries, from one aggregate."""
+    """``(current rows, conflicts)`` of raw example deliveries."""
     state = example_partials(examples)
     return current_from_partials(state), conflicts_from_partials(state)
 

@@ -15,15 +15,15 @@ def examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per example_id: highest revision, then latest ingested_at.
 
     Exact replays collapse; corrections replace older revisions; an example
-    whose winning rows disagree is a conflict and is left out (see
-    ``example_conflicts``).  Values pass through unvalidated.
+    with two differing rows tied on (revision, ingested_at) is a conflict and
+    is left out (see ``example_conflicts``).  Values pass through unvalidated.
     """
     current, _ = merge.current_examples(read_table(spark, data_dir, "examples"))
     return current
 
 
 def example_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Example ids whose winning deliveries disagree, listed apart from the current rows."""
+    """Example ids with two differing deliveries tied on (revision, ingested_at), listed apart."""
     _, conflicts = merge.current_examples(read_table(spark, data_dir, "examples"))
     return conflicts
 

@@ -14,10 +14,10 @@ _CURRENT = """
 d AS (SELECT DISTINCT example_id, source, revision, label, features, event_time, ingested_at, meta FROM examples),
 r AS (SELECT *, rank() OVER (PARTITION BY example_id ORDER BY revision DESC, ingested_at DESC) AS rk FROM d),
 t AS (SELECT * FROM r WHERE rk = 1),
-tc AS (SELECT example_id, count(*) AS k FROM t GROUP BY example_id),
-cur AS (SELECT t.example_id, source, revision, label, features, event_time, ingested_at, meta
-        FROM t JOIN tc USING (example_id) WHERE tc.k = 1),
-conflict AS (SELECT example_id FROM tc WHERE k > 1)
+ties AS (SELECT example_id FROM d GROUP BY example_id, revision, ingested_at HAVING count(*) > 1),
+conflict AS (SELECT DISTINCT example_id FROM ties),
+cur AS (SELECT example_id, source, revision, label, features, event_time, ingested_at, meta
+        FROM t WHERE example_id NOT IN (SELECT example_id FROM conflict))
 """
 
 _VALID = _CURRENT + """,

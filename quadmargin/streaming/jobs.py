@@ -21,11 +21,10 @@ from quadmargin.streaming.state import BatchStateTable, run_stream
 COMPACT_EVERY = 20
 
 EXAMPLE_STATE = (
-    "example_id bigint, "
-    "hi struct<revision:int, ingested_at:timestamp, fp:struct<h1:bigint, h2:bigint>, source:string, label:double, "
-    "features:array<double>, event_time:timestamp, meta:string>, "
-    "lo struct<neg_revision:bigint, neg_ingested:bigint, fp:struct<h1:bigint, h2:bigint>>, "
-    "min_source_key string"
+    "example_id bigint, revision int, ingested_at timestamp, "
+    "top struct<fp:struct<h1:bigint, h2:bigint>, source:string, label:double, features:array<double>, "
+    "event_time:timestamp, meta:string>, "
+    "fp_lo struct<h1:bigint, h2:bigint>, min_source_key string"
 )
 REQUEST_STATE = (
     "request_id bigint, "

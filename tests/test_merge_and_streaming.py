@@ -164,3 +164,24 @@ def test_streaming_daily_metrics_equal_batch(spark, odd):
     for k in want:
         assert got[k][:3] == want[k][:3]
         assert got[k][3] == pytest.approx(want[k][3], abs=1e-12)
+
+
+def test_a_tie_below_the_winning_revision_is_still_a_conflict(spark):
+    schema = "example_id long, source string, revision int, label double, features array<double>, " \
+             "event_time timestamp, ingested_at timestamp, meta string"
+    t1, t2 = "2026-07-01 00:00:00", "2026-07-02 00:00:00"
+    rows = spark.createDataFrame([
+        (1, "a", 1, 1.0, [1.0], None, None, None),
+        (1, "b", 1, 1.0, [1.0], None, None, None),
+        (1, "a", 2, 1.0, [2.0], None, None, None),
+        (2, "a", 1, 1.0, [1.0], None, None, None),
+        (2, "a", 1, 1.0, [1.0], None, None, None),
+        (2, "a", 2, -1.0, [3.0], None, None, None),
+    ], schema).withColumn("ingested_at", F.when(F.col("revision") == 1, F.lit(t1)).otherwise(F.lit(t2)).cast("timestamp"))
+    current, conflicts = merge.current_examples(rows)
+    assert [r["example_id"] for r in conflicts.collect()] == [1]
+    assert [(r["example_id"], r["label"]) for r in current.collect()] == [(2, -1.0)]
+    # the tie arriving in two different batches is found all the same
+    first, second = rows.where("source = 'a'"), rows.where("source = 'b'")
+    state = merge.merge_example_partials(merge.example_partials(first).unionByName(merge.example_partials(second)))
+    assert [r["example_id"] for r in merge.conflicts_from_partials(state).collect()] == [1]

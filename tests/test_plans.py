@@ -38,7 +38,8 @@ def test_top_k_is_ranked_within_salted_groups_first(spark, sf001):
     assert "salt" in plan
 
 
-def test_merge_is_one_aggregate_with_map_side_combine(spark, sf001):
+def test_merge_combines_on_the_map_side_before_each_shuffle(spark, sf001):
     plan = _plan(examples.examples_current(spark, sf001))
-    assert plan.count("Exchange hashpartitioning(example_id") == 1
-    assert "partial_max" in plan and "partial_min" in plan
+    # one shuffle per key level: (example_id, revision, ingested_at), then example_id
+    assert plan.count("Exchange hashpartitioning(example_id") == 2
+    assert plan.count("partial_max") >= 2 and "partial_min" in plan
