@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 
 from quadmargin.functions.linalg import bilinear_score
 
-# Largest number of per-task partial sums (tasks × (d² + 4)) summed on the driver;
-# above it Spark sums them by position first.
-DIRECT_PARTIALS_MAX = 200_000
+# Largest number of per-task partial sums (tasks × groups × (d² + 4)) collected
+# as Arrow and summed on the driver; above it Spark sums them by position first.
+DIRECT_PARTIALS_MAX = 2_000_000
 
 
 @dataclass
@@ -152,13 +152,11 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
         raise ValueError(f"unknown engine {engine!r}")
     partials = _arrow_partials(rows, A, b, d)
     v = np.zeros(d * d + 4)
-    if rows.rdd.getNumPartitions() * (d * d + 4) <= DIRECT_PARTIALS_MAX:
-        # few partials: add them up on the driver and save a shuffle stage per pass
-        for r in partials.collect():
-            v[r["pos"]] += r["value"]
-    else:
-        for r in partials.groupBy("pos").agg(F.sum("value").alias("value")).collect():
-            v[r["pos"]] = r["value"]
+    if rows.rdd.getNumPartitions() * (d * d + 4) > DIRECT_PARTIALS_MAX:
+        partials = partials.groupBy("pos").agg(F.sum("value").alias("value"))
+    # few partials: add them up on the driver and save a shuffle stage per pass
+    table = partials.toArrow()
+    np.add.at(v, table.column("pos").to_numpy(), table.column("value").to_numpy())
     return PassSums(int(round(v[d * d + 3])), float(v[d * d + 1]), int(round(v[d * d + 2])),
                     v[: d * d].reshape(d, d), float(v[d * d]))
 
@@ -167,17 +165,21 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
 GROUPED_CLOSURE_MAX = 2_000_000
 
 
-def _grouped_arrow_partials(rows: DataFrame, keys: list, weights: np.ndarray, biases: np.ndarray,
-                            d: int, group_col: str) -> DataFrame:
-    """Partial sums per (group index, position) for many models, one NumPy pass per batch."""
+def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str) -> DataFrame:
+    """Partial sums per (group index, position) for many models, one NumPy pass per batch.
+
+    ``shared`` is a broadcast variable holding ``(keys, weights, biases)``, so
+    each executor fetches the weights once per pass rather than once per task.
+    """
     width = d * d + 4
-    G = len(keys)
 
     def partial(batches):
         import numpy as np
         import pandas as pd
         import pyarrow as pa
 
+        keys, weights, biases = shared.value
+        G = len(keys)
         index = pd.Index(keys)
         acc = np.zeros((G, width))
         for batch in batches:
@@ -223,7 +225,7 @@ def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) ->
 
     Only groups present in ``weights`` are evaluated; rows of other groups
     (finished models) are skipped.  When the weights are small enough they
-    travel with the task and the pass runs on Arrow batches; beyond
+    are broadcast to the executors and the pass runs on Arrow batches; beyond
     ``GROUPED_CLOSURE_MAX`` coefficients they become a table joined to the
     rows by group key, and the sums are column expressions.
     """
@@ -234,15 +236,18 @@ def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) ->
     if len(keys) * (d * d + 1) <= GROUPED_CLOSURE_MAX:
         As = np.stack([np.asarray(weights[k][0], dtype=float) for k in keys])
         bs = np.array([float(weights[k][1]) for k in keys])
-        partials = _grouped_arrow_partials(rows, keys, As, bs, d, group_col)
-        width = d * d + 4
-        acc = np.zeros((len(keys), width))
-        if rows.rdd.getNumPartitions() * len(keys) * width <= DIRECT_PARTIALS_MAX:
-            for r in partials.collect():
-                acc[r["g"], r["pos"]] += r["value"]
-        else:
-            for r in partials.groupBy("g", "pos").agg(F.sum("value").alias("value")).collect():
-                acc[r["g"], r["pos"]] = r["value"]
+        shared = rows.sparkSession.sparkContext.broadcast((keys, As, bs))
+        try:
+            partials = _grouped_arrow_partials(rows, shared, d, group_col)
+            width = d * d + 4
+            acc = np.zeros((len(keys), width))
+            if rows.rdd.getNumPartitions() * len(keys) * width > DIRECT_PARTIALS_MAX:
+                partials = partials.groupBy("g", "pos").agg(F.sum("value").alias("value"))
+            table = partials.toArrow()
+            np.add.at(acc, (table.column("g").to_numpy(), table.column("pos").to_numpy()),
+                      table.column("value").to_numpy())
+        finally:
+            shared.destroy()
         for gi, k in enumerate(keys):
             v = acc[gi]
             if v[d * d + 3] == 0:

@@ -304,3 +304,16 @@ def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         out, "reg_param double, iterations int, final_objective double, area_under_roc double, "
              "best_threshold double, best_f1 double"
     )
+
+
+def lbfgs_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objective per iteration of the quadratic quasi-Newton fit, with iterations taken and stop reason.
+
+    The optimiser's own history is reported, except that the last value is
+    ``J`` recomputed at the returned weights by the same pass descent uses.
+    'max_iter' means the iteration limit ended the run; 'converged' means the
+    optimiser stopped on its own convergence test before that.
+    """
+    result = _fit_lbfgs(quadratic_training_rows(spark, data_dir), D, True)
+    rows = [(t, float(j), result.iterations, result.stop_reason) for t, j in enumerate(result.objective_history)]
+    return spark.createDataFrame(rows, "iteration int, objective double, iterations int, stop_reason string")
