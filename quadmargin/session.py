@@ -38,6 +38,25 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Bytes of written Parquet per partition for tables that iterative jobs re-read;
+# small tables get few partitions (task overhead dominates), large ones keep the
+# reader's own split size.
+ITERATION_PARTITION_BYTES = 32 * 1024 * 1024
+
+
+def _write_table(df: DataFrame, name: str) -> str:
+    path = work_folder(df.sparkSession, f"tables/{name}")
+    df.write.parquet(path)
+    return path
+
+
+def _written_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
@@ -46,25 +65,21 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
     prunable) instead of re-running the upstream shuffles, and a lost
     executor costs a re-read.  The plan runs exactly once.
     """
-    spark = df.sparkSession
-    path = work_folder(spark, f"tables/{name}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    path = _write_table(df, name)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize(df: DataFrame, name: str = "training") -> DataFrame:
     """Cut lineage before an iterative job and keep the rows close.
 
-    The rows are written once (see ``checkpointed``), spread over at least as
-    many partitions as there are cores, and kept in memory, spilling to disk,
-    because descent reads them once per step.
+    The rows are written once (see ``checkpointed``), read back in partitions
+    of about ``ITERATION_PARTITION_BYTES`` of Parquet at most, and kept in
+    memory, spilling to disk, because descent reads them once per step.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # small inputs arrive in one or two files; spread them over the cores
-        df = df.repartition(cores)
-    table = checkpointed(df, name)
-    if table.rdd.getNumPartitions() < cores:
-        table = table.repartition(cores)
+    path = _write_table(df, name)
+    table = spark.read.schema(df.schema).parquet(path)
+    wanted = max(1, -(-_written_bytes(spark, path) // ITERATION_PARTITION_BYTES))
+    if table.rdd.getNumPartitions() > wanted:
+        table = table.coalesce(wanted)
     return table.persist(StorageLevel.MEMORY_AND_DISK)
