@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_value, source_key, utc_day
-from quadmargin.operators import classification, curves, merge
+from quadmargin.operators import classification, curves, drift, merge
 from quadmargin.session import checkpointed
 from quadmargin.sources.tables import read_table
 
@@ -243,3 +243,16 @@ def calibration_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("raw").alias("mean_score"),
         F.avg(F.col("positive").cast("double")).alias("positive_share"),
     )
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each model's daily served scores against its first week.
+
+    Uses every finite served score, labelled or not: drift of the input shows
+    in the scores before outcomes arrive.  Ranges are the model's first-week
+    deciles (see ``quadmargin.operators.drift``).
+    """
+    rows = prediction_log_clean(spark, data_dir).where(finite_value(F.col("score")))
+    return drift.population_stability(
+        rows.select("model_id", utc_day(F.col("scored_at")).alias("day"), "score"), MODEL
+    )
