@@ -113,13 +113,14 @@ def gradient_descent(
 
 def grouped_gradient_descent(
     rows: DataFrame,
-    group_col: str,
+    group_col: str | None,
     d: int,
     max_iter: int = 100,
     step_size: float = 0.01,
     reg_param: float | dict = 0.1,
     tol: float = 1e-9,
     gradient: str = "exact",
+    groups: list | None = None,
 ) -> dict:
     """Descent for one model per group, all groups advanced by the same job each step.
 
@@ -127,6 +128,10 @@ def grouped_gradient_descent(
     that has converged leaves the weights table and its rows stop being read
     past the join.  The driver holds only the weights (groups × (d² + 1)).
     ``reg_param`` may be a mapping from group to its own λ.
+
+    With ``group_col=None`` the models named in ``groups`` all train on every
+    row (for example one per λ of a sweep); the rows are read once per step
+    for all of them, not copied per model.
     """
 
     def lam(g) -> float:
@@ -139,7 +144,12 @@ def grouped_gradient_descent(
     def weights(keys):
         return {k: (state[k]["A"], state[k]["b"]) for k in keys}
 
-    groups = [r[0] for r in rows.select(group_col).distinct().collect()]
+    if group_col is None:
+        if not groups:
+            raise ValueError("name the models to train when every row trains every model")
+        groups = list(groups)
+    else:
+        groups = [r[0] for r in rows.select(group_col).distinct().collect()]
     for g in groups:
         state[g] = {"A": np.zeros((d, d)), "b": 0.0, "history": [], "t": 0}
     running = list(groups)

@@ -165,11 +165,13 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
 GROUPED_CLOSURE_MAX = 2_000_000
 
 
-def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str) -> DataFrame:
+def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str | None) -> DataFrame:
     """Partial sums per (group index, position) for many models, one NumPy pass per batch.
 
     ``shared`` is a broadcast variable holding ``(keys, weights, biases)``, so
     each executor fetches the weights once per pass rather than once per task.
+    With ``group_col=None`` every row counts for every model (models that
+    share their training rows, such as a regularisation sweep).
     """
     width = d * d + 4
 
@@ -185,6 +187,20 @@ def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str) ->
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            if group_col is None:
+                y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
+                x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+                x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+                      if "x2" in batch.schema.names else x1)
+                m = y * (np.einsum("ni,kij,nj->kn", x1, weights, x2) + biases[:, None])
+                act = m < 1.0
+                w = np.where(act, -y, 0.0)
+                acc[:, : d * d] += np.einsum("kn,ni,nj->kij", w, x1, x2).reshape(G, d * d)
+                acc[:, d * d] += w.sum(axis=1)
+                acc[:, d * d + 1] += np.where(act, 1.0 - m, 0.0).sum(axis=1)
+                acc[:, d * d + 2] += act.sum(axis=1)
+                acc[:, d * d + 3] += len(y)
+                continue
             g = index.get_indexer(batch.column(group_col).to_pandas())
             keep = g >= 0
             if not keep.all():
@@ -217,10 +233,11 @@ def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str) ->
         T.StructField("g", T.IntegerType()), T.StructField("pos", T.IntegerType()),
         T.StructField("value", T.DoubleType()),
     ])
-    return rows.select(group_col, "y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, schema)
+    cols = ([group_col] if group_col is not None else []) + ["y", "x1"] + (["x2"] if "x2" in rows.columns else [])
+    return rows.select(*cols).mapInArrow(partial, schema)
 
 
-def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) -> dict:
+def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str | None) -> dict:
     """One pass for many models at once: rows ``(group, y, x1, x2)``, weights ``{group: (A, b)}``.
 
     Only groups present in ``weights`` are evaluated; rows of other groups
@@ -228,11 +245,16 @@ def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str) ->
     are broadcast to the executors and the pass runs on Arrow batches; beyond
     ``GROUPED_CLOSURE_MAX`` coefficients they become a table joined to the
     rows by group key, and the sums are column expressions.
+
+    ``group_col=None`` evaluates every model on every row, without copying
+    the rows per model; the weights must then fit the broadcast bound.
     """
     keys = list(weights)
     if not keys:
         return {}
     out: dict = {}
+    if group_col is None and len(keys) * (d * d + 1) > GROUPED_CLOSURE_MAX:
+        raise ValueError("too many models share these rows for one broadcast; group the rows instead")
     if len(keys) * (d * d + 1) <= GROUPED_CLOSURE_MAX:
         As = np.stack([np.asarray(weights[k][0], dtype=float) for k in keys])
         bs = np.array([float(weights[k][1]) for k in keys])

@@ -282,15 +282,12 @@ def train_evaluate_damped_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descent fits for several λ in one job per step, with held-out ranking quality of each."""
     rows, _ = quadratic_data(spark, data_dir)
-    lams = F.array(*[F.lit(v) for v in SWEEP_REG_PARAMS])
-    train = materialize(
-        rows.where(F.col("split") == "train").select(
-            F.explode(lams).alias("reg_param"), "y", F.col("x").alias("x1")
-        )
-    )
+    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")))
     try:
+        # every λ trains on the same rows: one pass per step serves all of them
         results = descent.grouped_gradient_descent(
-            train, "reg_param", D, **{**GD_SETTINGS, "reg_param": {v: v for v in SWEEP_REG_PARAMS}}
+            train, None, D, groups=SWEEP_REG_PARAMS,
+            **{**GD_SETTINGS, "reg_param": {v: v for v in SWEEP_REG_PARAMS}},
         )
     finally:
         train.unpersist()

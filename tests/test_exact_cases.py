@@ -162,6 +162,24 @@ def test_grouped_descent_equals_separate_fits(spark, f2):
     np.testing.assert_allclose(res["a"].A.ravel(), F3[("exact", 3)][0], atol=1e-9)
 
 
+@pytest.mark.parametrize("mode", ["exact", "damped"])
+def test_models_sharing_rows_equal_separate_fits(f2, mode):
+    lams = [0.0, 0.1, 2.0]
+    paired = f2.select("y", "x1", "x2")
+    quadratic = f2.select("y", "x1")
+    for rows in (paired, quadratic):
+        res = descent.grouped_gradient_descent(
+            rows, None, 2, max_iter=4, step_size=0.5, reg_param={v: v for v in lams}, gradient=mode, groups=lams
+        )
+        for lam in lams:
+            alone = descent.gradient_descent(rows, 2, max_iter=4, step_size=0.5, reg_param=lam, gradient=mode)
+            np.testing.assert_allclose(res[lam].A, alone.A, atol=1e-12)
+            assert res[lam].b == pytest.approx(alone.b, abs=1e-12)
+            np.testing.assert_allclose(res[lam].objective_history, alone.objective_history, atol=1e-12)
+            assert (res[lam].iterations, res[lam].stop_reason, res[lam].n) == (alone.iterations, alone.stop_reason,
+                                                                                 alone.n)
+
+
 def test_descent_stops_on_tolerance(f2):
     r = descent.gradient_descent(f2, 2, max_iter=500, step_size=1e-12, tol=1e-3)
     assert r.stop_reason == "converged" and r.iterations == 2

@@ -149,3 +149,14 @@ def test_embeddings_fit_uses_all_valid_rows(spark, sf0001):
     assert out.count() == 64 * 64 + 1
     emb = read_table(spark, sf0001, "embeddings")
     assert emb.count() > 0
+
+
+def test_sweep_entry_equals_the_single_training_job(spark, sf0001):
+    sweep = {r["reg_param"]: r for r in training.reg_param_sweep(spark, sf0001).collect()}
+    assert set(sweep) == set(training.SWEEP_REG_PARAMS)
+    alone = training.train_evaluate(spark, sf0001, "exact", reg_param=training.REG_PARAM)
+    r = sweep[training.REG_PARAM]
+    assert r["iterations"] == alone["iterations"]
+    assert r["final_objective"] == pytest.approx(alone["final_objective"], rel=1e-12)
+    assert r["area_under_roc"] == pytest.approx(alone["area_under_roc"], abs=1e-12)
+    assert r["best_threshold"] == pytest.approx(alone["best_threshold"], abs=1e-12)
