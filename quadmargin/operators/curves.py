@@ -191,8 +191,11 @@ def binned_scores(rows: DataFrame, keys: list[str], bins: int = 1000, score: str
     so the binned table has at most ``bins`` thresholds per group.
     """
     probs = [k / bins for k in range(1, bins)]
-    bounds = rows.groupBy(*keys).agg(F.percentile_approx(score, probs, 10 * bins).alias("bounds"))
+    # repeated quantiles (ties) collapse once per group, not once per row
+    bounds = rows.groupBy(*keys).agg(
+        F.array_distinct(F.percentile_approx(score, probs, 10 * bins)).alias("bounds")
+    )
     s = F.col(score)
     return rows.join(bounds, on=keys, how="inner").withColumn(
-        score, F.size(F.filter(F.array_distinct(F.col("bounds")), lambda b: b < s)).cast("double")
+        score, F.size(F.filter(F.col("bounds"), lambda b: b < s)).cast("double")
     ).drop("bounds")
