@@ -119,7 +119,7 @@ def grouped_gradient_descent(
     step_size: float = 0.01,
     reg_param: float | dict = 0.1,
     tol: float = 1e-9,
-    gradient: str = "exact",
+    gradient: str | dict = "exact",
     groups: list | None = None,
 ) -> dict:
     """Descent for one model per group, all groups advanced by the same job each step.
@@ -127,7 +127,8 @@ def grouped_gradient_descent(
     Each group keeps its own row count, weights and stopping test; a group
     that has converged leaves the weights table and its rows stop being read
     past the join.  The driver holds only the weights (groups × (d² + 1)).
-    ``reg_param`` may be a mapping from group to its own λ.
+    ``reg_param`` and ``gradient`` may be mappings from group to its own
+    setting.
 
     With ``group_col=None`` the models named in ``groups`` all train on every
     row (for example one per λ of a sweep); the rows are read once per step
@@ -137,7 +138,12 @@ def grouped_gradient_descent(
     def lam(g) -> float:
         return float(reg_param[g]) if isinstance(reg_param, dict) else float(reg_param)
 
-    damped = gradient == "damped"
+    def damped(g) -> bool:
+        mode = gradient[g] if isinstance(gradient, dict) else gradient
+        if mode not in ("exact", "damped"):
+            raise ValueError(f"gradient must be 'exact' or 'damped', not {mode!r}")
+        return mode == "damped"
+
     state: dict = {}
     results: dict = {}
 
@@ -162,7 +168,7 @@ def grouped_gradient_descent(
         for g in running:
             st, s = state[g], sums[g]
             st["history"].append(s.objective(st["A"], lam(g)))
-            A_new, b_new = _step(st["A"], st["b"], s, t, step_size, lam(g), damped)
+            A_new, b_new = _step(st["A"], st["b"], s, t, step_size, lam(g), damped(g))
             done = t >= 2 and _converged(st["A"], st["b"], A_new, b_new, tol)
             st["A"], st["b"], st["t"], st["n"] = A_new, b_new, t, s.n
             if done:

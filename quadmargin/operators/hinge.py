@@ -116,7 +116,7 @@ def _arrow_partials(rows: DataFrame, A: np.ndarray, b: float, d: int) -> DataFra
             x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
             x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
                   if "x2" in batch.schema.names else x1)
-            s = np.einsum("ni,ij,nj->n", x1, A, x2) + b
+            s = ((x1 @ A) * x2).sum(axis=1) + b
             m = y * s
             act = m < 1.0
             w = np.where(act, -y, 0.0)
@@ -192,10 +192,10 @@ def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str | No
                 x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
                 x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
                       if "x2" in batch.schema.names else x1)
-                m = y * (np.einsum("ni,kij,nj->kn", x1, weights, x2) + biases[:, None])
+                m = y * (((x1 @ weights) * x2).sum(axis=2) + biases[:, None])
                 act = m < 1.0
                 w = np.where(act, -y, 0.0)
-                acc[:, : d * d] += np.einsum("kn,ni,nj->kij", w, x1, x2).reshape(G, d * d)
+                acc[:, : d * d] += ((x1[None] * w[:, :, None]).transpose(0, 2, 1) @ x2).reshape(G, d * d)
                 acc[:, d * d] += w.sum(axis=1)
                 acc[:, d * d + 1] += np.where(act, 1.0 - m, 0.0).sum(axis=1)
                 acc[:, d * d + 2] += act.sum(axis=1)
@@ -212,16 +212,17 @@ def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str | No
             x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
             x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
                   if "x2" in batch.schema.names else x1)
-            s = np.einsum("ni,nij,nj->n", x1, weights[g], x2) + biases[g]
+            s = (np.matmul(x1[:, None, :], weights[g])[:, 0, :] * x2).sum(axis=1) + biases[g]
             m = y * s
             act = m < 1.0
             w = np.where(act, -y, 0.0)
-            outer = np.einsum("ni,nj->nij", x1 * w[:, None], x2).reshape(-1, d * d)
-            np.add.at(acc[:, : d * d], g, outer)
-            np.add.at(acc[:, d * d], g, w)
-            np.add.at(acc[:, d * d + 1], g, np.where(act, 1.0 - m, 0.0))
-            np.add.at(acc[:, d * d + 2], g, act.astype(float))
-            np.add.at(acc[:, d * d + 3], g, 1.0)
+            # rows sorted by group, then one reduceat per batch: each row's d² + 4 values added once
+            order = np.argsort(g, kind="stable")
+            g, x1, x2, w, m, act = g[order], x1[order], x2[order], w[order], m[order], act[order]
+            outer = ((x1 * w[:, None])[:, :, None] * x2[:, None, :]).reshape(-1, d * d)
+            vals = np.column_stack([outer, w, np.where(act, 1.0 - m, 0.0), act.astype(float), np.ones(len(g))])
+            starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+            acc[g[starts]] += np.add.reduceat(vals, starts, axis=0)
         seen = np.nonzero(acc[:, d * d + 3])[0]
         gi = np.repeat(seen, width).astype(np.int32)
         pos = np.tile(np.arange(width, dtype=np.int32), len(seen))

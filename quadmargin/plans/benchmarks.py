@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quadmargin.functions.columns import finite_vector, hash_uniform
 from quadmargin.functions.linalg import bilinear_score
 from quadmargin.operators import curves, descent
-from quadmargin.session import materialize
+from quadmargin.session import checkpointed, materialize
 from quadmargin.sources.tables import read_table
 
 # Planted-label settings: cut-offs of the two rules, noise rate, and the descent run.
@@ -60,24 +60,30 @@ def planted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _layout_rows(rows: DataFrame, layout: str) -> DataFrame:
-    if layout == "quadratic":
-        return rows.select("split", F.col("y_quadratic").alias("y"), F.col("q").alias("x1"), F.col("q").alias("x2"))
-    return rows.select("split", F.col("y_paired").alias("y"), F.col("p1").alias("x1"), F.col("p2").alias("x2"))
-
-
 def planted_fits(spark: SparkSession, data_dir: str) -> dict:
-    """The four five-step fits: ``{(layout, mode): FitResult}``."""
+    """The four five-step fits: ``{(layout, mode): FitResult}``.
+
+    The training rows of both layouts are written once (both labels and the
+    four features); each layout then reads its columns from that copy, and
+    both gradient modes of a layout share one pass per step.
+    """
     rows = planted_rows(spark, data_dir)
+    train = materialize(rows.where(F.col("split") == "train").select("y_quadratic", "y_paired", "q"))
+    layout_rows = {
+        "quadratic": train.select(F.col("y_quadratic").alias("y"), F.col("q").alias("x1")),
+        "paired": train.select(
+            F.col("y_paired").alias("y"), F.slice("q", 1, 2).alias("x1"), F.slice("q", 3, 2).alias("x2")
+        ),
+    }
     out = {}
-    for layout, d in LAYOUTS:
-        cols = ["y", "x1"] if layout == "quadratic" else ["y", "x1", "x2"]
-        train = materialize(_layout_rows(rows, layout).where(F.col("split") == "train").select(*cols))
-        try:
-            for mode in MODES:
-                out[(layout, mode)] = descent.gradient_descent(train, d, gradient=mode, **PLANTED_STEPS)
-        finally:
-            train.unpersist()
+    try:
+        for layout, d in LAYOUTS:
+            fits = descent.grouped_gradient_descent(
+                layout_rows[layout], None, d, groups=MODES, gradient={m: m for m in MODES}, **PLANTED_STEPS
+            )
+            out.update({(layout, mode): fits[mode] for mode in MODES})
+    finally:
+        train.unpersist()
     return out
 
 
@@ -91,24 +97,36 @@ def lineitem_planted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineitem_planted_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ROC area and accuracy at threshold 0 of the four planted-label models."""
+    """Held-out ROC area and accuracy at threshold 0 of the four planted-label models.
+
+    The held-out rows are scored by all four models in one scan and written
+    once; the areas and the accuracies are then grouped aggregates over
+    (layout, mode) of that table.
+    """
     fits = planted_fits(spark, data_dir)
-    rows = planted_rows(spark, data_dir)
-    out = []
-    for layout, _ in LAYOUTS:
-        test = _layout_rows(rows, layout).where(F.col("split") == "test")
-        scored = test.select(
-            "y", *[bilinear_score(F.col("x1"), F.col("x2"), fits[(layout, m)].A, fits[(layout, m)].b).alias(m) for m in MODES]
-        ).withColumn("positive", F.col("y") == 1.0)
-        for mode in MODES:
-            r = scored.select(F.col(mode).alias("score"), "positive", "y", F.lit(0).alias("g"))
-            area = curves.areas(curves.threshold_table(r, ["g"]), ["g"]).first()["area_under_roc"]
-            acc = r.agg(
-                F.count(F.lit(1)).alias("n"),
-                F.avg((F.when(F.col("score") >= 0.0, 1.0).otherwise(-1.0) == F.col("y")).cast("double")).alias("acc"),
-            ).first()
-            out.append((layout, mode, int(acc["n"]), float(area), float(acc["acc"])))
-    return spark.createDataFrame(out, "layout string, mode string, test_rows bigint, area_under_roc double, accuracy double")
+    test = planted_rows(spark, data_dir).where(F.col("split") == "test")
+    inputs = {"quadratic": ("y_quadratic", "q", "q"), "paired": ("y_paired", "p1", "p2")}
+    scored = [
+        F.struct(
+            F.lit(layout).alias("layout"), F.lit(mode).alias("mode"), F.col(y).alias("y"),
+            bilinear_score(F.col(x1), F.col(x2), fits[(layout, mode)].A, fits[(layout, mode)].b).alias("score"),
+        )
+        for layout, (y, x1, x2) in inputs.items() for mode in MODES
+    ]
+    keys = ["layout", "mode"]
+    rows = checkpointed(
+        test.select(F.explode(F.array(*scored)).alias("r")).select("r.*")
+        .withColumn("positive", F.col("y") == 1.0),
+        "planted_test_scores",
+    )
+    area = curves.areas(curves.threshold_table(rows, keys), keys).select(*keys, "area_under_roc")
+    acc = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg((F.when(F.col("score") >= 0.0, 1.0).otherwise(-1.0) == F.col("y")).cast("double")).alias("accuracy"),
+    )
+    return acc.join(area, keys).select(
+        "layout", "mode", "test_rows", "area_under_roc", "accuracy"
+    )
 
 
 def embeddings_fit_gd(spark: SparkSession, data_dir: str) -> DataFrame:

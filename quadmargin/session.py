@@ -38,10 +38,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Bytes of written Parquet per partition for tables that iterative jobs re-read;
-# small tables get few partitions (task overhead dominates), large ones keep the
-# reader's own split size.
+# Bounds on the bytes of written Parquet per partition for tables that iterative
+# jobs re-read: at most ITERATION_PARTITION_BYTES per task, and no task with less
+# than ITERATION_MIN_TASK_BYTES unless the table is too small to fill the cores.
 ITERATION_PARTITION_BYTES = 32 * 1024 * 1024
+ITERATION_MIN_TASK_BYTES = 1024 * 1024
 
 
 def _write_table(df: DataFrame, name: str) -> str:
@@ -72,14 +73,23 @@ def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
 def materialize(df: DataFrame, name: str = "training") -> DataFrame:
     """Cut lineage before an iterative job and keep the rows close.
 
-    The rows are written once (see ``checkpointed``), read back in partitions
-    of about ``ITERATION_PARTITION_BYTES`` of Parquet at most, and kept in
-    memory, spilling to disk, because descent reads them once per step.
+    The rows are written once (see ``checkpointed``) and kept in memory,
+    spilling to disk, because descent reads them once per step.  They are
+    spread over enough partitions to use every core, but none smaller than
+    ``ITERATION_MIN_TASK_BYTES`` (each pass pays a fixed cost per task) and
+    none larger than ``ITERATION_PARTITION_BYTES`` of Parquet.
     """
     spark = df.sparkSession
     path = _write_table(df, name)
     table = spark.read.schema(df.schema).parquet(path)
-    wanted = max(1, -(-_written_bytes(spark, path) // ITERATION_PARTITION_BYTES))
-    if table.rdd.getNumPartitions() > wanted:
-        table = table.coalesce(wanted)
+    size = _written_bytes(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    fewest = max(1, min(cores, -(-size // ITERATION_MIN_TASK_BYTES)))
+    most = max(fewest, -(-size // ITERATION_PARTITION_BYTES))
+    n = table.rdd.getNumPartitions()
+    if n > most:
+        table = table.coalesce(most)
+    elif n < fewest:
+        # a small table written by few tasks reads back as few unsplittable files
+        table = table.repartition(fewest)
     return table.persist(StorageLevel.MEMORY_AND_DISK)
