@@ -39,10 +39,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 # Bounds on the bytes of written Parquet per partition for tables that iterative
-# jobs re-read: at most ITERATION_PARTITION_BYTES per task, and no task with less
-# than ITERATION_MIN_TASK_BYTES unless the table is too small to fill the cores.
+# jobs re-read: at most ITERATION_PARTITION_BYTES per task, and a table is spread
+# over the cores only as far as each task keeps about ITERATION_MIN_TASK_BYTES
+# (every pass pays a fixed cost per task, which dominates for small tables).
 ITERATION_PARTITION_BYTES = 32 * 1024 * 1024
-ITERATION_MIN_TASK_BYTES = 1024 * 1024
+ITERATION_MIN_TASK_BYTES = 4 * 1024 * 1024
 
 
 def _write_table(df: DataFrame, name: str) -> str:
