@@ -1,7 +1,7 @@
 """Session helpers: shared work folders and lineage cuts.
 
 Jobs that must survive the loss of an executor cut their lineage by writing
-Parquet tables to the folder the cluster names in ``spark.checkpoint.dir``.  That setting is read
+checkpoints to the folder the cluster names in ``spark.checkpoint.dir``.  That setting is read
 from the session; only a local session (tests, a laptop) gets a fresh private
 folder when it is unset, because on a cluster a machine-local folder is not
 visible to the other executors.
@@ -38,7 +38,7 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Bounds on the bytes of written Parquet per partition for tables that iterative
+# Bounds on the written bytes per partition for tables that iterative
 # jobs re-read: at most ITERATION_PARTITION_BYTES per task, and a table is spread
 # over the cores only as far as each task keeps about ITERATION_MIN_TASK_BYTES
 # (every pass pays a fixed cost per task, which dominates for small tables).
@@ -46,6 +46,23 @@ ITERATION_PARTITION_BYTES = 32 * 1024 * 1024
 ITERATION_MIN_TASK_BYTES = 4 * 1024 * 1024
 
 
+def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
+    """Run ``df`` once and keep its rows in the shared checkpoint folder.
+
+    Used where one intermediate table feeds several branches of a plan, or an iterative job.  Readers start from
+    the written rows instead of re-running the upstream shuffles, and a lost executor costs a re-read.  With
+    ``spark.cleaner.referenceTracking.cleanCheckpoints=true`` Spark removes the files once no DataFrame refers to
+    them.  ``name`` describes the job in Spark's logs.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    spark.sparkContext.setJobDescription(f"checkpoint {name}")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+
+
 def _write_table(df: DataFrame, name: str) -> str:
     path = work_folder(df.sparkSession, f"tables/{name}")
     df.write.parquet(path)
@@ -59,22 +76,10 @@ def _written_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
-def checkpointed(df: DataFrame, name: str = "table") -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
-
-    Used where one intermediate table feeds several branches of a plan, or an
-    iterative job: readers scan the written files (columnar, compressed,
-    prunable) instead of re-running the upstream shuffles, and a lost
-    executor costs a re-read.  The plan runs exactly once.
-    """
-    path = _write_table(df, name)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame, name: str = "training") -> DataFrame:
     """Cut lineage before an iterative job and keep the rows close.
 
-    The rows are written once (see ``checkpointed``) and kept in memory,
+    The rows are written once, as Parquet under the checkpoint folder, and kept in memory,
     spilling to disk, because descent reads them once per step.  They are
     spread over enough partitions to use every core, but none smaller than
     ``ITERATION_MIN_TASK_BYTES`` (each pass pays a fixed cost per task) and
