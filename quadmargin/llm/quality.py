@@ -111,7 +111,9 @@ def fit(
     rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
     chosen = sample_texts(rows, sample, longest).toPandas()
     y = chosen["label"].to_numpy(np.float64)
-    x, begins = _encode_passages(list(chosen["text"]) or [""])
+    parts = [_encode_passages(part) for part in _by_size(list(chosen["text"]) or [""])]
+    begins = np.concatenate([b + n for (_, b), n in zip(parts, np.cumsum([0] + [len(f) for f, _ in parts]), strict=False)])
+    x = np.concatenate([f for f, _ in parts])
     mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-2
     x = (x - mean) / spread
     random = np.random.default_rng(seed)
