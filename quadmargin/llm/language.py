@@ -139,7 +139,7 @@ def _parts(words: list[str], size: int = 10_000) -> Iterator[list[str]]:
 class _WordScores:
     """A worker's memory of log probabilities by word; it starts again when full."""
 
-    def __init__(self, model: LanguageModel, size: int = 500_000):
+    def __init__(self, model: LanguageModel, size: int = 1_000_000):
         self.model, self.size = model, size
         self.rows: dict[str, int] = {}
         self.table = np.zeros((0, len(model.languages)))

@@ -12,7 +12,7 @@ class WordMemo(dict):
     frequent words come back at once.  Only speed depends on what is kept.
     """
 
-    def __init__(self, make: Callable, size: int = 400_000, longest: int = 48):
+    def __init__(self, make: Callable, size: int = 1_000_000, longest: int = 48):
         super().__init__()
         self._make, self._size, self._longest = make, size, longest
 

@@ -33,7 +33,6 @@ from quadmargin.llm.rolling import mix
 _SLOT = np.dtype([("fingerprint", "<u4"), ("start", "<u8"), ("length", "<u4")])
 _PER_BUCKET = 4
 _FLUSH = 8_000_000  # ids held before they are written or handed on
-_SPLIT = str.maketrans("\n\t\r", "   ")
 
 
 def _hash(keys: np.ndarray, seed: np.ndarray | int) -> np.ndarray:
@@ -90,11 +89,11 @@ class _WordTokenizer:
     def __init__(self, path: str):
         library = tokenizers.Tokenizer.from_file(path)
         self.type = np.dtype("<u2" if library.get_vocab_size() <= 2**16 else "<u4")
-        self.words = WordMemo(lambda word: np.array(library.encode(word, add_special_tokens=False).ids, self.type).tobytes(), 350_000)
+        self.words = WordMemo(lambda word: np.array(library.encode(word, add_special_tokens=False).ids, self.type).tobytes())
         self.words[""] = b""
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, text.translate(_SPLIT).split(" ")))
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" ")))
 
 
 @functools.lru_cache(1)
@@ -127,16 +126,17 @@ def write_tokens(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, (files, root) = _tokenizer(path), _open(folder)
         end = np.array([end_id], encoder.type).tobytes()
-        name, keys, lengths, held = f"shard-{uuid.uuid4().hex}.bin", [], [], []
+        name, keys, lengths, held, size = f"shard-{uuid.uuid4().hex}.bin", [], [], [], 0
         with files.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 for key, text in zip(batch["key"], batch["text"], strict=True):
                     held.append(encoder.encode(text or "") + end)
                     keys.append(key)
                     lengths.append(len(held[-1]) // encoder.type.itemsize)
-                    if sum(lengths[-len(held):]) > _FLUSH or len(held) > 5000:
+                    size += lengths[-1]
+                    if size > _FLUSH:
                         out.write(b"".join(held))
-                        held = []
+                        held, size = [], 0
             out.write(b"".join(held))
             if not keys:
                 return
