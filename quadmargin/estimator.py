@@ -17,6 +17,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import (
     HasFeaturesCol,
@@ -27,12 +29,12 @@ from pyspark.ml.param.shared import (
     HasStepSize,
     HasTol,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_vector, normalized_label
 from quadmargin.functions.linalg import bilinear_score, bilinear_score_from_columns
-from quadmargin.operators import descent
+from quadmargin.operators import descent, prepare
 from quadmargin.session import materialize
 
 
@@ -41,6 +43,13 @@ from quadmargin.session import materialize
 UNROLL_MAX_D = 16
 
 
+def _as_array(df: DataFrame, name: str) -> Column:
+    """Column ``name`` as ``array<double>``, also from a Spark ML vector, dense or sparse."""
+    if isinstance(df.schema[name].dataType, VectorUDT):
+        return vector_to_array(F.col(name))
+    return F.col(name).cast("array<double>")
+
+
 class _SVCParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasTol, HasRegParam, HasStepSize):
     rightCol = Param(Params._dummy(), "rightCol", "column of the second vector (paired layout)",
                      typeConverter=TypeConverters.toString)
@@ -77,7 +86,7 @@ class SecondOrderSVC(Estimator, _SVCParams):
         """
         fcol, lcol = self.getFeaturesCol(), self.getLabelCol()
         right = self.getOrDefault("rightCol") if self.isDefined("rightCol") else None
-        x = F.col(fcol).cast("array<double>")
+        x = _as_array(df, fcol)
         y = normalized_label(F.col(lcol))
         checks = [
             F.count(F.lit(1)).alias("rows"),
@@ -87,7 +96,7 @@ class SecondOrderSVC(Estimator, _SVCParams):
             F.max(F.size(x)).alias("max_len"),
         ]
         if right:
-            xr = F.col(right).cast("array<double>")
+            xr = _as_array(df, right)
             checks += [
                 F.sum(F.when(xr.isNull() | ~finite_vector(xr), 1).otherwise(0)).alias("bad_right"),
                 F.sum(F.when(F.size(xr) != F.size(x), 1).otherwise(0)).alias("uneven"),
@@ -109,7 +118,7 @@ class SecondOrderSVC(Estimator, _SVCParams):
                 d = r["min_len"]
             if r["min_len"] != d or r["max_len"] != d:
                 raise ValueError(f"vectors must have {d} values")
-            return df.select(y.alias("y"), x.alias("x1"), F.col(right).cast("array<double>").alias("x2")), d
+            return df.select(y.alias("y"), x.alias("x1"), xr.alias("x2")), d
         if d < 0:
             if r["min_len"] != r["max_len"]:
                 raise ValueError("vector lengths vary; set numFeatures")
@@ -134,7 +143,9 @@ class SecondOrderSVC(Estimator, _SVCParams):
             elif solver == "l-bfgs":
                 if self.getOrDefault("gradient") != "exact":
                     raise ValueError("the quasi-Newton trainer minimises the objective with the exact gradient")
-                symmetric = not self.isDefined("rightCol")
+                # A may only be made symmetric when every row is a single vector, not two concatenated ones
+                symmetric = not self.isDefined("rightCol") and not df.where(
+                    F.size(_as_array(df, self.getFeaturesCol())) != d).limit(1).count()
                 result = descent.lbfgs_fit(cached, d, max_iter=self.getMaxIter(), reg_param=self.getRegParam(),
                                            tol=self.getTol(), symmetric=symmetric)
             else:
@@ -146,12 +157,17 @@ class SecondOrderSVC(Estimator, _SVCParams):
         return model
 
 
+# Column settings that are stored with a model.
+_COLUMNS = ("featuresCol", "rightCol", "predictionCol", "scoreCol")
+
+
 class SecondOrderSVCModel(Model, _SVCParams):
     def __init__(self, A=None, b: float = 0.0, summary: descent.FitResult | None = None):
         super().__init__()
         self.A = np.zeros((0, 0)) if A is None else np.asarray(A, dtype=float)
         self.b = float(b)
         self._summary = summary
+        self.scaler = None  # statistics of the training vectors, when the weights were learned on scaled ones
 
     @classmethod
     def from_weights(cls, A, b: float, threshold: float = 0.0) -> "SecondOrderSVCModel":
@@ -178,15 +194,17 @@ class SecondOrderSVCModel(Model, _SVCParams):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         d = self.dimension
-        x = F.col(self.getFeaturesCol()).cast("array<double>")
+        x = _as_array(df, self.getFeaturesCol())
         right = self.getOrDefault("rightCol") if self.isDefined("rightCol") else None
         if right:
-            x1, x2 = x, F.col(right).cast("array<double>")
+            x1, x2 = x, _as_array(df, right)
             ok = (F.size(x1) == d) & (F.size(x2) == d) & finite_vector(x1) & finite_vector(x2)
         else:
             x1 = F.when(F.size(x) == d, x).otherwise(F.slice(x, 1, d))
             x2 = F.when(F.size(x) == d, x).otherwise(F.slice(x, d + 1, d))
             ok = ((F.size(x) == d) | (F.size(x) == 2 * d)) & finite_vector(x)
+        if self.scaler is not None:
+            x1, x2 = prepare.scale_vector(x1, self.scaler), prepare.scale_vector(x2, self.scaler)
         if d <= UNROLL_MAX_D:
             raw = bilinear_score(x1, x2, self.A, self.b)
         else:
@@ -209,7 +227,9 @@ class SecondOrderSVCModel(Model, _SVCParams):
         layout = "paired" if self.isDefined("rightCol") else "quadratic"
         history = self._summary.objective_history if self._summary else None
         model_store.save_model(spark, path, descent.FitResult(self.A, self.b).terms(), layout,
-                               float(self.getOrDefault("threshold")), overwrite=overwrite, history=history)
+                               float(self.getOrDefault("threshold")), overwrite=overwrite, history=history,
+                               scaler_rows=self.scaler.rows() if self.scaler is not None else None,
+                               info={name: self.getOrDefault(name) for name in _COLUMNS if self.isDefined(name)})
 
     @classmethod
     def load(cls, path: str) -> "SecondOrderSVCModel":
@@ -222,6 +242,10 @@ class SecondOrderSVCModel(Model, _SVCParams):
         m = cls(stored["A"], stored["b"])
         if stored["threshold"] is not None:
             m._set(threshold=stored["threshold"])
+        m._set(**{name: stored["info"][name] for name in _COLUMNS if stored["info"].get(name)})
+        if stored["scaler"]:
+            _, n, mean, std = zip(*stored["scaler"], strict=True)
+            m.scaler = prepare.ScalerStats(n[0], np.array(mean), np.array(std))
         return m
 
 
@@ -254,9 +278,7 @@ class ArrayStandardScaler(Estimator, _ScalerParams):
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, df: DataFrame) -> "ArrayStandardScalerModel":
-        from quadmargin.operators import prepare
-
-        x = F.col(self.getFeaturesCol()).cast("array<double>")
+        x = _as_array(df, self.getFeaturesCol())
         d = self.getOrDefault("numFeatures") if self.isDefined("numFeatures") else df.agg(F.min(F.size(x))).first()[0]
         blocks = F.when(F.size(x) == d, F.array(x)).when(
             F.size(x) == 2 * d, F.array(F.slice(x, 1, d), F.slice(x, d + 1, d)))
@@ -272,9 +294,7 @@ class ArrayStandardScalerModel(Model, _ScalerParams):
         self.stats = stats
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        from quadmargin.operators import prepare
-
-        x = F.col(self.getFeaturesCol()).cast("array<double>")
+        x = _as_array(df, self.getFeaturesCol())
         d = len(self.stats.mean)
         blocks = F.when(F.size(x) == d, 1).otherwise(2)
         scaled = prepare.scale_blocks(x, self.stats, blocks, self.getOrDefault("withMean"), self.getOrDefault("withStd"))

@@ -31,7 +31,7 @@ def normalized_label(label: Column) -> Column:
 
 def source_key(source: Column) -> Column:
     """Source name with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(source))
+    return F.lower(F.regexp_replace(source, r"^\s+|\s+$", ""))
 
 
 def finite_vector(vec: Column) -> Column:

@@ -104,6 +104,8 @@ def gradient_descent(
         done = t >= 2 and _converged(A, b, A_new, b_new, tol)
         A, b = A_new, b_new
         sums = pass_sums(rows, A, b, d)
+        if not np.isfinite(sums.objective(A, reg_param)):
+            raise ValueError(f"the objective is not finite after step {t}: null or non-finite values, or too large a step")
         if done:
             reason = "converged"
             break
@@ -229,9 +231,11 @@ def lbfgs_fit(
     summary = model.summary()
     history = [float(v) for v in summary.objectiveHistory]
     iterations = int(summary.totalIterations)
+    # the optimiser does not say why it stopped, and a failed line search also ends it
+    settled = len(history) > 1 and abs(history[-2] - history[-1]) <= 1e-6 * max(abs(history[-1]), 1e-12)
+    reason = "max_iter" if iterations >= max_iter else "converged" if settled else "stopped early"
     # the reported history is that of the optimiser; the last entry is replaced
     # by J evaluated by the same training pass that descent uses
     final = pass_sums(rows, A, b, d)
     history = history[:-1] + [final.objective(A, reg_param)] if history else [final.objective(A, reg_param)]
-    reason = "max_iter" if iterations >= max_iter else "converged"
     return FitResult(A, b, history, iterations, reason, final.n)

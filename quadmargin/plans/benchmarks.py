@@ -37,7 +37,7 @@ MODES = ["exact", "damped"]
 
 
 def planted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(split, y_quadratic, y_paired, q, p1, p2)`` for every lineitem row."""
+    """``(split, y_quadratic, y_paired, q, p1, p2)`` for every lineitem row without a null among its four numbers."""
     li = read_table(spark, data_dir, "lineitem")
     rid = F.concat_ws("-", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey")
     x0 = F.col("l_quantity") / 25.0 - 1.0
@@ -57,7 +57,7 @@ def planted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array(x0, x1, x2, x3).alias("q"),
         F.array(x0, x1).alias("p1"),
         F.array(x2, x3).alias("p2"),
-    )
+    ).where(finite_vector(F.col("q")))
 
 
 def planted_fits(spark: SparkSession, data_dir: str) -> dict:

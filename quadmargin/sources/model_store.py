@@ -58,6 +58,9 @@ def dense_coefficient_rows(dense: DataFrame) -> DataFrame:
     return a_rows.unionByName(b_rows)
 
 
+SCALER_SCHEMA = "pos int, n bigint, mean double, std double"
+
+
 def save_models(dense: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write every model of a dense model table to ``path/model_id=<id>/`` in one job."""
     spark = dense.sparkSession
@@ -87,24 +90,22 @@ def save_model(
 
     ``terms`` are ``(term, i, j, value)`` tuples; ``scaler_rows`` are
     ``(pos, n, mean, std)``.  ``info`` holds scalar training facts (iterations,
-    stop reason, solver settings) stored as one JSON row.
+    stop reason, solver settings) stored as one JSON row.  A part that is not
+    given is written empty, so nothing of an overwritten model stays.
     """
     mode = _check_target(spark, path, overwrite)
     rows = [(t, i, j, float(v), layout, threshold) for (t, i, j, v) in terms]
     spark.createDataFrame(rows, COEFFICIENT_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{path}/coefficients")
-    if scaler_rows is not None:
-        spark.createDataFrame(scaler_rows, "pos int, n bigint, mean double, std double").coalesce(1).write.mode(
-            mode).parquet(f"{path}/scaler")
-    if history is not None:
-        spark.createDataFrame(list(enumerate(float(h) for h in history)), "iteration int, objective double").coalesce(
-            1).write.mode(mode).parquet(f"{path}/history")
-    if info is not None:
-        spark.createDataFrame([tuple(str(v) for v in info.values())], ", ".join(f"{k} string" for k in info)).coalesce(
-            1).write.mode(mode).json(f"{path}/info")
+    spark.createDataFrame(scaler_rows or [], SCALER_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{path}/scaler")
+    spark.createDataFrame(list(enumerate(float(h) for h in history or [])), "iteration int, objective double").coalesce(
+        1).write.mode(mode).parquet(f"{path}/history")
+    info = {"layout": layout} | (info or {})
+    spark.createDataFrame([tuple(str(v) for v in info.values())], ", ".join(f"{k} string" for k in info)).coalesce(
+        1).write.mode(mode).json(f"{path}/info")
 
 
 def load_model(spark: SparkSession, path: str) -> dict:
-    """Read a model written by ``save_model``: ``{'A', 'b', 'layout', 'threshold', 'scaler'}``."""
+    """Read a model written by ``save_model``: ``{'A', 'b', 'layout', 'threshold', 'scaler', 'info'}``."""
     import numpy as np
 
     rows = spark.read.schema(COEFFICIENT_SCHEMA).parquet(f"{path}/coefficients").collect()
@@ -117,5 +118,6 @@ def load_model(spark: SparkSession, path: str) -> dict:
     out = {"A": A, "b": b, "layout": rows[0]["layout"] if rows else None,
            "threshold": rows[0]["threshold"] if rows else None, "scaler": None}
     if path_exists(spark, f"{path}/scaler"):
-        out["scaler"] = sorted(tuple(r) for r in spark.read.parquet(f"{path}/scaler").collect())
+        out["scaler"] = sorted(tuple(r) for r in spark.read.schema(SCALER_SCHEMA).parquet(f"{path}/scaler").collect()) or None
+    out["info"] = spark.read.json(f"{path}/info").first().asDict() if path_exists(spark, f"{path}/info") else {}
     return out
