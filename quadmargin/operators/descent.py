@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quadmargin.operators.hinge import PassSums, grouped_pass_sums, pass_sums
+from quadmargin.operators.hinge import PassSums, pass_sums, shared_pass_sums
 
 
 @dataclass
@@ -113,28 +113,22 @@ def gradient_descent(
     return FitResult(A, b, history, steps, reason, sums.n)
 
 
-def grouped_gradient_descent(
+def shared_gradient_descent(
     rows: DataFrame,
-    group_col: str | None,
     d: int,
+    models: list,
     max_iter: int = 100,
     step_size: float = 0.01,
     reg_param: float | dict = 0.1,
     tol: float = 1e-9,
     gradient: str | dict = "exact",
-    groups: list | None = None,
 ) -> dict:
-    """Descent for one model per group, all groups advanced by the same job each step.
+    """Descent for several named ``models`` that all train on every row, such as one per λ of a sweep.
 
-    Each group keeps its own row count, weights and stopping test; a group
-    that has converged leaves the weights table and its rows stop being read
-    past the join.  The driver holds only the weights (groups × (d² + 1)).
-    ``reg_param`` and ``gradient`` may be mappings from group to its own
-    setting.
-
-    With ``group_col=None`` the models named in ``groups`` all train on every
-    row (for example one per λ of a sweep); the rows are read once per step
-    for all of them, not copied per model.
+    The rows are read once per step for all of them.  Each model keeps its own
+    weights and stopping test.  ``reg_param`` and ``gradient`` may be mappings
+    from model to its own setting.  For one model per group of rows see
+    ``quadmargin.operators.blocks.descent_by_group``.
     """
 
     def lam(g) -> float:
@@ -152,16 +146,10 @@ def grouped_gradient_descent(
     def weights(keys):
         return {k: (state[k]["A"], state[k]["b"]) for k in keys}
 
-    if group_col is None:
-        if not groups:
-            raise ValueError("name the models to train when every row trains every model")
-        groups = list(groups)
-    else:
-        groups = [r[0] for r in rows.select(group_col).distinct().collect()]
-    for g in groups:
+    for g in models:
         state[g] = {"A": np.zeros((d, d)), "b": 0.0, "history": [], "t": 0}
-    running = list(groups)
-    sums = grouped_pass_sums(rows, weights(running), d, group_col) if running else {}
+    running = list(models)
+    sums = shared_pass_sums(rows, weights(running), d)
     t = 0
     while running:
         t += 1
@@ -181,7 +169,7 @@ def grouped_gradient_descent(
                 finished.append(g)
             else:
                 next_running.append(g)
-        sums = grouped_pass_sums(rows, weights(next_running + finished), d, group_col)
+        sums = shared_pass_sums(rows, weights(next_running + finished), d)
         for g in finished:
             st = state[g]
             st["history"].append(sums[g].objective(st["A"], lam(g)))

@@ -18,8 +18,8 @@ summed where the rows live and never stored.  Two physical paths compute them:
 * expressions: one ``agg`` of ``d² + 4`` column sums with partial
   aggregation per task, kept for cross-checks and one-off evaluations.
 
-Both accept grouping columns, so many independent models (one per source, or
-one per stored model) are evaluated in the same job.
+Several models that share their rows are evaluated in the same pass.  For models in
+a table, and for one model per group, see ``quadmargin.operators.blocks``.
 """
 
 from __future__ import annotations
@@ -161,226 +161,57 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
                     v[: d * d].reshape(d, d), float(v[d * d]))
 
 
-# Largest number of coefficients (groups × (d² + 1)) shipped to every task in one pass.
-GROUPED_CLOSURE_MAX = 2_000_000
+# Coefficients (models × (d² + 1)) evaluated in one pass; more models take further passes over the rows.
+PASS_COEFFICIENTS = 2_000_000
 
 
-def _grouped_arrow_partials(rows: DataFrame, shared, d: int, group_col: str | None) -> DataFrame:
-    """Partial sums per (group index, position) for many models, one NumPy pass per batch.
-
-    ``shared`` is a broadcast variable holding ``(keys, weights, biases)``, so
-    each executor fetches the weights once per pass rather than once per task.
-    With ``group_col=None`` every row counts for every model (models that
-    share their training rows, such as a regularisation sweep).
-    """
-    width = d * d + 4
+def _shared_partials(rows: DataFrame, weights: np.ndarray, biases: np.ndarray, d: int) -> DataFrame:
+    """Partial sums per (model index, position) of models that share their rows, one NumPy pass per batch."""
+    width, models = d * d + 4, len(biases)
 
     def partial(batches):
         import numpy as np
-        import pandas as pd
         import pyarrow as pa
 
-        keys, weights, biases = shared.value
-        G = len(keys)
-        index = pd.Index(keys)
-        acc = np.zeros((G, width))
+        acc = np.zeros((models, width))
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            if group_col is None:
-                y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
-                x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-                x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-                      if "x2" in batch.schema.names else x1)
-                m = y * (((x1 @ weights) * x2).sum(axis=2) + biases[:, None])
-                act = m < 1.0
-                w = np.where(act, -y, 0.0)
-                acc[:, : d * d] += ((x1[None] * w[:, :, None]).transpose(0, 2, 1) @ x2).reshape(G, d * d)
-                acc[:, d * d] += w.sum(axis=1)
-                acc[:, d * d + 1] += np.where(act, 1.0 - m, 0.0).sum(axis=1)
-                acc[:, d * d + 2] += act.sum(axis=1)
-                acc[:, d * d + 3] += len(y)
-                continue
-            g = index.get_indexer(batch.column(group_col).to_pandas())
-            keep = g >= 0
-            if not keep.all():
-                batch = batch.filter(pa.array(keep))
-                g = g[keep]
-                if len(g) == 0:
-                    continue
             y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
             x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
             x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
                   if "x2" in batch.schema.names else x1)
-            s = (np.matmul(x1[:, None, :], weights[g])[:, 0, :] * x2).sum(axis=1) + biases[g]
-            m = y * s
+            m = y * (((x1 @ weights) * x2).sum(axis=2) + biases[:, None])
             act = m < 1.0
             w = np.where(act, -y, 0.0)
-            # rows sorted by group, then one reduceat per batch: each row's d² + 4 values added once
-            order = np.argsort(g, kind="stable")
-            g, x1, x2, w, m, act = g[order], x1[order], x2[order], w[order], m[order], act[order]
-            outer = ((x1 * w[:, None])[:, :, None] * x2[:, None, :]).reshape(-1, d * d)
-            vals = np.column_stack([outer, w, np.where(act, 1.0 - m, 0.0), act.astype(float), np.ones(len(g))])
-            starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-            acc[g[starts]] += np.add.reduceat(vals, starts, axis=0)
-        seen = np.nonzero(acc[:, d * d + 3])[0]
-        gi = np.repeat(seen, width).astype(np.int32)
-        pos = np.tile(np.arange(width, dtype=np.int32), len(seen))
+            acc[:, : d * d] += ((x1[None] * w[:, :, None]).transpose(0, 2, 1) @ x2).reshape(models, d * d)
+            acc[:, d * d] += w.sum(axis=1)
+            acc[:, d * d + 1] += np.where(act, 1.0 - m, 0.0).sum(axis=1)
+            acc[:, d * d + 2] += act.sum(axis=1)
+            acc[:, d * d + 3] += len(y)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(gi), pa.array(pos), pa.array(acc[seen].ravel())], names=["g", "pos", "value"]
+            [pa.array(np.repeat(np.arange(models, dtype=np.int32), width)),
+             pa.array(np.tile(np.arange(width, dtype=np.int32), models)), pa.array(acc.ravel())],
+            names=["g", "pos", "value"],
         )
 
-    schema = T.StructType([
-        T.StructField("g", T.IntegerType()), T.StructField("pos", T.IntegerType()),
-        T.StructField("value", T.DoubleType()),
-    ])
-    cols = ([group_col] if group_col is not None else []) + ["y", "x1"] + (["x2"] if "x2" in rows.columns else [])
-    return rows.select(*cols).mapInArrow(partial, schema)
-
-
-def grouped_pass_sums(rows: DataFrame, weights: dict, d: int, group_col: str | None) -> dict:
-    """One pass for many models at once: rows ``(group, y, x1, x2)``, weights ``{group: (A, b)}``.
-
-    Only groups present in ``weights`` are evaluated; rows of other groups
-    (finished models) are skipped.  When the weights are small enough they
-    are broadcast to the executors and the pass runs on Arrow batches; beyond
-    ``GROUPED_CLOSURE_MAX`` coefficients they become a table joined to the
-    rows by group key, and the sums are column expressions.
-
-    ``group_col=None`` evaluates every model on every row, without copying
-    the rows per model; the weights must then fit the broadcast bound.
-    """
-    keys = list(weights)
-    if not keys:
-        return {}
-    out: dict = {}
-    if group_col is None and len(keys) * (d * d + 1) > GROUPED_CLOSURE_MAX:
-        raise ValueError("too many models share these rows for one broadcast; group the rows instead")
-    if len(keys) * (d * d + 1) <= GROUPED_CLOSURE_MAX:
-        As = np.stack([np.asarray(weights[k][0], dtype=float) for k in keys])
-        bs = np.array([float(weights[k][1]) for k in keys])
-        shared = rows.sparkSession.sparkContext.broadcast((keys, As, bs))
-        try:
-            partials = _grouped_arrow_partials(rows, shared, d, group_col)
-            width = d * d + 4
-            acc = np.zeros((len(keys), width))
-            if rows.rdd.getNumPartitions() * len(keys) * width > DIRECT_PARTIALS_MAX:
-                partials = partials.groupBy("g", "pos").agg(F.sum("value").alias("value"))
-            table = partials.toArrow()
-            np.add.at(acc, (table.column("g").to_numpy(), table.column("pos").to_numpy()),
-                      table.column("value").to_numpy())
-        finally:
-            shared.destroy()
-        for gi, k in enumerate(keys):
-            v = acc[gi]
-            if v[d * d + 3] == 0:
-                continue
-            out[k] = PassSums(int(round(v[d * d + 3])), float(v[d * d + 1]), int(round(v[d * d + 2])),
-                              v[: d * d].reshape(d, d).copy(), float(v[d * d]))
-        return out
-    spark = rows.sparkSession
-    wdf = spark.createDataFrame(
-        [(k, [float(x) for x in np.asarray(weights[k][0]).ravel()], float(weights[k][1])) for k in keys],
-        T.StructType([
-            T.StructField(group_col, rows.schema[group_col].dataType),
-            T.StructField("a_flat", T.ArrayType(T.DoubleType())),
-            T.StructField("b", T.DoubleType()),
-        ]),
-    )
-    from quadmargin.functions.linalg import bilinear_score_from_columns
-
-    joined = with_pair(rows).join(wdf, on=group_col, how="inner")
-    s = bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.lit(d))
-    scored = joined.select(group_col, "y", "x1", "x2", s.alias("s"))
-    margin = F.col("y") * F.col("s")
-    weighted = scored.select(
-        group_col, "x1", "x2",
-        F.when(margin < 1.0, -F.col("y")).otherwise(F.lit(0.0)).alias("w"),
-        F.when(margin < 1.0, F.lit(1.0) - margin).otherwise(F.lit(0.0)).alias("loss"),
-    )
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum("loss").alias("loss_sum"),
-        F.sum(F.when(F.col("w") != 0.0, 1).otherwise(0)).alias("n_active"),
-        F.sum("w").alias("gb_sum"),
-        F.array(*[
-            F.sum(F.col("w") * F.col("x1").getItem(i) * F.col("x2").getItem(j))
-            for i in range(d) for j in range(d)
-        ]).alias("g"),
-    ]
-    for r in weighted.groupBy(group_col).agg(*aggs).collect():
-        out[r[group_col]] = PassSums(
-            int(r["n"]), float(r["loss_sum"]), int(r["n_active"]),
-            np.array(r["g"], dtype=float).reshape(d, d), float(r["gb_sum"]),
-        )
+    return rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, "g int, pos int, value double")
+
+
+def shared_pass_sums(rows: DataFrame, weights: dict, d: int) -> dict:
+    """One pass for several models ``{name: (A, b)}`` that all train on the same ``(y, x1, x2)`` rows."""
+    names, width, out = list(weights), d * d + 4, {}
+    size = max(1, PASS_COEFFICIENTS // (d * d + 1))
+    for part in (names[i : i + size] for i in range(0, len(names), size)):
+        a = np.stack([np.asarray(weights[k][0], dtype=float) for k in part])
+        b = np.array([float(weights[k][1]) for k in part])
+        partials = _shared_partials(rows, a, b, d)
+        if rows.rdd.getNumPartitions() * len(part) * width > DIRECT_PARTIALS_MAX:
+            partials = partials.groupBy("g", "pos").agg(F.sum("value").alias("value"))
+        table = partials.toArrow()
+        acc = np.zeros((len(part), width))
+        np.add.at(acc, (table.column("g").to_numpy(), table.column("pos").to_numpy()), table.column("value").to_numpy())
+        for k, v in zip(part, acc, strict=True):
+            if v[-1]:
+                out[k] = PassSums(int(round(v[-1])), float(v[-3]), int(round(v[-2])), v[: d * d].reshape(d, d), float(v[d * d]))
     return out
-
-
-def model_hinge_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Score, margin, active flag and loss of every row under every model of its dimension.
-
-    ``rows`` holds ``(row key..., y, x1, x2)``; ``models`` holds
-    ``(model_id, d, a_flat, b)`` for a small, fixed set of stored models whose
-    size the caller has checked, so it is broadcast.  Rows meet models by an
-    equi-join on the dimension ``d`` (the length of ``x1``).
-    """
-    from quadmargin.functions.linalg import bilinear_score_from_columns
-
-    keyed = rows.withColumn("d", F.size("x1"))
-    joined = keyed.join(F.broadcast(models.select("model_id", "d", "a_flat", "b")), on="d", how="inner")
-    s = bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.col("d"))
-    cols = hinge_columns(F.col("score"), F.col("y"))
-    return joined.withColumn("score", s).select(
-        "*", *[c.alias(name) for name, c in cols.items() if name != "score"]
-    )
-
-
-def model_gradients(rows: DataFrame, dense: DataFrame, d: int, reg_param: float, damped: bool = False) -> DataFrame:
-    """Subgradient of ``J`` for each stored model of dimension ``d`` over the same rows.
-
-    One grouped aggregate over ``rows × models of that d`` yields, per model,
-    ``n``, the active count, ``Σ −y`` and the ``d²`` sums of ``−y·x1 x2ᵀ`` over
-    active rows.  The output has one row per ``(model_id, term, i, j)``: the
-    'A' entries of ``G + (κ·ρ + λ)·A`` and the 'b' entry ``g_b``.
-    """
-    hinge = model_hinge_rows(rows, dense.where(F.col("d") == d))
-    w = F.when(F.col("active"), -F.col("y")).otherwise(F.lit(0.0))
-    sums = hinge.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("active").cast("long")).alias("n_active"),
-        F.sum(w).alias("gb_sum"),
-        F.array(*[F.sum(w * F.col("x1").getItem(i) * F.col("x2").getItem(j)) for i in range(d) for j in range(d)]).alias("g"),
-    )
-    kappa = F.lit(1.0 if damped else 0.0)
-    withA = sums.join(dense.select("model_id", "a_flat"), on="model_id", how="inner")
-    n = F.col("n").cast("double")
-    rho = F.col("n_active") / n
-    entries = F.zip_with(
-        F.col("g"), F.col("a_flat"), lambda g, a: g / n + (kappa * rho + F.lit(reg_param)) * a
-    )
-    a_rows = withA.select(
-        "model_id", F.posexplode(entries).alias("k", "value")
-    ).select(
-        "model_id", F.lit("A").alias("term"),
-        F.floor(F.col("k") / d).cast("int").alias("i"), (F.col("k") % d).cast("int").alias("j"), "value",
-    )
-    b_rows = withA.select(
-        "model_id", F.lit("b").alias("term"), F.lit(None).cast("int").alias("i"),
-        F.lit(None).cast("int").alias("j"), (F.col("gb_sum") / n).alias("value"),
-    )
-    return a_rows.unionByName(b_rows)
-
-
-def model_objectives(rows: DataFrame, dense: DataFrame, d: int, reg_param: float) -> DataFrame:
-    """n, active share, mean loss and ``J`` of each stored model of dimension ``d``."""
-    hinge = model_hinge_rows(rows, dense.where(F.col("d") == d))
-    per = hinge.groupBy("model_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.col("active").cast("double")).alias("active_share"),
-        F.avg("loss").alias("mean_loss"),
-    )
-    norm2 = dense.select("model_id", F.aggregate("a_flat", F.lit(0.0), lambda acc, v: acc + v * v).alias("norm2"))
-    return per.join(norm2, on="model_id", how="inner").select(
-        "model_id", "n", "active_share", "mean_loss",
-        (F.col("mean_loss") + F.lit(0.5 * reg_param) * F.col("norm2")).alias("objective"),
-    )

@@ -5,10 +5,9 @@ missing entry is 0) and one ``b`` row.  ``dense_models`` turns each model into
 one row holding ``A`` flattened row-major (``d²`` values) and ``b``.  The work
 per model is bounded by its own ``d²`` coefficients, never by the data.
 
-Scoring joins vectors to that table.  The model table is small by nature, but
-it is only broadcast after its size has been measured; above the limit the
-join is an ordinary shuffle join, where adaptive execution splits a model that
-receives most of the requests.
+Scoring joins vectors to that table.  Spark broadcasts it where it measures it
+as small; otherwise the join is a shuffle join, where adaptive execution splits
+a model that receives most of the requests.
 """
 
 from __future__ import annotations
@@ -18,10 +17,8 @@ from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_vector
 from quadmargin.functions.linalg import bilinear_score_from_columns
-
-# Largest coefficient count (Σ d² over models) that is broadcast to every task.
-BROADCAST_MAX_COEFFICIENTS = 4_000_000
-
+from quadmargin.operators.blocks import model_sums, with_every_model
+from quadmargin.operators.hinge import hinge_columns
 
 def dense_models(models: DataFrame, terms: DataFrame) -> DataFrame:
     """``(model_id, name, layout, d, threshold, retired_at, a_flat, b, stored_entries)``.
@@ -56,12 +53,6 @@ def dense_models(models: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(models: DataFrame, limit: int = BROADCAST_MAX_COEFFICIENTS) -> DataFrame:
-    """Broadcast hint for a dense model table whose total coefficient count is within ``limit``."""
-    total = models.agg(F.sum(F.col("d").cast("long") * F.col("d"))).first()[0] or 0
-    return F.broadcast(models) if total <= limit else models
-
-
 def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
     """Score deduplicated requests with the model each one names.
 
@@ -71,9 +62,7 @@ def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
     follows the vector length (d → quadratic, 2d → paired), whatever the
     model was trained for.
     """
-    models = broadcast_if_small(
-        dense.select("model_id", "d", "a_flat", "b", "threshold", "retired_at", F.lit(True).alias("known"))
-    )
+    models = dense.select("model_id", "d", "a_flat", "b", "threshold", "retired_at", F.lit(True).alias("known"))
     j = requests.join(models, on="model_id", how="left")
     x, d = F.col("features"), F.col("d")
     n = F.size(x)
@@ -103,3 +92,36 @@ def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
         .otherwise(F.lit(-1.0)).alias("prediction"),
         "status", "requested_at",
     )
+
+
+def model_hinge_rows(rows: DataFrame, dense: DataFrame) -> DataFrame:
+    """Score, margin, active flag and loss of every ``(key..., y, x1, x2)`` row under every model of ``dense``."""
+    joined = with_every_model(rows, dense.select("model_id", "d", "a_flat", "b"))
+    scored = joined.withColumn("score", bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.col("d")))
+    cols = hinge_columns(F.col("score"), F.col("y"))
+    return scored.select("*", *[c.alias(name) for name, c in cols.items() if name != "score"])
+
+
+def model_gradients(rows: DataFrame, dense: DataFrame, d: int, reg_param: float, damped: bool = False) -> DataFrame:
+    """Subgradient of ``J`` for each stored model of ``dense`` over the same rows.
+
+    One row per ``(model_id, term, i, j)``: the 'A' entries of ``G + (κ·ρ + λ)·A``, where ``κ`` is 1 if ``damped``,
+    and the 'b' entry ``g_b``.
+    """
+    pull = F.lit(reg_param) + (F.col("n_active") / F.col("n") if damped else F.lit(0.0))
+    a_and_zero = F.concat("a_flat", F.array(F.lit(0.0)))  # the intercept has no penalty
+    entries = F.zip_with(F.col("g"), a_and_zero, lambda g, a: g / F.col("n") + pull * a)
+    in_a = F.col("k") < d * d
+    return model_sums(rows, dense, d).select("model_id", F.posexplode(entries).alias("k", "value")).select(
+        "model_id", F.when(in_a, "A").otherwise("b").alias("term"), F.when(in_a, F.floor(F.col("k") / d).cast("int")).alias("i"),
+        F.when(in_a, F.col("k") % d).alias("j"), "value",
+    )
+
+
+def model_objectives(rows: DataFrame, dense: DataFrame, d: int, reg_param: float) -> DataFrame:
+    """n, active share, mean loss and ``J`` of each stored model of ``dense`` over the same rows."""
+    norm2 = F.aggregate("a_flat", F.lit(0.0), lambda total, v: total + v * v)
+    return model_sums(rows, dense, d).select(
+        "model_id", F.col("n").cast("long").alias("n"), (F.col("n_active") / F.col("n")).alias("active_share"),
+        (F.col("loss") / F.col("n")).alias("mean_loss"), (F.col("loss") / F.col("n") + 0.5 * reg_param * norm2).alias("objective"),
+    )

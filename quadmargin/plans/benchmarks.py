@@ -78,8 +78,8 @@ def planted_fits(spark: SparkSession, data_dir: str) -> dict:
     out = {}
     try:
         for layout, d in LAYOUTS:
-            fits = descent.grouped_gradient_descent(
-                layout_rows[layout], None, d, groups=MODES, gradient={m: m for m in MODES}, **PLANTED_STEPS
+            fits = descent.shared_gradient_descent(
+                layout_rows[layout], d, MODES, gradient={m: m for m in MODES}, **PLANTED_STEPS
             )
             out.update({(layout, mode): fits[mode] for mode in MODES})
     finally:

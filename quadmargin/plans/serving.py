@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import utc_day
+from quadmargin.functions.linalg import bilinear_score_from_columns
 from quadmargin.operators import merge, models, prepare
+from quadmargin.operators.blocks import with_every_model
 from quadmargin.sources.tables import read_table
 
 TOP_K = 100  # requests kept per model in the review report
-TOP_K_SALTS = 64  # groups a model is spread over before its final ranking
 
 
 def dense_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +56,7 @@ def score_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """x1ᵀAx2 + b of every usable labelled pair under every stored four-feature paired model."""
     pairs = prepare.labeled_pairs(read_table(spark, data_dir, "pair_examples"), 4).where("usable")
     dm = dense_models(spark, data_dir).where((F.col("layout") == "paired") & (F.col("d") == 4))
-    from quadmargin.functions.linalg import bilinear_score_from_columns
-
-    # the stored model set is a small registry: broadcast after measuring it
-    dm = models.broadcast_if_small(dm.select("model_id", "d", "a_flat", "b"))
-    joined = pairs.withColumn("d", F.size("x1")).join(dm, on="d", how="inner")
+    joined = with_every_model(pairs.select("pair_id", "x1", "x2"), dm.select("model_id", "d", "a_flat", "b"))
     return joined.select(
         "model_id", "pair_id",
         bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.col("d")).alias("score"),
@@ -69,23 +66,12 @@ def score_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_scores_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 highest-scoring distinct requests of each model (score desc, request_id asc).
 
-    One model receives most requests, so ranking a whole model in one window
-    would put most rows in one task.  The rows are first spread over
-    ``(model_id, salt)`` groups, the best 100 of each group are kept, and only
-    those survivors (at most salts × 100 per model) are ranked per model.
-    The best 100 of a model are always among the best 100 of their own group.
+    Spark keeps the best 100 of each model before the shuffle, so a model with most of the requests is no burden.
     """
-    scored = score_requests_batch(spark, data_dir).where(F.col("score").isNotNull()).select(
-        "model_id", "request_id", "score"
-    )
-    order = [F.desc("score"), F.asc("request_id")]
-    salted = scored.withColumn("salt", F.pmod(F.xxhash64("request_id"), F.lit(TOP_K_SALTS)))
-    local = Window.partitionBy("model_id", "salt").orderBy(*order)
-    survivors = salted.withColumn("r", F.row_number().over(local)).where(F.col("r") <= TOP_K)
-    w = Window.partitionBy("model_id").orderBy(*order)
-    ranked = survivors.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= TOP_K).select(
-        "model_id", F.col("rank").cast("int").alias("rank"), "request_id", "score"
+    scored = score_requests_batch(spark, data_dir).where(F.col("score").isNotNull())
+    w = Window.partitionBy("model_id").orderBy(F.desc("score"), F.asc("request_id"))
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_K).select(
+        "model_id", "rank", "request_id", "score"
     )
 
 

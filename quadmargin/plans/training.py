@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadmargin.operators import curves, descent, hinge, prepare
+from quadmargin.operators import blocks, curves, descent, models, prepare
 from quadmargin.operators.classification import confusion, weighted_metrics
 from quadmargin.operators.descent import TERM_SCHEMA, FitResult
 from quadmargin.plans import examples, serving
@@ -92,32 +92,32 @@ def _paired_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def hinge_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, margin, active flag and hinge loss of each stored 5-feature quadratic model on each training row."""
     rows = quadratic_training_rows(spark, data_dir).select("example_id", "y", "x1", "x2")
-    out = hinge.model_hinge_rows(rows, _quadratic_models(spark, data_dir))
+    out = models.model_hinge_rows(rows, _quadratic_models(spark, data_dir))
     return out.select("model_id", "example_id", "score", "margin", "active", "loss")
 
 
 def objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regularised objective J of each stored 5-feature quadratic model on the training rows."""
     rows = quadratic_training_rows(spark, data_dir).select("y", "x1", "x2")
-    return hinge.model_objectives(rows, _quadratic_models(spark, data_dir), D, REG_PARAM)
+    return models.model_objectives(rows, _quadratic_models(spark, data_dir), D, REG_PARAM)
 
 
 def gradient_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact subgradient of J for each stored 5-feature quadratic model."""
     rows = quadratic_training_rows(spark, data_dir).select("y", "x1", "x2")
-    return hinge.model_gradients(rows, _quadratic_models(spark, data_dir), D, REG_PARAM)
+    return models.model_gradients(rows, _quadratic_models(spark, data_dir), D, REG_PARAM)
 
 
 def gradient_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact subgradient of J for each stored 4-feature paired model on the usable pairs."""
     rows = paired_training_rows(spark, data_dir).select("y", "x1", "x2")
-    return hinge.model_gradients(rows, _paired_models(spark, data_dir), PAIR_D, REG_PARAM)
+    return models.model_gradients(rows, _paired_models(spark, data_dir), PAIR_D, REG_PARAM)
 
 
 def gradient_damped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damped descent direction G + (ρ + λ)·A for each stored 4-feature paired model."""
     rows = paired_training_rows(spark, data_dir).select("y", "x1", "x2")
-    return hinge.model_gradients(rows, _paired_models(spark, data_dir), PAIR_D, REG_PARAM, damped=True)
+    return models.model_gradients(rows, _paired_models(spark, data_dir), PAIR_D, REG_PARAM, damped=True)
 
 
 # ------------------------------------------------------------------ fits
@@ -173,21 +173,21 @@ def fit_lbfgs_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quadratic descent fit per source, all sources advanced by the same job each step."""
-    rows = materialize(quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1"))
-    try:
-        results = descent.grouped_gradient_descent(rows, "source_key", D, **GD_SETTINGS)
-    finally:
-        rows.unpersist()
-    data = [(g, *term) for g, r in results.items() for term in r.terms()]
-    return spark.createDataFrame(data, "source_key string, term string, i int, j int, value double")
+    rows = quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1")
+    fits = blocks.descent_by_group(rows, "source_key", D, **GD_SETTINGS)
+    in_a = F.col("k") < D * D
+    return fits.select("source_key", F.posexplode("weights").alias("k", "value")).select(
+        "source_key", F.when(in_a, "A").otherwise("b").alias("term"), F.when(in_a, F.floor(F.col("k") / D).cast("int")).alias("i"),
+        F.when(in_a, F.col("k") % D).alias("j"), "value",
+    )
 
 
 def fit_gd_mixed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One descent fit on quadratic and paired examples together; each block of 5 is scaled."""
     _, stats = quadratic_data(spark, data_dir)
     rows = examples.split_examples(spark, data_dir).where(F.col("split") == "train")
-    blocks = F.when(F.col("layout") == "quadratic", 1).otherwise(2)
-    scaled = rows.withColumn("features", prepare.scale_blocks(F.col("features"), stats, blocks))
+    parts = F.when(F.col("layout") == "quadratic", 1).otherwise(2)
+    scaled = rows.withColumn("features", prepare.scale_blocks(F.col("features"), stats, parts))
     x1, x2 = prepare.split_pair(F.col("features"), F.col("layout"), D)
     return _terms_frame(spark, _fit_gd(scaled.select("y", x1.alias("x1"), x2.alias("x2")), D))
 
@@ -285,8 +285,8 @@ def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")))
     try:
         # every λ trains on the same rows: one pass per step serves all of them
-        results = descent.grouped_gradient_descent(
-            train, None, D, groups=SWEEP_REG_PARAMS,
+        results = descent.shared_gradient_descent(
+            train, D, SWEEP_REG_PARAMS,
             **{**GD_SETTINGS, "reg_param": {v: v for v in SWEEP_REG_PARAMS}},
         )
     finally:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quadmargin.estimator import SecondOrderSVC, SecondOrderSVCModel
 from quadmargin.functions.linalg import bilinear_score, bilinear_score_from_columns
-from quadmargin.operators import classification, curves, descent, hinge, prepare
+from quadmargin.operators import blocks, classification, curves, descent, hinge, prepare
 from quadmargin.operators.models import dense_models
 
 # ------------------------------------------------------------------ scoring
@@ -153,13 +153,16 @@ def test_descent_does_not_depend_on_partitioning(f2):
     np.testing.assert_allclose(one.A, many.A, atol=1e-12)
 
 
-def test_grouped_descent_equals_separate_fits(spark, f2):
+def test_grouped_descent_equals_separate_fits(spark, f2, monkeypatch):
     both = f2.select(F.lit("a").alias("g"), "y", "x1", "x2").unionByName(
         f2.where("id <= 4").select(F.lit("b").alias("g"), "y", "x1", "x2"))
-    res = descent.grouped_gradient_descent(both, "g", 2, max_iter=3, step_size=0.5)
+    # blocks of about two rows, so that a group is summed from several
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 2)
+    res = {r["g"]: r for r in blocks.descent_by_group(both, "g", 2, max_iter=3, step_size=0.5).collect()}
     alone = descent.gradient_descent(f2.where("id <= 4"), 2, max_iter=3, step_size=0.5)
-    np.testing.assert_allclose(res["b"].A, alone.A, atol=1e-12)
-    np.testing.assert_allclose(res["a"].A.ravel(), F3[("exact", 3)][0], atol=1e-9)
+    np.testing.assert_allclose(res["b"]["weights"], [*alone.A.ravel(), alone.b], atol=1e-12)
+    np.testing.assert_allclose(res["a"]["weights"][:4], F3[("exact", 3)][0], atol=1e-9)
+    assert (res["b"]["n"], res["b"]["steps"]) == (alone.n, alone.iterations)
 
 
 @pytest.mark.parametrize("mode", ["exact", "damped"])
@@ -168,8 +171,8 @@ def test_models_sharing_rows_equal_separate_fits(f2, mode):
     paired = f2.select("y", "x1", "x2")
     quadratic = f2.select("y", "x1")
     for rows in (paired, quadratic):
-        res = descent.grouped_gradient_descent(
-            rows, None, 2, max_iter=4, step_size=0.5, reg_param={v: v for v in lams}, gradient=mode, groups=lams
+        res = descent.shared_gradient_descent(
+            rows, 2, lams, max_iter=4, step_size=0.5, reg_param={v: v for v in lams}, gradient=mode
         )
         for lam in lams:
             alone = descent.gradient_descent(rows, 2, max_iter=4, step_size=0.5, reg_param=lam, gradient=mode)
