@@ -12,7 +12,7 @@ a model that receives most of the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_vector
@@ -53,6 +53,29 @@ def dense_models(models: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def with_scalers(dense: DataFrame, models: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Add each model's ``scaler`` (``pos, mean, std`` in order of position) and whether it uses ``use_mean``, ``use_std``.
+
+    Repeated copies of a position count once.  Models without settings use neither.
+    """
+    flags = models.select(
+        "model_id", F.coalesce("settings.scaled_mean", F.lit(False)).alias("use_mean"),
+        F.coalesce("settings.scaled_std", F.lit(False)).alias("use_std"),
+    )
+    positions = scalers.groupBy("model_id", "pos").agg(F.max("mean").alias("mean"), F.max("std").alias("std"))
+    stats = positions.groupBy("model_id").agg(F.sort_array(F.collect_list(F.struct("pos", "mean", "std"))).alias("scaler"))
+    return dense.join(flags, "model_id").join(stats, "model_id", "left")
+
+
+def _scale(x: Column) -> Column:
+    """``x`` scaled as its model asks; a position with deviation 0 becomes 0."""
+    def one(v: Column, s: Column) -> Column:
+        centred = F.when(F.col("use_mean"), v - s["mean"]).otherwise(v)
+        return F.when(~F.col("use_std"), centred).when(s["std"] == 0, 0.0).otherwise(centred / s["std"])
+
+    return F.when(F.col("use_mean") | F.col("use_std"), F.zip_with(x, F.col("scaler"), one)).otherwise(x)
+
+
 def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
     """Score deduplicated requests with the model each one names.
 
@@ -61,21 +84,31 @@ def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
     'conflict', 'unknown_model', 'bad_vector', 'retired' or 'ok'.  The layout
     follows the vector length (d → quadratic, 2d → paired), whatever the
     model was trained for.
+
+    Models from ``with_scalers`` have vectors scaled first; status 'no_scaler' (before
+    'retired') says that a model lacks the statistics of exactly the vector's positions.
     """
-    models = dense.select("model_id", "d", "a_flat", "b", "threshold", "retired_at", F.lit(True).alias("known"))
+    scaling = [c for c in ("scaler", "use_mean", "use_std") if c in dense.columns]
+    models = dense.select("model_id", "d", "a_flat", "b", "threshold", "retired_at", *scaling, F.lit(True).alias("known"))
     j = requests.join(models, on="model_id", how="left")
     x, d = F.col("features"), F.col("d")
     n = F.size(x)
     layout = F.when(n == d, "quadratic").when(n == 2 * d, "paired")
     well_formed = x.isNotNull() & layout.isNotNull() & finite_vector(x)
+    no_scaler = F.lit(False)
+    if scaling:
+        fits = F.transform("scaler", lambda s: s["pos"]) == F.sequence(F.lit(0), n - 1)
+        no_scaler = (F.col("use_mean") | F.col("use_std")) & ~F.coalesce(fits, F.lit(False))
     status = (
         F.when(F.col("conflict"), "conflict")
         .when(F.col("known").isNull(), "unknown_model")
         .when(~F.coalesce(well_formed, F.lit(False)), "bad_vector")
+        .when(no_scaler, "no_scaler")
         .when(F.col("retired_at").isNotNull() & (F.col("retired_at") <= F.col("requested_at")), "retired")
         .otherwise("ok")
     )
     scored_ok = status.isin("ok", "retired")
+    x = _scale(x) if scaling else x
     x1 = F.when(n == d, x).otherwise(F.slice(x, 1, d))
     x2 = F.when(n == d, x).otherwise(F.slice(x, d + 1, d))
     score = bilinear_score_from_columns(x1, x2, F.col("a_flat"), F.col("b"), d)

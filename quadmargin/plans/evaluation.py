@@ -3,7 +3,7 @@ threshold, threshold curves, areas and monitoring summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_value, source_key, utc_day
@@ -12,6 +12,7 @@ from quadmargin.session import checkpointed
 from quadmargin.sources.tables import read_table
 
 MODEL = ["model_id"]
+THRESHOLD_CUTOFF = "2026-09-01 00:00:00+00:00"  # outcomes known by then choose the next thresholds
 
 
 def prediction_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +130,27 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_threshold(_threshold_table(spark, data_dir), MODEL)
 
 
+def threshold_refresh(spark: SparkSession, data_dir: str, cutoff: str = THRESHOLD_CUTOFF) -> DataFrame:
+    """Each model's next threshold, chosen on outcomes known by ``cutoff``, against its current one on later scores."""
+    at = F.lit(cutoff).cast("timestamp")
+    rows = checkpointed(_evaluation_rows(spark, data_dir).select("model_id", "score", "positive", "scored_at", "labeled_at"))
+    tuning = rows.where((F.col("scored_at") < at) & (F.col("labeled_at") < at))
+    chosen = curves.best_threshold(curves.threshold_table(tuning, MODEL), MODEL).join(
+        tuning.groupBy("model_id").agg(F.count("*").alias("n_tuning")), "model_id")
+    later = _with_model_threshold(spark, data_dir, rows.where(F.col("scored_at") >= at)).join(chosen, "model_id")
+
+    def f1(threshold: str) -> Column:
+        above, positive = (F.col("score") >= F.col(threshold)).cast("long"), F.col("positive").cast("long")
+        return 2.0 * F.sum(above * positive) / F.greatest(F.sum(above + positive), F.lit(1))
+
+    return later.groupBy("model_id", "n_tuning", "threshold", "best_threshold").agg(
+        F.count("*").alias("n_later"), f1("threshold").alias("current_f1"), f1("best_threshold").alias("new_f1"),
+    ).select(
+        "model_id", "n_tuning", "n_later", F.col("threshold").alias("current_threshold"),
+        F.col("best_threshold").alias("new_threshold"), "current_f1", "new_f1",
+    )
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.pr_points(_threshold_table(spark, data_dir), MODEL)
 

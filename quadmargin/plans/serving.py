@@ -45,6 +45,14 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_against_models(requests, dense_models(spark, data_dir))
 
 
+def scaler_saved_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score requests as ``score_requests_batch`` does, after scaling each vector by its model's stored statistics."""
+    requests = merge.distinct_requests(read_table(spark, data_dir, "score_requests"))
+    scaled = models.with_scalers(
+        dense_models(spark, data_dir), read_table(spark, data_dir, "models"), read_table(spark, data_dir, "model_scalers"))
+    return models.score_against_models(requests, scaled)
+
+
 def score_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw score xᵀAx + b of requests whose vector length equals their model's d."""
     return score_requests_batch(spark, data_dir).where(F.col("layout") == "quadratic").select(

@@ -59,6 +59,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("j", T.IntegerType()),
         T.StructField("value", T.DoubleType()),
     ]),
+    "model_scalers": T.StructType([
+        T.StructField("model_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("std", T.DoubleType()),
+    ]),
     "score_requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("model_id", T.LongType()),
