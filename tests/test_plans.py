@@ -33,9 +33,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<model_id:bigint,threshold:double>" in plan
 
 
-def test_top_k_is_ranked_within_salted_groups_first(spark, sf001):
+def test_top_k_is_cut_to_the_best_rows_before_the_shuffle(spark, sf001):
     plan = _plan(serving.top_scores_per_model(spark, sf001))
-    assert "salt" in plan
+    # the plan reads from the result down: final cut, shuffle by model, first cut
+    final, first = plan.index("100, Final"), plan.index("100, Partial")
+    assert "Exchange hashpartitioning(model_id" in plan[final:first]
 
 
 def test_merge_combines_on_the_map_side_before_each_shuffle(spark, sf001):
