@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,29 +26,25 @@ from quadmargin.llm.sampling import sample_texts
 
 UNKNOWN = "und"
 PASSAGE = 8  # words that the score speaks about
-_WORD = re.compile(r"[^\W\d_]+")
-_LONGEST = 32  # letters; longer runs are read in stretches of this length
+_WORD = re.compile(r"[^\W\d_]{1,32}")  # longer runs of letters are read in stretches of 32
 _SMOOTHING = 0.05
 
 
 @functools.lru_cache(2)
-def _vocabulary(model_path: str) -> tuple[ahocorasick.Automaton, int]:
-    """Automaton over the pieces made of letters, and how many there are."""
+def _vocabulary(model_path: str) -> tuple[ahocorasick.Automaton, np.ndarray]:
+    """Automaton over the pieces made of letters, and the length of each."""
     lib = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    pieces = {p for i in range(lib.get_piece_size()) if (p := lib.id_to_piece(i).lower()).lstrip(SPACE).isalpha()}
+    pieces = sorted({p for i in range(lib.get_piece_size()) if (p := lib.id_to_piece(i).lower()).lstrip(SPACE).isalpha()})
     automaton = ahocorasick.Automaton()
-    for i, piece in enumerate(sorted(pieces)):
-        automaton.add_word(piece, (i, len(piece)))
+    for i, piece in enumerate(pieces):
+        automaton.add_word(piece, i)
     automaton.make_automaton()
-    return automaton, len(pieces)
+    return automaton, np.array([len(p) for p in pieces], np.int64)
 
 
 def words_of(text: str) -> list[str]:
     """Runs of letters in lower case."""
-    words = _WORD.findall(text.lower())
-    if any(len(w) > _LONGEST for w in words):
-        words = [w[i : i + _LONGEST] for w in words for i in range(0, len(w), _LONGEST)]
-    return words
+    return _WORD.findall(text.lower())
 
 
 class Lattice:
@@ -57,20 +54,25 @@ class Lattice:
     """
 
     def __init__(self, words: list[str], model_path: str):
-        automaton, self.unknown = _vocabulary(model_path)
+        automaton, piece_lengths = _vocabulary(model_path)
+        self.unknown = len(piece_lengths)
         lengths = np.array([len(w) + 2 for w in words], np.int64)  # the space sign before, a line end after
         text = "".join(f"{SPACE}{w}\n" for w in words)
-        found = np.array([(end + 1 - n, end + 1, i) for end, (i, n) in automaton.iter(text)], np.int64).reshape(-1, 3)
+        found = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2)
+        ends, pieces = found[:, 0] + 1, found[:, 1]
+        starts = ends - piece_lengths[pieces]
         begins = np.concatenate(([0], np.cumsum(lengths)))[:-1]
         covered = np.zeros(len(text) + 1, bool)
-        covered[found[found[:, 1] - found[:, 0] == 1, 0]] = True
+        covered[starts[ends - starts == 1]] = True
         covered[begins + lengths - 1] = True  # line ends are not read
         alone = np.flatnonzero(~covered[:-1])
-        found = np.concatenate([found, np.stack([alone, alone + 1, np.full(len(alone), self.unknown)], 1)])
-        word = np.repeat(np.arange(len(words)), lengths)
-        depth = found[:, 1] - begins[word[found[:, 0]]]
-        self.starts, self.ends, self.pieces = found[np.lexsort((found[:, 1], depth))].T
-        self.steps = np.concatenate(([0], np.cumsum(np.bincount(depth)))) if len(found) else np.zeros(1, np.int64)
+        starts, ends = np.concatenate([starts, alone]), np.concatenate([ends, alone + 1])
+        pieces = np.concatenate([pieces, np.full(len(alone), self.unknown)])
+        depth = (ends - np.repeat(begins, lengths)[starts]).astype(np.uint8)  # a word has few letters
+        order = np.argsort(ends, kind="stable")
+        order = order[np.argsort(depth[order], kind="stable")]
+        self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
+        self.steps = np.concatenate(([0], np.cumsum(np.bincount(depth)))) if len(depth) else np.zeros(1, np.int64)
         self.begins, self.stops, self.size = begins, begins + lengths - 1, len(text) + 1
 
     def forward(self, probability: np.ndarray) -> np.ndarray:
@@ -79,8 +81,9 @@ class Lattice:
         reach[self.begins] = 1
         for a, b in zip(self.steps, self.steps[1:]):
             if b > a:
-                ends, first = np.unique(self.ends[a:b], return_index=True)
-                reach[ends] = np.add.reduceat(reach[self.starts[a:b]] * probability[self.pieces[a:b]], first)
+                ends = self.ends[a:b]  # in order
+                first = np.flatnonzero(np.diff(ends, prepend=-1))
+                reach[ends[first]] = np.add.reduceat(reach[self.starts[a:b]] * probability[self.pieces[a:b]], first)
         return reach
 
     def expected(self, probability: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -121,7 +124,7 @@ def fit(
     for text, lang in chosen.itertuples(index=False):
         for word in words_of(text):
             counts.setdefault(word, np.zeros(len(languages)))[languages.index(lang)] += 1
-    _, size = _vocabulary(path)
+    size = len(_vocabulary(path)[1])
     probability = np.full((size + 1, len(languages)), 1 / (size + 1))
     words = sorted(counts)
     for _ in range(rounds if words else 0):
