@@ -76,14 +76,14 @@ def _scale(x: Column) -> Column:
     return F.when(F.col("use_mean") | F.col("use_std"), F.zip_with(x, F.col("scaler"), one)).otherwise(x)
 
 
-def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
-    """Score deduplicated requests with the model each one names.
+def match_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
+    """Put the named model beside each deduplicated request and say whether it can be scored.
 
-    ``requests``: ``(request_id, model_id, features, requested_at, conflict)``.
-    Output adds ``layout``, ``score``, ``prediction`` and ``status``:
-    'conflict', 'unknown_model', 'bad_vector', 'retired' or 'ok'.  The layout
-    follows the vector length (d → quadratic, 2d → paired), whatever the
-    model was trained for.
+    ``requests``: ``(request_id, model_id, features, requested_at, conflict)``; further columns are kept.
+    The output has the model's ``d``, ``a_flat``, ``b`` and ``threshold``, and ``status``: 'conflict',
+    'unknown_model', 'bad_vector', 'retired' or 'ok'.  For the last two it also has the ``layout``, which
+    follows the vector length (d → quadratic, 2d → paired) whatever the model was trained for, and the
+    vectors ``x1`` and ``x2``.
 
     Models from ``with_scalers`` have vectors scaled first; status 'no_scaler' (before
     'retired') says that a model lacks the statistics of exactly the vector's positions.
@@ -109,24 +109,46 @@ def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
     )
     scored_ok = status.isin("ok", "retired")
     x = _scale(x) if scaling else x
-    x1 = F.when(n == d, x).otherwise(F.slice(x, 1, d))
-    x2 = F.when(n == d, x).otherwise(F.slice(x, d + 1, d))
-    score = bilinear_score_from_columns(x1, x2, F.col("a_flat"), F.col("b"), d)
-    staged = j.select(
-        "request_id", "model_id", "requested_at", "threshold",
-        status.alias("status"),
-        F.when(scored_ok, layout).alias("layout"),
-        F.when(scored_ok, score).alias("score"),
-    )
-    return staged.select(
-        "request_id", "model_id", "layout", "score",
-        F.when(F.col("score").isNull(), F.lit(None).cast("double"))
-        .when(F.col("score") >= F.coalesce(F.col("threshold"), F.lit(0.0)), F.lit(1.0))
-        .otherwise(F.lit(-1.0)).alias("prediction"),
-        "status", "requested_at",
+    kept = [c for c in requests.columns if c not in ("features", "conflict")]
+    return j.select(
+        *kept, "d", "a_flat", "b", "threshold", status.alias("status"), F.when(scored_ok, layout).alias("layout"),
+        F.when(scored_ok, F.when(n == d, x).otherwise(F.slice(x, 1, d))).alias("x1"),
+        F.when(scored_ok, F.when(n == d, x).otherwise(F.slice(x, d + 1, d))).alias("x2"),
     )
 
 
+def score_against_models(requests: DataFrame, dense: DataFrame) -> DataFrame:
+    """Score deduplicated requests with the model each one names, and classify them at its threshold.
+
+    Takes what ``match_models`` takes.  Requests that cannot be scored keep their row, with a null ``layout``,
+    ``score`` and ``prediction``.
+    """
+    score = bilinear_score_from_columns(F.col("x1"), F.col("x2"), F.col("a_flat"), F.col("b"), F.col("d"))
+    scored = match_models(requests, dense).withColumn("score", F.when(F.col("layout").isNotNull(), score))
+    prediction = F.when(F.col("score") >= F.coalesce("threshold", F.lit(0.0)), 1.0).when(F.col("score").isNotNull(), -1.0)
+    first = ["request_id", "model_id", "layout", "score", "prediction", "status", "requested_at"]
+    others = [c for c in requests.columns if c not in (*first, "features", "conflict")]
+    return scored.withColumn("prediction", prediction).select(*first, *others)
+
+
+def largest_contributions(matched: DataFrame, k: int) -> DataFrame:
+    """The ``k`` feature interactions that moved each score most: ``request_id``, ``rank``, ``i``, ``j``, ``contribution``.
+
+    ``matched`` comes from ``match_models``.  In the quadratic layout (i, j) and (j, i) are one interaction, i ≤ j.
+    Interactions that contribute nothing are left out; equal ones are ordered by i, then j.
+    """
+    def contribution(a: Column, at: Column) -> Column:
+        d = F.col("d")
+        i, j = F.floor(at / d).cast("int"), (at % d).cast("int")
+        mirrored = F.when((F.col("layout") == "quadratic") & (i < j), F.get("a_flat", j * d + i)).otherwise(0.0)
+        value = (a + mirrored) * F.get("x1", i) * F.get("x2", j)
+        return F.struct((-F.abs(value)).alias("order"), i.alias("i"), j.alias("j"), value.alias("contribution"))
+
+    each = F.filter(F.transform("a_flat", contribution), lambda c: (c["order"] != 0) & ((F.col("layout") == "paired") | (c["i"] <= c["j"])))
+    first = matched.where(F.col("layout").isNotNull()).select("request_id", F.posexplode(F.slice(F.array_sort(each), 1, k)).alias("at", "c"))
+    return first.select("request_id", (F.col("at") + 1).alias("rank"), "c.i", "c.j", "c.contribution")
+
+
 def model_hinge_rows(rows: DataFrame, dense: DataFrame) -> DataFrame:
     """Score, margin, active flag and loss of every ``(key..., y, x1, x2)`` row under every model of ``dense``."""
     joined = with_every_model(rows, dense.select("model_id", "d", "a_flat", "b"))

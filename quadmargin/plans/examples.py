@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.operators import merge, prepare
+from quadmargin.session import work_folder
 from quadmargin.sources.tables import read_table
+from quadmargin.streaming.state import BatchStateTable
 
 D = 5  # length of one observation vector in the examples table
 
 
-def examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
+EXAMPLE_STATE = (
+    "example_id bigint, revision int, ingested_at timestamp, "
+    "top struct<fp:struct<h1:bigint, h2:bigint>, source:string, label:double, features:array<double>, "
+    "event_time:timestamp, meta:string>, "
+    "fp_lo struct<h1:bigint, h2:bigint>, min_source_key string"
+)
+
+def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per example_id: highest revision, then latest ingested_at.
 
     Exact replays collapse; corrections replace older revisions; an example
@@ -22,25 +31,59 @@ def examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
+def examples_state(spark: SparkSession, path: str) -> BatchStateTable:
+    return BatchStateTable(spark, path, EXAMPLE_STATE, merge.merge_example_partials)
+
+
+def current_examples_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current-examples table: merged partial states, conflicts left out."""
+    state = examples_state(spark, path).read().drop("batch_id")
+    return merge.current_from_partials(merge.merge_example_partials(state))
+
+
+def upsert_examples(deliveries: DataFrame, path: str) -> None:
+    """Apply deliveries to the current-examples table at ``path``, as a batch after those already there."""
+    table = examples_state(deliveries.sparkSession, path)
+    last = table.read().agg(F.max("batch_id")).first()[0]
+    table.write(merge.example_partials(deliveries), 0 if last is None else last + 1)
+
+
+def examples_current(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Upsert all deliveries into the table at ``path`` (by default a new one under the checkpoint root) and read it.
+
+    The streaming job keeps the same table; its rows are those of ``current_rows``.
+    """
+    path = path or work_folder(spark, "examples")
+    upsert_examples(read_table(spark, data_dir, "examples"), path)
+    return current_examples_table(spark, path)
+
+
 def example_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example ids with two differing deliveries tied on (revision, ingested_at), listed apart."""
     _, conflicts = merge.current_examples(read_table(spark, data_dir, "examples"))
     return conflicts
 
 
-def validate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current examples with a standard label ``y``, a layout and the reason a row is unusable."""
-    return prepare.validate_examples(examples_current(spark, data_dir), D)
+    return prepare.validate_examples(current_rows(spark, data_dir), D)
 
 
 def usable_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated rows with no reason: the clean training table."""
-    return validate_examples(spark, data_dir).where(F.col("reason").isNull())
+    """Validated rows with no reason."""
+    return validated_rows(spark, data_dir).where(F.col("reason").isNull())
+
 
+def validate_examples(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write usable rows to ``path/table=clean`` and the others to ``path/table=quarantine``; read both.
 
-def quarantined_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated rows that cannot be used, with their reason: the quarantine table."""
-    return validate_examples(spark, data_dir).where(F.col("reason").isNotNull())
+    One pass writes both tables.  ``path`` must be new; by default it is a folder under the checkpoint root.
+    """
+    path = path or work_folder(spark, "validated-examples")
+    rows = validated_rows(spark, data_dir)
+    table = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    rows.withColumn("table", table).write.partitionBy("table").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

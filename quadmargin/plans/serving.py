@@ -9,6 +9,9 @@ from quadmargin.functions.columns import utc_day
 from quadmargin.functions.linalg import bilinear_score_from_columns
 from quadmargin.operators import merge, models, prepare
 from quadmargin.operators.blocks import with_every_model
+from quadmargin.session import work_folder
+from quadmargin.sources import model_store
+from quadmargin.sources.model_store import path_exists
 from quadmargin.sources.tables import read_table
 
 TOP_K = 100  # requests kept per model in the review report
@@ -39,23 +42,96 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every distinct request with the model it names and classify it at that model's threshold."""
-    requests = merge.distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return models.score_against_models(requests, dense_models(spark, data_dir))
+def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.distinct_requests(read_table(spark, data_dir, "score_requests"))
 
 
-def scaler_saved_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests as ``score_requests_batch`` does, after scaling each vector by its model's stored statistics."""
-    requests = merge.distinct_requests(read_table(spark, data_dir, "score_requests"))
-    scaled = models.with_scalers(
+def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct request scored with the model it names and classified at that model's threshold."""
+    return models.score_against_models(distinct_requests(spark, data_dir), dense_models(spark, data_dir))
+
+
+SCORED = (
+    "request_id bigint, model_id bigint, layout string, score double, prediction double, status string, "
+    "requested_at timestamp, batch_id bigint"
+)
+
+
+def scored_requests_table(spark: SparkSession, path: str) -> DataFrame:
+    """One scored row per request_id of the table at ``path``: the row of the latest batch that wrote it."""
+    rows = spark.read.schema(SCORED).parquet(path)
+    others = [c for c in rows.columns if c not in ("request_id", "batch_id", "request_date")]
+    latest = rows.groupBy("request_id").agg(F.max(F.struct("batch_id", *others)).alias("r"))
+    return latest.select("request_id", *[f"r.{c}" for c in others])
+
+
+def upsert_scored_requests(scored: DataFrame, path: str) -> None:
+    """Add scored requests to the table at ``path``, which is partitioned by request date.
+
+    Only rows that are new or differ from the table's are written, as a later batch, so a second run adds nothing
+    and no written file is ever replaced.
+    """
+    spark, batch = scored.sparkSession, 0
+    if path_exists(spark, path):
+        batch = (spark.read.schema(SCORED).parquet(path).agg(F.max("batch_id")).first()[0] or 0) + 1
+        scored = scored.subtract(scored_requests_table(spark, path))
+    rows = scored.withColumns({"batch_id": F.lit(batch).cast("long"), "request_date": utc_day(F.col("requested_at"))})
+    # ranges give a busy day several files and a quiet one a single file
+    rows.repartitionByRange("request_date", "request_id").write.mode("append").partitionBy("request_date").parquet(path)
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Score all requests into the table at ``path`` (by default a new one under the checkpoint root) and read it."""
+    path = path or work_folder(spark, "scored-requests")
+    upsert_scored_requests(scored_requests(spark, data_dir), path)
+    return scored_requests_table(spark, path)
+
+
+def scaled_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored models with the scaler statistics that their vectors need."""
+    return models.with_scalers(
         dense_models(spark, data_dir), read_table(spark, data_dir, "models"), read_table(spark, data_dir, "model_scalers"))
-    return models.score_against_models(requests, scaled)
+
+
+def scaler_saved_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score requests as ``scored_requests`` does, after scaling each vector by its model's stored statistics."""
+    return models.score_against_models(distinct_requests(spark, data_dir), scaled_models(spark, data_dir))
+
+
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three feature interactions that moved the score of each request most."""
+    return models.largest_contributions(models.match_models(distinct_requests(spark, data_dir), scaled_models(spark, data_dir)), 3)
+
+
+def shadow_score_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often another model of the same layout and size would have classified a model's requests differently.
+
+    Each request meets only the models that could replace the one it names, and the counts are summed before the
+    shuffle.
+    """
+    dense = scaled_models(spark, data_dir)
+    requests = distinct_requests(spark, data_dir).withColumn("vector", F.col("features"))
+    served = models.score_against_models(requests, dense).where("status = 'ok'")
+    kinds = read_table(spark, data_dir, "models").select("model_id", "layout", "num_features")
+    swaps = kinds.join(kinds.withColumnRenamed("model_id", "candidate_id"), ["layout", "num_features"]).where("model_id <> candidate_id")
+    asked = served.join(swaps.select("model_id", "candidate_id"), "model_id").select(
+        "request_id", F.col("candidate_id").alias("model_id"), F.col("vector").alias("features"), "requested_at", F.lit(False).alias("conflict"),
+        F.col("model_id").alias("named_id"), F.col("score").alias("named_score"), (F.col("prediction") == 1.0).alias("named_positive"),
+    )
+    both = models.score_against_models(asked, dense).where("status = 'ok'").withColumn("positive", F.col("prediction") == 1.0)
+    return both.groupBy(F.col("named_id").alias("model_id"), F.col("model_id").alias("candidate_id")).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("named_positive") & F.col("positive")).alias("both_positive"),
+        F.count_if(F.col("named_positive") & ~F.col("positive")).alias("only_model"),
+        F.count_if(~F.col("named_positive") & F.col("positive")).alias("only_candidate"),
+        F.count_if(~F.col("named_positive") & ~F.col("positive")).alias("both_negative"),
+        F.avg(F.col("score") - F.col("named_score")).alias("mean_difference"),
+    )
 
 
 def score_quadratic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw score xᵀAx + b of requests whose vector length equals their model's d."""
-    return score_requests_batch(spark, data_dir).where(F.col("layout") == "quadratic").select(
+    return scored_requests(spark, data_dir).where(F.col("layout") == "quadratic").select(
         "request_id", "model_id", "score"
     )
 
@@ -76,7 +152,7 @@ def top_scores_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spark keeps the best 100 of each model before the shuffle, so a model with most of the requests is no burden.
     """
-    scored = score_requests_batch(spark, data_dir).where(F.col("score").isNotNull())
+    scored = scored_requests(spark, data_dir).where(F.col("score").isNotNull())
     w = Window.partitionBy("model_id").orderBy(F.desc("score"), F.asc("request_id"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= TOP_K).select(
         "model_id", "rank", "request_id", "score"
@@ -85,7 +161,7 @@ def top_scores_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily count of request outcomes per model, with how many were classified positive."""
-    return score_requests_batch(spark, data_dir).groupBy(
+    return scored_requests(spark, data_dir).groupBy(
         "model_id", utc_day(F.col("requested_at")).alias("day"), "status"
     ).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -99,9 +175,6 @@ def model_save_load(spark: SparkSession, data_dir: str, path: str | None = None,
     ``path`` defaults to a new folder under the checkpoint root.  Writing into
     an existing folder is refused unless ``overwrite`` is set.
     """
-    from quadmargin.session import work_folder
-    from quadmargin.sources import model_store
-
     target = path or work_folder(spark, "models")
     model_store.save_models(dense_models(spark, data_dir), target, overwrite=overwrite)
     return model_store.load_models(spark, target).select(

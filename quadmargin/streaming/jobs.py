@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from quadmargin.functions.columns import utc_day
 from quadmargin.operators import curves, merge, models
 from quadmargin.plans import evaluation, serving
+from quadmargin.plans.examples import EXAMPLE_STATE, current_examples_table, examples_state
+from quadmargin.plans.serving import scored_requests_table
 from quadmargin.session import work_folder
 from quadmargin.sources.tables import stream_table
 from quadmargin.streaming.state import BatchStateTable, run_stream
@@ -20,12 +22,6 @@ from quadmargin.streaming.state import BatchStateTable, run_stream
 # Merge the per-batch states into a new base every this many micro-batches.
 COMPACT_EVERY = 20
 
-EXAMPLE_STATE = (
-    "example_id bigint, revision int, ingested_at timestamp, "
-    "top struct<fp:struct<h1:bigint, h2:bigint>, source:string, label:double, features:array<double>, "
-    "event_time:timestamp, meta:string>, "
-    "fp_lo struct<h1:bigint, h2:bigint>, min_source_key string"
-)
 REQUEST_STATE = (
     "request_id bigint, "
     "hi struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>, "
@@ -41,21 +37,11 @@ LOG_STATE = (
 
 # ------------------------------------------------------------ examples
 
-def examples_state(spark: SparkSession, state_path: str) -> BatchStateTable:
-    return BatchStateTable(spark, state_path, EXAMPLE_STATE, merge.merge_example_partials)
-
-
 def _maybe_compact(table: BatchStateTable, batch_id: int, every: int) -> None:
     if every and batch_id > 0 and batch_id % every == 0:
         table.compact(batch_id)
 
 
-def current_examples_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """The current-examples table: merged partial states, conflicts left out."""
-    state = examples_state(spark, state_path).read().drop("batch_id")
-    return merge.current_from_partials(merge.merge_example_partials(state))
-
-
 def stream_examples_current(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Upsert every micro-batch of ``examples`` into the state table at ``state_path``."""
@@ -78,18 +64,6 @@ def streaming_examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ requests
 
-def scored_requests_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """One scored row per request_id: the row written by the latest batch that touched it."""
-    out = spark.read.schema(
-        "request_id bigint, model_id bigint, layout string, score double, prediction double, "
-        "status string, requested_at timestamp, batch_id bigint"
-    ).parquet(output_path)
-    latest = out.groupBy("request_id").agg(F.max(F.struct("batch_id", *[c for c in out.columns if c not in ("request_id", "batch_id")])).alias("r"))
-    return latest.select(
-        "request_id", "r.model_id", "r.layout", "r.score", "r.prediction", "r.status", "r.requested_at"
-    )
-
-
 def stream_score_requests(spark: SparkSession, source_dir: str, model_dir: str, state_path: str,
                           output_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
                           compact_every: int = COMPACT_EVERY) -> None:

@@ -23,7 +23,7 @@ def test_threshold_windows_are_split_by_bucket(spark, sf001):
 
 
 def test_request_scoring_broadcasts_the_measured_model_table(spark, sf001):
-    plan = _plan(serving.score_requests_batch(spark, sf001))
+    plan = _plan(serving.scored_requests(spark, sf001))
     assert "BroadcastHashJoin" in plan
 
 
@@ -41,7 +41,7 @@ def test_top_k_is_cut_to_the_best_rows_before_the_shuffle(spark, sf001):
 
 
 def test_merge_combines_on_the_map_side_before_each_shuffle(spark, sf001):
-    plan = _plan(examples.examples_current(spark, sf001))
+    plan = _plan(examples.current_rows(spark, sf001))
     # one shuffle per key level: (example_id, revision, ingested_at), then example_id
     assert plan.count("Exchange hashpartitioning(example_id") == 2
     assert plan.count("partial_max") >= 2 and "partial_min" in plan
