@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadmargin.llm.pieces import SPACE, default_model
-from quadmargin.llm.sampling import sample_texts
+from quadmargin.llm.sampling import sample_each
 
 UNKNOWN = "und"
 PASSAGE = 8  # words that the score speaks about
@@ -113,15 +113,16 @@ def fit(
 ) -> LanguageModel:
     """Learn a model from labelled texts.
 
-    At most ``sample`` texts of at most ``longest`` characters are read, chosen by a hash of the text; rows with a
-    null text or language are not used.  Without any usable row, every text is ``und``.
+    About ``sample`` distinct texts of every language are read, chosen by a hash of the text, so a rare language is
+    learned from all it has.  Of a text of more than ``longest`` characters a stretch of that length is read.  Rows with
+    a null text or language are not used.  Without any usable row, every text is ``und``.
     """
     path = model_path or default_model()
     rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    chosen = sample_texts(rows, sample, longest).toPandas()
+    chosen = sample_each(rows, "lang", sample, longest).toPandas()
     languages = sorted(chosen["lang"].unique())
     counts: dict[str, np.ndarray] = {}
-    for text, lang in chosen.itertuples(index=False):
+    for lang, text in chosen.itertuples(index=False):
         for word in words_of(text):
             counts.setdefault(word, np.zeros(len(languages)))[languages.index(lang)] += 1
     size = len(_vocabulary(path)[1])

@@ -1,4 +1,4 @@
-"""A bounded sample of texts for fitting a model."""
+"""Bounded samples of texts for fitting a model."""
 
 from __future__ import annotations
 
@@ -17,3 +17,18 @@ def sample_texts(rows: DataFrame, size: int, longest: int, text_col: str = "text
     place = F.shiftrightunsigned(F.xxhash64(text_col), 11) / F.lit(float(2**53))
     others = [c for c in rows.columns if c != text_col]
     return usable.where(place <= share).orderBy(place, text_col, *others).limit(size)
+
+
+def sample_each(rows: DataFrame, group_col: str, size: int, longest: int, text_col: str = "text") -> DataFrame:
+    """About ``size`` distinct texts of every group, or all of a group with fewer: ``group_col`` and ``text_col``.
+
+    A text of more than ``longest`` characters is read in a stretch of that length from its middle.  The choice depends
+    only on hashes of the texts, so neither copies nor large groups take the place of others.  Null texts are left out.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(text_col), 11) / F.lit(float(2**53))
+    placed = rows.where(F.col(text_col).isNotNull()).select(group_col, text_col, place.alias("place"))
+    # the margin covers the error of the count, so that a group of up to `size` texts is whole
+    shares = placed.groupBy(group_col).agg((1.25 * size / F.approx_count_distinct("place", 0.03)).alias("share"))
+    begin = F.greatest(F.lit(1), F.floor((F.length(text_col) - longest) / 2) + 1).cast("int")
+    near = placed.join(F.broadcast(shares), group_col).where("place <= share")
+    return near.select(group_col, "place", F.substring(text_col, begin, F.lit(longest)).alias(text_col)).distinct().drop("place")

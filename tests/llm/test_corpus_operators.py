@@ -173,6 +173,18 @@ def test_language_of_held_out_texts(spark, labelled):
     assert [r.lang for r in odd[:4]] == ["und"] * 4 and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_rare_languages_are_learned(spark):
+    # made-up words; one language has many copies, one has few texts, one has a single long text
+    random.seed(4)
+    words = {"aa": ["the", "house", "water"], "bb": ["ezkerra", "mendia", "gizona"], "cc": ["vesnice", "potok", "strom"]}
+    rows = [("aa", " ".join(random.choices(words["aa"], k=12))) for _ in range(1500)] + [("aa", "the house " * 5)] * 1500
+    rows += [("bb", " ".join(random.choices(words["bb"], k=12))) for _ in range(2)] + [("cc", " ".join(random.choices(words["cc"], k=5000)))]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), sample=50)
+    assert model.languages == ["aa", "bb", "cc"]
+    found = docs_of(spark, [" ".join(w) for w in words.values()]).select("doc_id", language.identify(F.col("text"), model)["lang"].alias("lang")).collect()
+    assert [r.lang for r in sorted(found)] == ["aa", "bb", "cc"]
+
+
 def test_word_probability_sums_all_segmentations():
     automaton, size = language._vocabulary(pieces.default_model())
     probability = np.random.default_rng(0).random((size + 1, 1)) / 10
