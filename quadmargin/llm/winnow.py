@@ -3,6 +3,9 @@
 Each text is hashed at every run of ``k`` code points.  Of every ``window`` neighbouring hashes the smallest is
 selected, the rightmost among equals.  Two texts that share a passage of at least ``window + k - 1`` code points
 therefore share a selected hash, and its stored position says where the passage is.
+
+A short text has a smaller window, an eighth of its length, so that half of it is enough to find it again.  What a
+large window selects, a smaller one selects too, so texts of different lengths stay comparable.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quadmargin.llm.rolling import stretch_hashes
 
-K, WINDOW = 20, 41  # a shared passage of 60 code points is always found
+K, WINDOW = 8, 53  # a shared passage of 60 code points is always found
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -22,7 +25,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Selected 32-bit hashes and the code-point positions of their k-grams, in text order.
 
-    A text shorter than ``k`` counts as one k-gram; an empty text selects nothing.
+    ``window`` is at most an eighth of the text's length.  A text shorter than ``k`` counts as one k-gram; an empty
+    text selects nothing.
     """
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     if not len(codes):
@@ -31,7 +35,7 @@ def winnow(text: str, k: int = K, window: int = WINDOW) -> tuple[np.ndarray, np.
     hashes = stretch_hashes(codes, starts, np.minimum(starts + k, len(codes)))
     # high half: the hash; low half: falls with the position, so the smallest key is the rightmost of equal hashes
     keys = (hashes & ~_LOW) | (_LOW - starts.astype(np.uint64))
-    span, width = 1, min(window, len(keys))
+    span, width = 1, min(window, max(1, len(codes) // 8), len(keys))
     while span < width:  # minimum over `width` neighbours by doubling the span
         step = min(span, width - span)
         keys = np.minimum(keys[:-step], keys[step:])

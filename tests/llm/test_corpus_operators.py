@@ -125,6 +125,14 @@ def test_winnowing_selects_the_rightmost_minimum_of_every_window():
     assert len(np.intersect1d(a, b))
 
 
+def test_half_of_a_short_text_is_found():
+    random.seed(6)
+    for length in range(20, 130):
+        text, other = ("".join(random.choices("abcdefghijklmnop ", k=length)) for _ in range(2))
+        edited = text[: length - length // 2] + other[: length // 2]
+        assert len(np.intersect1d(winnow.winnow(text)[0], winnow.winnow(edited)[0])), length
+
+
 def test_fingerprints_of_odd_texts(spark):
     found = docs_of(spark, ODD_TEXTS).select(winnow.fingerprints(F.col("text")).alias("f")).select("f.hashes", winnow.likeness(F.col("f.hashes"), F.col("f.hashes")).alias("same")).collect()
     assert found[0].hashes == found[1].hashes == "" and found[-1].hashes == found[-2].hashes != ""
