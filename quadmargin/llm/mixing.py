@@ -8,6 +8,7 @@ queue again, up to a stated number of passes.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,8 +89,12 @@ def mix_sources(
 
     turns = F.explode(F.array(*[finish(t) for t in range(max_repeats)])).alias("finish")
     timed = queued.select("id", "size", turns).where("finish is not null").withColumn("all", F.lit(0))
-    part = F.floor(F.least(F.col("finish"), F.lit(2.0)) * ranges)
-    spent = _running_size(timed, ["all"], part, ["finish", "id", "size"], "spent")
+    # finish times are uneven, so their quantiles cut them into ranges of about the same number of rows
+    parts = ranges * max_repeats
+    cuts = timed.approxQuantile("finish", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
+    splits = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
+    timed = Bucketizer(splits=splits, inputCol="finish", outputCol="range").transform(timed)
+    spent = _running_size(timed, ["all"], F.col("range"), ["finish", "id", "size"], "spent")
     total = int((sized.agg(F.sum("size")).first()[0] or 0) * budget_share)
     last = spent.where(F.col("spent") <= total).agg(F.max(F.struct("finish", "id"))).first()[0]  # the last document in the mix
     if last is None:

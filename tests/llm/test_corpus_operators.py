@@ -154,6 +154,22 @@ def test_mix_reaches_targets(spark):
     assert mixing.mix_sources(docs_of(spark, []), weights, 1.0).count() == 0
 
 
+def test_late_documents_are_summed_in_many_ranges(spark, monkeypatch):
+    largest, running_size = [], mixing._running_size
+
+    def watch(rows, queue, part, order, name):
+        if name == "spent":
+            largest.append(rows.groupBy(part.alias("part")).count().agg(F.max("count")).first()[0])
+        return running_size(rows, queue, part, order, name)
+
+    monkeypatch.setattr(mixing, "_running_size", watch)
+    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 100)
+    sources = ["large" if i % 3 == 0 else f"s{i % 19}" for i in range(1500)]
+    weights = spark.createDataFrame([(s, 1) for s in set(sources)], "source string, weight int")
+    found = mixing.mix_sources(docs_of(spark, ["one two"] * 1500, sources), weights, budget_share=1.0)
+    assert found.count() == 1500 and largest[0] <= 200
+
+
 def test_host_reputation_and_rules(spark):
     rows = [(f"http://bad.example.com/{i}", True) for i in range(40)] + [(f"http://good.other.org/{i}", i == 0) for i in range(40)]
     rows += [("http://new.example.com/", None), (None, True), ("no scheme", False)]
