@@ -25,8 +25,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
-    found = language.identify(F.col("text"), language.fit(docs))
+    """Drop documents without letters and those whose language stays unclear.
+
+    If no document has a language label, no language can be learned, and all documents with letters stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(F.col("text"), model)
     return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 
 
