@@ -42,10 +42,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the mix does, so its row may go or come twice."""
-    mixed = mixing.mix_sources(docs, source_weights(docs), budget_share=1.5, max_repeats=2)
-    times = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    rows = docs.join(checkpointed(times.distinct(), "taken"), F.col("doc_id") == F.col("_id"))
+    """Take each document as often as the mix does, so its row may go or come twice.
+
+    Rows are told apart by id and content, so null and repeated ids are no obstacle.
+    """
+    row = F.concat_ws("/", F.col("doc_id").cast("string"), F.xxhash64(*docs.columns).cast("string"))
+    keyed = docs.withColumn("_row", row)
+    mixed = mixing.mix_sources(keyed, source_weights(docs), budget_share=1.5, max_repeats=2, id_col="_row")
+    times = mixed.where("taken > 0").groupBy("_row").agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("_times"))
+    rows = keyed.dropDuplicates(["_row"]).join(checkpointed(times, "taken"), "_row")
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 

@@ -8,3 +8,10 @@ import corpus_pipeline
 def test_texts_without_any_language_label_stay(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, "été", None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_language(spark, docs, "").collect()) == [1, 3]
+
+
+def test_mix_keeps_null_and_repeated_ids(spark):
+    rows = [(None, "one two", "a"), (None, "three four", "a"), (7, "five six", "a"), (7, "seven eight", "a"), (8, "nine ten", "a"), (8, "nine ten", "a")]
+    found = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
+    assert found.count() == 9  # one and a half times the rows
+    assert {tuple(r) for r in found.collect()} == set(rows)
