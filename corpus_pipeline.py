@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.llm import jaccard, language, mixing, pieces, quality
-from quadmargin.llm.queries import source_weights
+from quadmargin.llm.queries import GOOD_QUALITY, source_weights
 from quadmargin.session import checkpointed
 
-LEAST_QUALITY = 0.5
 LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier learned from ``labels`` scores below ``LEAST_QUALITY``."""
+    """Drop documents that a classifier learned from ``labels`` scores below ``GOOD_QUALITY``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return docs.where(quality.score(F.col("text"), model) >= LEAST_QUALITY)
+    return docs.where(quality.score(F.col("text"), model) >= GOOD_QUALITY)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def test_mix_keeps_null_and_repeated_ids(spark):
     found = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "")
     assert found.count() == 9  # one and a half times the rows
     assert {tuple(r) for r in found.collect()} == set(rows)
+
+
+def test_rejected_quality_is_dropped(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline.quality, "fit", lambda docs: None)
+    monkeypatch.setattr(corpus_pipeline.quality, "score", lambda text, model: text.cast("double"))
+    docs = spark.createDataFrame([(1, "0.6"), (2, "0.8")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()] == [2]
