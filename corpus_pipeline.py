@@ -1,7 +1,7 @@
 """From raw documents to token ids: filter, remove near duplicates, mix the sources and encode.
 
-Every stage takes (spark, docs, sf_dir) and returns a DataFrame; ``run`` writes each result and reads it again for
-the next stage.  All stages but the last return the columns of their input.
+Every stage takes (spark, docs, sf_dir) and returns a DataFrame; ``run`` writes each result as Parquet to a new
+folder under ``spark.checkpoint.dir``, where it stays, and reads it again for the next stage.  All stages but the last return the columns of their input.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quadmargin.llm import jaccard, language, mixing, pieces, quality
 from quadmargin.llm.queries import GOOD_QUALITY, source_weights
-from quadmargin.session import checkpointed
+from quadmargin.session import checkpointed, work_folder
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -71,5 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir), name)
+        folder = work_folder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

@@ -23,3 +23,10 @@ def test_rejected_quality_is_dropped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.quality, "score", lambda text, model: text.cast("double"))
     docs = spark.createDataFrame([(1, "0.6"), (2, "0.8")], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()] == [2]
+
+
+def test_stages_read_written_tables(spark, tmp_path, monkeypatch):
+    spark.range(5).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", lambda spark, docs, folder: docs.withColumn("more", F.lit(1)))])
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.count() == 5 and found.inputFiles() and all(f.endswith(".parquet") for f in found.inputFiles())
