@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadmargin.llm import hosts, jaccard, language, mixing, nearest, pieces, quality, token_store
+from quadmargin.llm import divergence, hamming, hosts, jaccard, language, mixing, nearest, pieces, quality, token_store
 from quadmargin.session import work_folder
 
 # Manual decisions about urls, before any reputation.
@@ -96,3 +96,13 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times the corpus takes."""
     docs = _table(spark, data_dir, "documents")
     return mixing.mix_sources(docs, source_weights(docs), budget_share=1.5, max_repeats=2)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, by pairs of words, and which document of it stays."""
+    return hamming.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
