@@ -43,8 +43,9 @@ def _vocabulary(model_path: str) -> tuple[ahocorasick.Automaton, np.ndarray]:
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters in lower case."""
-    return _WORD.findall(text.lower())
+    """Runs of letters in lower case; signs like ½, which Python counts among the letters of a word, are none."""
+    found = _WORD.findall(text.lower())
+    return found if "".join(found).isalpha() else [w for run in found if (w := "".join(filter(str.isalpha, run)))]
 
 
 class Lattice:

@@ -158,16 +158,36 @@ def encode(text: Column, model_path: str | None = None, end_id: bool = True) ->
     path = model_path or default_model()
 
     def run(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(path)
-        end = np.array([encoder.library.eos_id()] * end_id, "<i4")
-        ids = [part for t in texts for part in (encoder.encode(t.as_py() or ""), end)]
-        ends = np.cumsum([0] + [len(a) + len(b) for a, b in zip(ids[::2], ids[1::2])]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(ids or [end]))
+        return _ids_of(texts, _encoder(path), end_id)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def _ids_of(texts: pa.Array, encoder: PieceEncoder, end_id: bool) -> pa.ListArray:
+    end = np.array([encoder.library.eos_id()] * end_id, "<i4")
+    ids = [part for t in texts for part in (encoder.encode(t.as_py() or ""), end)]
+    ends = np.cumsum([0] + [len(a) + len(b) for a, b in zip(ids[::2], ids[1::2])]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids or [end]))
+
+
+def encode_and_decode(text: Column, model_path: str | None = None, end_id: bool = True) -> Column:
+    """Struct of each text's ``ids``, as ``encode`` gives them, and the text ``decoded`` from them again.
+
+    Spark may work out a column once for every use; here a text is encoded only once.
+    """
+    path = model_path or default_model()
+
+    def run(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(path)
+        ids = _ids_of(texts, encoder, end_id)
+        decoded = pa.array([encoder.library.decode(row.values.to_pylist()) for row in ids], pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "struct<ids array<int>, decoded string>")(text)
+
+
 def decode(ids: Column, model_path: str | None = None) -> Column:
     """Text of each array of ids; null gives an empty text."""
     path = model_path or default_model()

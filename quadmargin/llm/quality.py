@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmargin.llm.sampling import sample_texts
+from quadmargin.llm.sampling import sample_each
 
 PASSAGE = 600  # bytes
 _WIDTH = 256  # hashed counts of neighbouring bytes
@@ -55,11 +55,12 @@ for _kind, _bytes in enumerate((b"", bytes(range(97, 123)), bytes(range(65, 91))
 
 @dataclass
 class QualityModel:
-    """Weights by name, the features' mean and spread, and the bound of the sample that was read."""
+    """Weights by name, the features' mean and spread, and whether both labels were there to learn from."""
 
     weights: dict[str, np.ndarray]
     mean: np.ndarray
     spread: np.ndarray
+    learned: bool = True
 
     def probability(self, texts: list[str]) -> np.ndarray:
         """Probability of label 1 for each text."""
@@ -105,11 +106,13 @@ def fit(
 ) -> QualityModel:
     """Learn from documents with a 0/1 label.
 
-    At most ``sample`` texts of at most ``longest`` characters are read, chosen by a hash of the text; null texts
-    and labels are not used.  Without both labels the model gives the share of label 1 (or 0.5 without any).
+    About ``sample`` distinct texts are read, half of them for each label, chosen by a hash of the text, so that repeated
+    rows and copies count once.  A text of more than ``longest`` characters is read in a stretch of that length.  Null
+    texts and other labels are not used.  Without both labels the model gives the share of label 1 (or 0.5 without any)
+    and says that it has not ``learned``.
     """
     rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    chosen = sample_texts(rows, sample, longest).toPandas()
+    chosen = sample_each(rows, "label", sample // 2, longest).toPandas().sort_values(["label", "text"])
     y = chosen["label"].to_numpy(np.float64)
     parts = [_encode_passages(part) for part in _by_size(list(chosen["text"]) or [""])]
     begins = np.concatenate([b + n for (_, b), n in zip(parts, np.cumsum([0] + [len(f) for f, _ in parts]), strict=False)])
@@ -122,7 +125,7 @@ def fit(
     if len(set(y)) < 2:
         share = (y.sum() + 0.5) / (len(y) + 1)
         w = {k: np.zeros_like(v) for k, v in w.items()} | {"out_0": np.log(share / (1 - share))}
-        return QualityModel(w, mean, spread)
+        return QualityModel(w, mean, spread, learned=False)
     ends = np.append(begins[1:], len(x))
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1):  # Adam on small batches with weight decay

@@ -55,10 +55,10 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
     docs = _table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", pieces.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    found = docs.select("doc_id", pieces.encode_and_decode(F.col("text")).alias("found")).select("doc_id", "found.*")
+    return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -6,19 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_texts(rows: DataFrame, size: int, longest: int, text_col: str = "text") -> DataFrame:
-    """At most ``size`` rows with a text of at most ``longest`` characters, chosen by a hash of the text.
-
-    The choice does not depend on the order or the partitions of ``rows``.  A first filter on the hash keeps about
-    twice ``size`` rows, so that little has to be sorted.
-    """
-    usable = rows.where(F.length(text_col) <= longest)
-    share = min(1.0, (2 * size + 100) / max(1, usable.count()))
-    place = F.shiftrightunsigned(F.xxhash64(text_col), 11) / F.lit(float(2**53))
-    others = [c for c in rows.columns if c != text_col]
-    return usable.where(place <= share).orderBy(place, text_col, *others).limit(size)
-
-
 def sample_each(rows: DataFrame, group_col: str, size: int, longest: int, text_col: str = "text") -> DataFrame:
     """About ``size`` distinct texts of every group, or all of a group with fewer: ``group_col`` and ``text_col``.
 

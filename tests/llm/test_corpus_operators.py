@@ -38,11 +38,12 @@ def test_pieces_equal_the_library(spark):
     random.seed(3)
     texts = ODD_TEXTS + ["".join(random.choice("aabeth  '.,\n▁01é漢_=") for _ in range(random.randint(0, 40))) for _ in range(500)]
     ids = pieces.encode(F.col("text"))
-    found = docs_of(spark, texts).select("doc_id", ids.alias("ids"), pieces.decode(ids).alias("back")).collect()
+    found = docs_of(spark, texts).select("doc_id", ids.alias("ids"), pieces.decode(ids).alias("back"), pieces.encode_and_decode(F.col("text")).alias("both")).collect()
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     for row in found:
         expected = library.encode(texts[row.doc_id] or "", add_eos=True)
         assert row.ids == expected and row.back == library.decode(expected)
+        assert tuple(row.both) == (row.ids, row.back)
 
 
 def test_near_duplicates_equal_brute_force(spark):
@@ -193,8 +194,8 @@ def test_language_of_held_out_texts(spark, labelled):
     model = language.fit(labelled.where("not held"))
     found = labelled.where("held").select("lang", language.identify(F.col("text"), model)["lang"].alias("found")).collect()
     assert np.mean([r.lang == r.found for r in found]) >= 0.97
-    odd = docs_of(spark, ODD_TEXTS).select(language.identify(F.col("text"), model).alias("f")).select("f.*").collect()
-    assert [r.lang for r in odd[:4]] == ["und"] * 4 and all(0 <= r.score <= 1 for r in odd)
+    odd = docs_of(spark, [*ODD_TEXTS[:4], "½ ²", *ODD_TEXTS]).select(language.identify(F.col("text"), model).alias("f")).select("f.*").collect()
+    assert [r.lang for r in odd[:5]] == ["und"] * 5 and all(0 <= r.score <= 1 for r in odd)
 
 
 def test_rare_languages_are_learned(spark):
@@ -210,9 +211,10 @@ def test_rare_languages_are_learned(spark):
 
 
 def test_word_probability_sums_all_segmentations():
-    automaton, size = language._vocabulary(pieces.default_model())
+    automaton, lengths = language._vocabulary(pieces.default_model())
+    size = len(lengths)
     probability = np.random.default_rng(0).random((size + 1, 1)) / 10
-    table = {piece: probability[i, 0] for piece, (i, _) in automaton.items()}
+    table = {piece: probability[i, 0] for piece, i in automaton.items()}
     table[pieces.SPACE] = probability[size, 0]  # the space sign has no piece of its own here
 
     def total(text):
@@ -227,3 +229,16 @@ def test_quality_of_held_out_texts(spark, labelled):
     found = labelled.where("held").select("quality", quality.score(F.col("text"), model).alias("score")).collect()
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in found]) >= 0.95
     assert all(0 <= r[0] <= 1 for r in docs_of(spark, ODD_TEXTS).select(quality.score(F.col("text"), model)).collect())
+
+
+def test_copies_do_not_take_over_the_quality_sample(spark):
+    # made-up texts: good ones are words, bad ones are signs, and one bad text has many copies
+    random.seed(8)
+    good = [" ".join(random.choices(["river", "stone", "light", "garden", "winter"], k=30)) for _ in range(300)]
+    bad = ["".join(random.choices("#$% ~^|", k=150)) for _ in range(300)] + ["#$%~ |^ " * 20] * 3000
+    rows = spark.createDataFrame([(t, 1) for t in good] + [(t, 0) for t in bad], "text string, quality int")
+    model = quality.fit(rows, sample=200, steps=100)
+    found = model.probability([good[0] + " stone", bad[0] + "%"])
+    assert model.learned and found[0] > 0.7 and found[1] < 0.3
+    assert not quality.fit(rows.where("quality = 0"), sample=200).learned
+    assert not quality.fit(rows.limit(0)).learned
