@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -106,7 +107,8 @@ def default_tokenizer() -> str:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder)
+    """The file system of ``folder`` and the path there; Spark's names for S3 folders are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
 def write_tokens(
@@ -205,7 +207,9 @@ def read_tokens(keys: DataFrame, folder: str, id_col: str = "doc_id") -> DataFra
                         rows, held = [], 0
             yield _frame(rows)
 
-    ordered = keys.select(F.col(id_col).cast("long").alias("key")).repartitionByRange("key").sortWithinPartitions("key")
+    # a task answers with about _FLUSH ids, so their number follows the store and not the size of the keys
+    parts = max(1, -(-int(shards["ids"].sum()) // _FLUSH), keys.sparkSession.sparkContext.defaultParallelism)
+    ordered = keys.select(F.col(id_col).cast("long").alias("key")).repartitionByRange(parts, "key").sortWithinPartitions("key")
     found = ordered.mapInPandas(run, "key long, start long, n_tokens long, ids binary")
     return found.withColumnRenamed("key", id_col)
 
