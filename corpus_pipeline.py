@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, remove near duplicates, mix the sources and encode.
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame; ``run`` writes each result as Parquet to a new
-folder under ``spark.checkpoint.dir``, where it stays, and reads it again for the next stage.  All stages but the last return the columns of their input.
+folder under ``spark.checkpoint.dir``, where it stays, and reads it again for the next stage.  All stages but the last
+return the columns of their input.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a classifier learned from ``labels`` scores below ``GOOD_QUALITY``."""
+    """Drop documents that a classifier learned from ``labels`` scores below ``GOOD_QUALITY``.
+
+    If ``labels`` does not have both good and bad documents among ``docs``, nothing can be learned, and all stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
     model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    if not model.learned:
+        return docs
     return docs.where(quality.score(F.col("text"), model) >= GOOD_QUALITY)
 
 
@@ -36,14 +42,18 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave the document with the smallest id of each group of near duplicates."""
+    """Leave the document with the smallest id of each group of near duplicates.
+
+    Links can form chains, so a document may go that is similar to others of its group but not to the one that stays.
+    """
     return jaccard.keep_one(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix does, so its row may go or come twice.
 
-    Rows are told apart by id and content, so null and repeated ids are no obstacle.
+    Rows are told apart by id and content, so null and repeated ids are no obstacle.  A document without words adds
+    nothing to a mix and goes.
     """
     row = F.concat_ws("/", F.col("doc_id").cast("string"), F.xxhash64(*docs.columns).cast("string"))
     keyed = docs.withColumn("_row", row)
