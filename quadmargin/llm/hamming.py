@@ -9,9 +9,10 @@ meet when they differ more, save one pair in a million.
 Documents that meet are joined in two steps, each confirmed on the full sets:
 
 1. each document with the first document under its key, which mostly joins a group at once;
-2. where documents under one key still belong to different groups, those documents, in blocks.
+2. where different groups still meet under a key, documents of the one with those of the other, in blocks, until the
+   groups are joined or all pairs are found apart.
 
-So a group of copies costs about as many comparisons as it has documents.
+So a group of copies costs about as many comparisons as it has documents, and only links are passed on.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from quadmargin.llm.rolling import mix, stretch_hashes
 from quadmargin.session import checkpointed
 
 CHUNKS, WIDTH = 16, 7
-BLOCK = 1024  # documents under one key that are compared with one another at a time
+PAIRS = 1024  # pairs of one document that a task confirms
+BLOCK = 2_000_000  # shingles that a task compares with one another, or with as many others
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -118,7 +120,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent:
     size = classes.select("node", "size")
     pairs = pairs.join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
     pairs = checkpointed(pairs.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b"), "pairs")
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PAIRS).cast("int").alias("parts"))
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     rows = classes.join(needed, "node").select("node", F.col("first.id").alias("id"), F.col("first.row").alias("row"))
     found = checkpointed(rows.join(texts, rows["id"].eqNullSafe(texts["id"]) & (rows["row"] == texts["row"])).select("node", "text").dropDuplicates(["node"]), "texts")
@@ -135,33 +137,47 @@ def most_different(percent: int) -> int:
     return int(values * chance + 6.5 * (values * chance * (1 - chance)) ** 0.5)
 
 
-def _meet(most: int):
-    """Pairs of one block, or across two, that are in different groups and differ in at most ``most`` values."""
-    def pairs(block: pd.DataFrame) -> pd.DataFrame:
+def _join_groups(percent: int, n: int):
+    """Links between documents of different groups in one block, or across two; no more than join the groups."""
+    most = most_different(percent)
+
+    def links(block: pd.DataFrame) -> pd.DataFrame:
         signs = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(len(block), -1)
-        node, group, side = (block[c].to_numpy() for c in ("node", "component", "side"))
+        sets = [shingles(text or "", n) for text in block["text"]]
+        sizes = np.array([len(s) for s in sets])
+        gram = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+        marked = np.zeros(sizes.sum(), bool)
+        node, side, group = (block[c].to_numpy().copy() for c in ("node", "side", "component"))
         across = block["x"].iloc[0] != block["y"].iloc[0]
-        found = [np.zeros((0, 2), np.int64)]
+        found = []
         for i in range(len(block) - 1):
-            rest = np.arange(i + 1, len(block))
-            rest = rest[(group[rest] != group[i]) & ((side[rest] != side[i]) | (not across))]
+            rest = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
+            if across:
+                rest = rest[side[rest] != side[i]]
             rest = rest[(signs[rest] != signs[i]).sum(axis=1) <= most]
-            found.append(np.stack([np.minimum(node[rest], node[i]), np.maximum(node[rest], node[i])], 1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            if not len(rest):
+                continue
+            marked[gram[i]] = True
+            both = np.array([np.count_nonzero(marked[gram[j]]) for j in rest])
+            marked[gram[i]] = False
+            for j in rest[100 * both >= percent * (sizes[i] + sizes[rest] - both)]:
+                if group[j] != group[i]:
+                    found.append((node[i], node[j]))
+                    group[group == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["a", "b"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held: list[pd.DataFrame] = []  # parts of one block
         for batch in batches:
-            batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            if not len(batch):
-                continue
-            place = batch[["key", "x", "y"]].to_numpy()
-            start = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]).any(axis=1))))
-            for a, b in zip(start[:-1], start[1:], strict=True):
-                yield pairs(batch.iloc[a:b])
-            held = batch.iloc[start[-1] :]  # its block may go on in the next batch
-        if held is not None and len(held):
-            yield pairs(held)
+            place = batch[["gathering", "x", "y"]].to_numpy()
+            start = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]).any(axis=1)))) if len(place) else []
+            for a, b in zip(start, [*start[1:], len(place)], strict=True):
+                if held and (held[-1][["gathering", "x", "y"]].iloc[-1].to_numpy() != place[a]).any():
+                    yield links(pd.concat(held, ignore_index=True))
+                    held = []
+                held.append(batch.iloc[a:b])
+        if held:
+            yield links(pd.concat(held, ignore_index=True))
 
     return run
 
@@ -188,15 +204,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = checkpointed(_confirmed(stars, classes, texts, percent, n), "links")
     groups = connected_components(links)
 
-    placed = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = mixed.where("low <> high and n > 2").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = placed.join(mixed, "key").join(classes.select("node", "signature"), "node")
+    # groups that still meet under a key form a gathering; its documents there are compared across the groups
+    placed = checkpointed(members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "places")
+    mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high and n > 2")
+    placed = checkpointed(placed.join(mixed.select("key", "low"), "key").select("node", "component", "low").distinct(), "mixed")
+    gatherings = connected_components(placed.select(F.col("component").alias("a"), F.col("low").alias("b")).distinct())
+    rows = placed.select("node", "component").distinct().join(gatherings.toDF("component", "gathering"), "component").join(classes, "node")
+    rows = checkpointed(rows.select("gathering", "node", "component", "size", "signature", F.col("first.id").alias("id"), F.col("first.row").alias("row")), "gatherings")
+    blocks = rows.groupBy("gathering").agg(F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    rows = rows.join(texts, rows["id"].eqNullSafe(texts["id"]) & (rows["row"] == texts["row"])).dropDuplicates(["node"]).join(blocks, "gathering")
     rows = rows.withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("key", F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"), "side", "node", "component", "signature")
-    met = rows.repartition("key", "x", "y").sortWithinPartitions("key", "x", "y").mapInPandas(_meet(most_different(percent)), "a long, b long").distinct()
-    more = checkpointed(_confirmed(met, classes, texts, percent, n), "more links")
+    rows = rows.select("gathering", F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"), "side", "node", "component", "signature", "text")
+    rows = rows.repartition("gathering", "x", "y").sortWithinPartitions("gathering", "x", "y")
+    more = checkpointed(rows.mapInPandas(_join_groups(percent, n), "a long, b long"), "more links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -37,7 +37,8 @@ def check(spark, texts):
 
 def test_groups_equal_all_pairs(spark, monkeypatch):
     random.seed(3)
-    monkeypatch.setattr(hamming, "BLOCK", 8)
+    monkeypatch.setattr(hamming, "BLOCK", 900)
+    monkeypatch.setattr(hamming, "PAIRS", 8)
     texts = [None, "", "\n ", "one", "One", "one two", "ONE  two", "É", "é", "a b c d e", "a b c d e f"]
     for _ in range(8):  # chains of edits, so that ends of a group are not similar themselves
         base = [f"w{random.randrange(300)}" for _ in range(90)]
