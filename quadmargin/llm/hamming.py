@@ -8,7 +8,7 @@ meet when they differ more, save one pair in a million.
 
 Documents that meet are joined in two steps, each confirmed on the full sets:
 
-1. each document with the first document under its key, which mostly joins a group at once;
+1. each document with that one which most often comes first under its keys, which joins most of a group at once;
 2. where different groups still meet under a key, documents of the one with those of the other, in blocks, until the
    groups are joined or all pairs are found apart.
 
@@ -200,13 +200,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keys = classes.select("node", F.explode(_keys(F.col("signature"))).alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     members = checkpointed(keys.join(shared, "key").select("key", "node", "low"), "meetings")
-    stars = members.where("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+    firsts = members.where("node <> low").groupBy("node", "low").agg(F.count("*").alias("keys"))
+    stars = firsts.groupBy("node").agg(F.max(F.struct("keys", "low")).alias("most")).select(F.col("most.low").alias("a"), F.col("node").alias("b"))
     links = checkpointed(_confirmed(stars, classes, texts, percent, n), "links")
     groups = connected_components(links)
 
     # groups that still meet under a key form a gathering; its documents there are compared across the groups
     placed = checkpointed(members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")), "places")
-    mixed = placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high and n > 2")
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     placed = checkpointed(placed.join(mixed.select("key", "low"), "key").select("node", "component", "low").distinct(), "mixed")
     gatherings = connected_components(placed.select(F.col("component").alias("a"), F.col("low").alias("b")).distinct())
     rows = placed.select("node", "component").distinct().join(gatherings.toDF("component", "gathering"), "component").join(classes, "node")
