@@ -10,6 +10,9 @@ Layouts: with only ``featuresCol``, a row of length ``d`` is quadratic and a
 row of length ``2d`` is paired (its halves are ``x1`` and ``x2``); with
 ``rightCol`` set, ``featuresCol`` is ``x1`` and ``rightCol`` is ``x2``, both of
 length ``d``.  Labels are +1 or −1, with 0 read as −1.
+
+Vectors are ``array<double>`` or Spark ML vectors.  Descent keeps ML vectors sparse.  Fitted stages are written and
+read as Spark ML stages are, alone or in a pipeline (see ``quadmargin.sources.model_store.save_workflow``).
 """
 
 from __future__ import annotations
@@ -29,13 +32,25 @@ from pyspark.ml.param.shared import (
     HasStepSize,
     HasTol,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_vector, normalized_label
 from quadmargin.functions.linalg import bilinear_score, bilinear_score_from_columns
-from quadmargin.operators import descent, prepare
+from quadmargin.operators import descent, prepare, sparse
+from quadmargin.operators.hinge import pass_sums
 from quadmargin.session import materialize
+from quadmargin.sources import model_store
 
 
 # Up to this d the score is unrolled into d² literal terms (code-generated);
@@ -69,7 +84,7 @@ class _SVCParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasT
                          solver="l-bfgs", gradient="exact", threshold=0.0)
 
 
-class SecondOrderSVC(Estimator, _SVCParams):
+class SecondOrderSVC(Estimator, _SVCParams, DefaultParamsWritable, DefaultParamsReadable):
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", rightCol=None, numFeatures=-1,
                  solver="l-bfgs", gradient="exact", maxIter=100, stepSize=0.01, regParam=0.1, tol=1e-9,
@@ -130,15 +145,41 @@ class SecondOrderSVC(Estimator, _SVCParams):
         x2 = F.when(F.size(x) == d, x).otherwise(F.slice(x, d + 1, d))
         return df.select(y.alias("y"), x1.alias("x1"), x2.alias("x2")), d
 
+    def sparse_training_rows(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """As ``training_rows``, for ML vectors: only the values that are not zero, with their positions."""
+        x = sparse.entries(F.col(self.getFeaturesCol()))
+        y = normalized_label(F.col(self.getLabelCol()))
+        rows = df.select(y.alias("y"), x.alias("x"))
+        r = rows.agg(
+            F.count(F.lit(1)).alias("rows"), F.count("y").alias("labels"), F.min("x.size").alias("least"), F.max("x.size").alias("most"),
+            F.count(F.when(finite_vector(F.col("x.values")), 1)).alias("vectors"),
+        ).first()
+        if not r["rows"]:
+            raise ValueError("cannot fit on an empty table")
+        if r["labels"] < r["rows"]:
+            raise ValueError(f"{r['rows'] - r['labels']} rows have a null label or one outside {{-1, 0, +1}}")
+        if r["vectors"] < r["rows"]:
+            raise ValueError("some feature vectors are null or hold NaN or infinite values")
+        d = self.getOrDefault("numFeatures")
+        if d < 0:
+            if r["least"] != r["most"]:
+                raise ValueError("vector lengths vary; set numFeatures")
+            d = r["least"]
+        if d == 0 or rows.where(~F.col("x.size").isin(d, 2 * d)).limit(1).count():
+            raise ValueError(f"vector lengths must be {d} or {2 * d}")
+        return sparse.split_entries(rows, d, paired=r["most"] > d), d
+
     def _fit(self, df: DataFrame) -> "SecondOrderSVCModel":
-        rows, d = self.training_rows(df)
         solver = self.getOrDefault("solver")
+        is_sparse = solver == "gd" and not self.isDefined("rightCol") and isinstance(df.schema[self.getFeaturesCol()].dataType, VectorUDT)
+        rows, d = self.sparse_training_rows(df) if is_sparse else self.training_rows(df)
         cached = materialize(rows)
         try:
             if solver == "gd":
                 result = descent.gradient_descent(
                     cached, d, max_iter=self.getMaxIter(), step_size=self.getStepSize(),
                     reg_param=self.getRegParam(), tol=self.getTol(), gradient=self.getOrDefault("gradient"),
+                    sums_of=sparse.pass_sums if is_sparse else pass_sums,
                 )
             elif solver == "l-bfgs":
                 if self.getOrDefault("gradient") != "exact":
@@ -157,11 +198,47 @@ class SecondOrderSVC(Estimator, _SVCParams):
         return model
 
 
-# Column settings that are stored with a model.
-_COLUMNS = ("featuresCol", "rightCol", "predictionCol", "scoreCol")
+_STATISTICS = "array<struct<pos int, n bigint, mean double, std double>>"
+
+
+def _statistics(rows: list | None) -> prepare.ScalerStats | None:
+    if rows is None:
+        return None
+    _, n, mean, std = zip(*sorted(rows), strict=True)
+    return prepare.ScalerStats(n[0], np.array(mean), np.array(std))
+
+
+class _StageWriter(MLWriter):
+    """A fitted stage as Spark ML stores them: settings in ``metadata``, learned values as one row in ``data``."""
+
+    def __init__(self, stage):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        spark = self.sparkSession
+        DefaultParamsWriter.saveMetadata(self.stage, path, spark)
+        values = self.stage._stored_values()
+        spark.createDataFrame([tuple(values.values())], self.stage._stored_schema).coalesce(1).write.parquet(f"{path}/data")
 
 
-class SecondOrderSVCModel(Model, _SVCParams):
+class _StageReader(MLReader):
+    def __init__(self, kind: type):
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str):
+        spark = self.sparkSession
+        folder = model_store.current_version(spark, path.rstrip("/")) or path
+        settings = DefaultParamsReader.loadMetadata(folder, spark)
+        stage = self.kind()
+        stage._resetUid(settings["uid"])
+        DefaultParamsReader.getAndSetParams(stage, settings)
+        stage._restore(spark.read.parquet(f"{folder}/data").first())
+        return stage
+
+
+class SecondOrderSVCModel(Model, _SVCParams, MLWritable, MLReadable):
     def __init__(self, A=None, b: float = 0.0, summary: descent.FitResult | None = None):
         super().__init__()
         self.A = np.zeros((0, 0)) if A is None else np.asarray(A, dtype=float)
@@ -218,35 +295,35 @@ class SecondOrderSVCModel(Model, _SVCParams):
             self.getPredictionCol(), F.when(s.isNull(), F.lit(None).cast("double")).when(s >= t, 1.0).otherwise(-1.0)
         )
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
     def save(self, path: str, overwrite: bool = False) -> None:
-        from pyspark.sql import SparkSession
+        """Store the model as one unit; an earlier one at ``path`` is only replaced when ``overwrite`` is set."""
+        spark = SparkSession.active()
+        model_store.publish(spark, path, lambda folder: self.write().session(spark).save(folder), overwrite)
 
-        from quadmargin.sources import model_store
+    def _stored_values(self) -> dict:
+        done = self._summary or descent.FitResult(self.A, self.b)
+        return {
+            "d": self.dimension, "a": self.A.ravel().tolist(), "b": self.b, "history": [float(v) for v in done.objective_history],
+            "iterations": done.iterations, "stop_reason": done.stop_reason, "n": done.n,
+            "scaler": self.scaler.rows() if self.scaler is not None else None,
+        }
 
-        spark = SparkSession.getActiveSession()
-        layout = "paired" if self.isDefined("rightCol") else "quadratic"
-        history = self._summary.objective_history if self._summary else None
-        model_store.save_model(spark, path, descent.FitResult(self.A, self.b).terms(), layout,
-                               float(self.getOrDefault("threshold")), overwrite=overwrite, history=history,
-                               scaler_rows=self.scaler.rows() if self.scaler is not None else None,
-                               info={name: self.getOrDefault(name) for name in _COLUMNS if self.isDefined(name)})
+    _stored_schema = (
+        "d int, a array<double>, b double, history array<double>, iterations int, stop_reason string, n bigint, "
+        f"scaler {_STATISTICS}"
+    )
 
-    @classmethod
-    def load(cls, path: str) -> "SecondOrderSVCModel":
-        from pyspark.sql import SparkSession
-
-        from quadmargin.sources import model_store
-
-        spark = SparkSession.getActiveSession()
-        stored = model_store.load_model(spark, path)
-        m = cls(stored["A"], stored["b"])
-        if stored["threshold"] is not None:
-            m._set(threshold=stored["threshold"])
-        m._set(**{name: stored["info"][name] for name in _COLUMNS if stored["info"].get(name)})
-        if stored["scaler"]:
-            _, n, mean, std = zip(*stored["scaler"], strict=True)
-            m.scaler = prepare.ScalerStats(n[0], np.array(mean), np.array(std))
-        return m
+    def _restore(self, row: Row) -> None:
+        self.A, self.b = np.array(row["a"], dtype=float).reshape(row["d"], row["d"]), row["b"]
+        self._summary = descent.FitResult(self.A, self.b, row["history"], row["iterations"], row["stop_reason"], row["n"])
+        self.scaler = _statistics(row["scaler"])
 
 
 class _ScalerParams(HasFeaturesCol):
@@ -261,7 +338,7 @@ class _ScalerParams(HasFeaturesCol):
         self._setDefault(featuresCol="features", outputCol="features", withMean=False, withStd=False)
 
 
-class ArrayStandardScaler(Estimator, _ScalerParams):
+class ArrayStandardScaler(Estimator, _ScalerParams, DefaultParamsWritable, DefaultParamsReadable):
     """Per-position standardisation of an ``array<double>`` column, usable as a Pipeline stage.
 
     Both flags default to off (the identity), as in the original workflow.
@@ -288,11 +365,26 @@ class ArrayStandardScaler(Estimator, _ScalerParams):
         return model
 
 
-class ArrayStandardScalerModel(Model, _ScalerParams):
+class ArrayStandardScalerModel(Model, _ScalerParams, MLWritable, MLReadable):
     def __init__(self, stats=None):
         super().__init__()
         self.stats = stats
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+    _stored_schema = f"scaler {_STATISTICS}"
+
+    def _stored_values(self) -> dict:
+        return {"scaler": self.stats.rows()}
+
+    def _restore(self, row: Row) -> None:
+        self.stats = _statistics(row["scaler"])
+
     def _transform(self, df: DataFrame) -> DataFrame:
         x = _as_array(df, self.getFeaturesCol())
         d = len(self.stats.mean)

@@ -25,6 +25,7 @@ Quasi-Newton (``solver='l-bfgs'``)
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -84,8 +85,12 @@ def gradient_descent(
     reg_param: float = 0.1,
     tol: float = 1e-9,
     gradient: str = "exact",
+    sums_of: Callable[..., PassSums] = pass_sums,
 ) -> FitResult:
-    """Full-batch descent over persisted ``(y, x1, x2)`` rows; one aggregate per step."""
+    """Full-batch descent over persisted ``(y, x1, x2)`` rows; one aggregate per step.
+
+    ``sums_of(rows, A, b, d)`` makes the pass, for rows of another form.
+    """
     if gradient not in ("exact", "damped"):
         raise ValueError(f"gradient must be 'exact' or 'damped', not {gradient!r}")
     damped = gradient == "damped"
@@ -94,7 +99,7 @@ def gradient_descent(
     history: list[float] = []
     reason = "max_iter"
     steps = 0
-    sums = pass_sums(rows, A, b, d)
+    sums = sums_of(rows, A, b, d)
     if sums.n == 0:
         raise ValueError("cannot fit on an empty table")
     for t in range(1, max_iter + 1):
@@ -103,7 +108,7 @@ def gradient_descent(
         steps = t
         done = t >= 2 and _converged(A, b, A_new, b_new, tol)
         A, b = A_new, b_new
-        sums = pass_sums(rows, A, b, d)
+        sums = sums_of(rows, A, b, d)
         if not np.isfinite(sums.objective(A, reg_param)):
             raise ValueError(f"the objective is not finite after step {t}: null or non-finite values, or too large a step")
         if done:
@@ -122,12 +127,14 @@ def shared_gradient_descent(
     reg_param: float | dict = 0.1,
     tol: float = 1e-9,
     gradient: str | dict = "exact",
+    view: Callable | None = None,
 ) -> dict:
     """Descent for several named ``models`` that all train on every row, such as one per λ of a sweep.
 
     The rows are read once per step for all of them.  Each model keeps its own
     weights and stopping test.  ``reg_param`` and ``gradient`` may be mappings
-    from model to its own setting.  For one model per group of rows see
+    from model to its own setting.  With a ``view`` each model sees the rows its own way (see
+    ``quadmargin.operators.hinge.shared_pass_sums``).  For one model per group of rows see
     ``quadmargin.operators.blocks.descent_by_group``.
     """
 
@@ -149,7 +156,7 @@ def shared_gradient_descent(
     for g in models:
         state[g] = {"A": np.zeros((d, d)), "b": 0.0, "history": [], "t": 0}
     running = list(models)
-    sums = shared_pass_sums(rows, weights(running), d)
+    sums = shared_pass_sums(rows, weights(running), d, view)
     t = 0
     while running:
         t += 1
@@ -169,7 +176,7 @@ def shared_gradient_descent(
                 finished.append(g)
             else:
                 next_running.append(g)
-        sums = shared_pass_sums(rows, weights(next_running + finished), d)
+        sums = shared_pass_sums(rows, weights(next_running + finished), d, view)
         for g in finished:
             st = state[g]
             st["history"].append(sums[g].objective(st["A"], lam(g)))

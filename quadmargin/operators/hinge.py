@@ -24,9 +24,11 @@ a table, and for one model per group, see ``quadmargin.operators.blocks``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,14 +200,47 @@ def _shared_partials(rows: DataFrame, weights: np.ndarray, biases: np.ndarray, d
     return rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, "g int, pos int, value double")
 
 
-def shared_pass_sums(rows: DataFrame, weights: dict, d: int) -> dict:
-    """One pass for several models ``{name: (A, b)}`` that all train on the same ``(y, x1, x2)`` rows."""
+def _viewed_partials(rows: DataFrame, names: list, weights: np.ndarray, biases: np.ndarray, d: int, view: Callable) -> DataFrame:
+    """As ``_shared_partials``, for models that see the rows in different ways."""
+    width = d * d + 4
+
+    def partial(batches):
+        acc = np.zeros((len(names), width))
+        for batch in batches:
+            columns = {}
+            for name, column in zip(batch.schema.names, batch.columns, strict=True):
+                is_vector = pa.types.is_list(column.type)
+                columns[name] = (column.flatten() if is_vector else column).to_numpy(zero_copy_only=False)
+                if is_vector:
+                    columns[name] = columns[name].reshape(batch.num_rows, -1)
+            for k, name in enumerate(names):
+                y, x = view(columns, name)
+                margin = y * (((x @ weights[k]) * x).sum(axis=1) + biases[k])
+                active = margin < 1.0
+                w = np.where(active, -y, 0.0)
+                acc[k, : d * d] += ((x * w[:, None]).T @ x).ravel()
+                acc[k, d * d :] += w.sum(), np.where(active, 1.0 - margin, 0.0).sum(), active.sum(), len(y)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), width)),
+             pa.array(np.tile(np.arange(width, dtype=np.int32), len(names))), pa.array(acc.ravel())],
+            names=["g", "pos", "value"],
+        )
+
+    return rows.mapInArrow(partial, "g int, pos int, value double")
+
+
+def shared_pass_sums(rows: DataFrame, weights: dict, d: int, view: Callable | None = None) -> dict:
+    """One pass for several models ``{name: (A, b)}`` that all train on the same ``(y, x1, x2)`` rows.
+
+    With a ``view`` the rows may have any columns without nulls, and ``view(columns, name)`` gives the labels and the
+    vectors that the model called ``name`` is trained on, from arrays of the columns' values.
+    """
     names, width, out = list(weights), d * d + 4, {}
     size = max(1, PASS_COEFFICIENTS // (d * d + 1))
     for part in (names[i : i + size] for i in range(0, len(names), size)):
         a = np.stack([np.asarray(weights[k][0], dtype=float) for k in part])
         b = np.array([float(weights[k][1]) for k in part])
-        partials = _shared_partials(rows, a, b, d)
+        partials = _viewed_partials(rows, part, a, b, d, view) if view else _shared_partials(rows, a, b, d)
         if rows.rdd.getNumPartitions() * len(part) * width > DIRECT_PARTIALS_MAX:
             partials = partials.groupBy("g", "pos").agg(F.sum("value").alias("value"))
         table = partials.toArrow()

@@ -9,9 +9,11 @@ from a checkpointed copy instead of re-running the merge and validation.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quadmargin.estimator import ArrayStandardScalerModel, SecondOrderSVCModel
 from quadmargin.operators import blocks, curves, descent, models, prepare
 from quadmargin.operators.classification import confusion, weighted_metrics
 from quadmargin.operators.descent import TERM_SCHEMA, FitResult
@@ -233,12 +235,13 @@ def train_evaluate(
     gradient: str = "exact",
     model_path: str | None = None,
     reg_param: float = REG_PARAM,
+    overwrite: bool = False,
 ) -> dict:
     """Split, standardise, fit by descent, tune the threshold on the test rows and report.
 
-    The fitted model is saved with its scaler statistics, chosen threshold and
-    objective history to ``model_path`` (a new folder under the checkpoint
-    root when not given).  The threshold is chosen on the same held-out rows
+    The fitted workflow, which is the scaler and the model with its threshold and
+    objective history, is saved as one unit to ``model_path`` (a new folder under the
+    checkpoint root when not given).  The threshold is chosen on the same held-out rows
     the metrics are computed on, so the report is optimistic; pass a separate
     validation table to ``evaluate_scores`` for an unbiased one.
     """
@@ -252,12 +255,11 @@ def train_evaluate(
     scored = test.select("y", bilinear_score(F.col("x"), F.col("x"), result.A, result.b).alias("score"))
     metrics = evaluate_scores(scored)
     path = model_path or work_folder(spark, f"model-gd-{gradient}")
-    model_store.save_model(
-        spark, path, result.terms(), "quadratic", metrics["best_threshold"],
-        scaler_rows=stats.rows(), history=result.objective_history,
-        info={"solver": "gd", "gradient": gradient, "iterations": result.iterations,
-              "stop_reason": result.stop_reason, "reg_param": reg_param},
-    )
+    scaler = ArrayStandardScalerModel(stats)
+    scaler._set(outputCol="scaled", numFeatures=D, withMean=True, withStd=True)
+    model = SecondOrderSVCModel(result.A, result.b, result)
+    model._set(featuresCol="scaled", numFeatures=D, threshold=metrics["best_threshold"], solver="gd", gradient=gradient, regParam=reg_param)
+    model_store.save_workflow(spark, PipelineModel([scaler, model]), path, overwrite)
     return {
         "n_train": result.n, "n_test": metrics["n"], "iterations": result.iterations,
         "final_objective": result.final_objective(), **metrics, "model_path": path,
@@ -279,6 +281,13 @@ def train_evaluate_damped_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     return _eval_row(spark, train_evaluate(spark, data_dir, "damped"))
 
 
+def saved_workflow_scores(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train and save the workflow, load it again, and score the held-out examples as sent from the saved unit alone."""
+    stored = train_evaluate(spark, data_dir, model_path=path, overwrite=path is not None)["model_path"]
+    held_out = examples.split_examples(spark, data_dir).where("split = 'test' and layout = 'quadratic'")
+    return model_store.load_workflow(spark, stored).transform(held_out).select("example_id", "y", "score", "prediction")
+
+
 def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descent fits for several λ in one job per step, with held-out ranking quality of each."""
     rows, _ = quadratic_data(spark, data_dir)

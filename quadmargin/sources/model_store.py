@@ -1,18 +1,22 @@
-"""Model storage as Parquet: one folder per model.
+"""Model storage.
 
-A stored model folder holds coefficient rows ``(term, i, j, value)`` with the
-model's ``layout`` and ``threshold`` on every row, and optionally scaler
-statistics and training history as sibling folders.  Coefficients are written
-densely (every ``A[i, j]``, zeros included), so a load needs no knowledge of
-the sparse source tables, and doubles round-trip bit for bit.
+A registry of many models is one Parquet table partitioned by ``model_id``, with
+coefficient rows ``(term, i, j, value)`` and the model's ``layout`` and ``threshold`` on
+every row.  Coefficients are written densely (every ``A[i, j]``, zeros included), so a
+load needs no knowledge of the sparse source tables, and doubles round-trip bit for bit.
 
-Many models are written by one Spark job partitioned by ``model_id`` (one
-``model_id=<id>`` folder each).  Writing refuses an existing target unless
-``overwrite=True``; nothing is ever deleted otherwise.
+One fitted model, or a pipeline with its scaler, is a single unit in Spark ML's format.
+Units are kept in versions, and a new version replaces the former as a whole.
+
+Writing refuses an existing target unless ``overwrite=True``.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,9 +62,6 @@ def dense_coefficient_rows(dense: DataFrame) -> DataFrame:
     return a_rows.unionByName(b_rows)
 
 
-SCALER_SCHEMA = "pos int, n bigint, mean double, std double"
-
-
 def save_models(dense: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write every model of a dense model table to ``path/model_id=<id>/`` in one job."""
     spark = dense.sparkSession
@@ -75,49 +76,56 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def save_model(
-    spark: SparkSession,
-    path: str,
-    terms: list[tuple],
-    layout: str,
-    threshold: float | None,
-    overwrite: bool = False,
-    scaler_rows: list[tuple] | None = None,
-    history: list[float] | None = None,
-    info: dict | None = None,
-) -> None:
-    """Write one fitted model: coefficients, and optionally scaler statistics and history.
-
-    ``terms`` are ``(term, i, j, value)`` tuples; ``scaler_rows`` are
-    ``(pos, n, mean, std)``.  ``info`` holds scalar training facts (iterations,
-    stop reason, solver settings) stored as one JSON row.  A part that is not
-    given is written empty, so nothing of an overwritten model stays.
+# ------------------------------------------------- one fitted model or workflow
+
+_DONE = "_COMPLETE"
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Version folders under ``path``, oldest first, finished or not."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(name for name in names if name.startswith("version-"))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest version at ``path`` that was written to its end; null if there is none."""
+    for name in reversed(_folders(spark, path)):
+        if path_exists(spark, f"{path}/{name}/{_DONE}"):
+            return f"{path}/{name}"
+    return None
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None], overwrite: bool = False) -> str:
+    """Let ``write`` fill a new version folder under ``path``, then make it the current one in a single step.
+
+    The step is the creation of an empty marker file.  A writer that dies before it leaves the former version current,
+    and readers never see parts of two versions.  Former versions stay, so that jobs which read them can end.
     """
-    mode = _check_target(spark, path, overwrite)
-    rows = [(t, i, j, float(v), layout, threshold) for (t, i, j, v) in terms]
-    spark.createDataFrame(rows, COEFFICIENT_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{path}/coefficients")
-    spark.createDataFrame(scaler_rows or [], SCALER_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{path}/scaler")
-    spark.createDataFrame(list(enumerate(float(h) for h in history or [])), "iteration int, objective double").coalesce(
-        1).write.mode(mode).parquet(f"{path}/history")
-    info = {"layout": layout} | (info or {})
-    spark.createDataFrame([tuple(str(v) for v in info.values())], ", ".join(f"{k} string" for k in info)).coalesce(
-        1).write.mode(mode).json(f"{path}/info")
-
-
-def load_model(spark: SparkSession, path: str) -> dict:
-    """Read a model written by ``save_model``: ``{'A', 'b', 'layout', 'threshold', 'scaler', 'info'}``."""
-    import numpy as np
-
-    rows = spark.read.schema(COEFFICIENT_SCHEMA).parquet(f"{path}/coefficients").collect()
-    a = [r for r in rows if r["term"] == "A"]
-    d = 1 + max(r["i"] for r in a) if a else 0
-    A = np.zeros((d, d))
-    for r in a:
-        A[r["i"], r["j"]] = r["value"]
-    b = next((r["value"] for r in rows if r["term"] == "b"), 0.0)
-    out = {"A": A, "b": b, "layout": rows[0]["layout"] if rows else None,
-           "threshold": rows[0]["threshold"] if rows else None, "scaler": None}
-    if path_exists(spark, f"{path}/scaler"):
-        out["scaler"] = sorted(tuple(r) for r in spark.read.schema(SCALER_SCHEMA).parquet(f"{path}/scaler").collect()) or None
-    out["info"] = spark.read.json(f"{path}/info").first().asDict() if path_exists(spark, f"{path}/info") else {}
-    return out
+    path = path.rstrip("/")
+    if path_exists(spark, path) and not overwrite:
+        raise FileExistsError(f"{path} exists; pass overwrite=True to replace it")
+    before = _folders(spark, path)
+    number = int(before[-1].split("-")[1]) + 1 if before else 1
+    folder = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:12]}"
+    write(folder)
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_DONE}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(marker)
+    return folder
+
+
+def save_workflow(spark: SparkSession, workflow: PipelineModel, path: str, overwrite: bool = False) -> str:
+    """Store a fitted pipeline, all its stages and settings, as one unit."""
+    return publish(spark, path, lambda folder: workflow.write().session(spark).save(folder), overwrite)
+
+
+def load_workflow(spark: SparkSession, path: str) -> PipelineModel:
+    """The current version of a stored pipeline; it needs nothing but its folder."""
+    folder = current_version(spark, path.rstrip("/"))
+    if folder is None:
+        raise FileNotFoundError(f"no complete workflow at {path}")
+    return PipelineModel.load(folder)
