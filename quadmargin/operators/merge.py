@@ -176,18 +176,26 @@ REQUEST_PAYLOAD = ["model_id", "source", "features", "requested_at"]
 def request_partials(requests: DataFrame) -> DataFrame:
     """Partial merge state per request_id; copies may differ only in received_at."""
     payload = F.struct(*[F.col(c) for c in REQUEST_PAYLOAD])
-    return requests.groupBy("request_id").agg(F.max(payload).alias("hi"), F.min(payload).alias("lo"))
+    return requests.groupBy("request_id").agg(
+        F.max(payload).alias("hi"), F.min(payload).alias("lo"),
+        F.min("requested_at").alias("first_requested"), F.max("requested_at").alias("last_requested"),
+    )
 
 
 def merge_request_partials(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("request_id").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    return partials.groupBy("request_id").agg(
+        F.max("hi").alias("hi"), F.min("lo").alias("lo"),
+        F.min("first_requested").alias("first_requested"), F.max("last_requested").alias("last_requested"),
+    )
 
 
 def requests_from_partials(state: DataFrame) -> DataFrame:
     """``(request_id, model_id, features, requested_at, conflict)`` per request.
 
     For a conflict, model_id and requested_at are kept only when every copy
-    agrees on them, and features is null.
+    agrees on them, and features is null.  The extremes of the whole payload show
+    whether all copies agree on its first field, model_id; requested_at, a later
+    field, needs extremes of its own.
     """
     conflict = ~_same(state["hi"], state["lo"], REQUEST_PAYLOAD)
     hi, lo = state["hi"], state["lo"]
@@ -195,7 +203,7 @@ def requests_from_partials(state: DataFrame) -> DataFrame:
         "request_id",
         F.when(~conflict | hi["model_id"].eqNullSafe(lo["model_id"]), hi["model_id"]).alias("model_id"),
         F.when(~conflict, hi["features"]).alias("features"),
-        F.when(~conflict | hi["requested_at"].eqNullSafe(lo["requested_at"]), hi["requested_at"]).alias("requested_at"),
+        F.when(F.col("first_requested") == F.col("last_requested"), F.col("last_requested")).alias("requested_at"),
         conflict.alias("conflict"),
     )
 

@@ -18,8 +18,8 @@ SPLIT_SEED = 42
 TRAIN_FRACTION = 0.7
 
 
-def validate_examples(current: DataFrame, d: int = 5) -> DataFrame:
-    """Normalise current examples and give each unusable row its first reason.
+def validate_examples(current: DataFrame, d: int = 5, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Normalise current examples and give each unusable row its first reason; columns to ``keep`` pass through.
 
     Reasons, in order: null_label, bad_label (not -1, 0 or +1), null_features,
     bad_length (neither d nor 2d), non_finite (a null, NaN or infinite element).
@@ -42,6 +42,7 @@ def validate_examples(current: DataFrame, d: int = 5) -> DataFrame:
         reason.alias("reason"),
         "features",
         "event_time",
+        *keep,
     )
 
 

@@ -91,6 +91,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("l_extendedprice", T.DoubleType()),
         T.StructField("l_discount", T.DoubleType()),
         T.StructField("l_tax", T.DoubleType()),
+        T.StructField("l_returnflag", T.StringType()),
+    ]),
+    "orders": T.StructType([
+        T.StructField("o_orderkey", T.LongType()),
+        T.StructField("o_custkey", T.LongType()),
+        T.StructField("o_orderpriority", T.StringType()),
+    ]),
+    "customer": T.StructType([
+        T.StructField("c_custkey", T.LongType()),
+        T.StructField("c_mktsegment", T.StringType()),
     ]),
     "embeddings": T.StructType([
         T.StructField("vec_id", T.LongType()),

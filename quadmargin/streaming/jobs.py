@@ -25,7 +25,8 @@ COMPACT_EVERY = 20
 REQUEST_STATE = (
     "request_id bigint, "
     "hi struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>, "
-    "lo struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>"
+    "lo struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>, "
+    "first_requested timestamp, last_requested timestamp"
 )
 LOG_STATE = (
     "prediction_id bigint, "
