@@ -10,18 +10,18 @@ all of that group's distinct scores into one task, and one model may serve
 most of the traffic.  Instead:
 
 1. count positives and negatives per (group, score)  – map-side combined;
-2. cut each group's scores into about ``buckets`` contiguous ranges, using
-   approximate quantiles of its distinct scores (one small row per group);
-3. total each bucket and turn the bucket totals into offsets with a window
-   over at most ``buckets`` rows per group;
-4. run the window inside each (group, bucket) and add the offset.
-
-The per-(group, score) counts feed three branches, so they are written once
-to the checkpoint folder; they are much smaller than the scored rows.
-
-No step holds more than one bucket of one group in a task.  The previous
-curve point of a threshold is ``(tp − pos_at, fp − neg_at)``, so the areas
-are plain sums over the table, without ordering.
+2. sort these counts into ranges over the whole table, as many as Spark needs for
+   their size, so that a large group gets many ranges and small ones share one;
+3. total each group's part of a range and turn the totals into offsets with a window
+   over one row per range;
+4. run the window inside each (group, range) and add the offset.
+
+The counts are written once before and once after they are dealt into ranges; they
+are much smaller than the scored rows.
+
+No step holds more than one range in a task.  The previous curve point of a threshold
+is ``(tp − pos_at, fp − neg_at)``, so the areas are plain sums over the table, without
+ordering.
 """
 
 from __future__ import annotations
@@ -32,9 +32,6 @@ from pyspark.sql import functions as F
 from quadmargin.functions.columns import finite_value
 from quadmargin.session import checkpointed
 
-DEFAULT_BUCKETS = 64
-
-
 def evaluation_rows(clean_log: DataFrame) -> DataFrame:
     """Rows with a known outcome (-1, 0 or +1) and a finite score; adds ``positive``."""
     label = F.col("label")
@@ -48,40 +45,36 @@ def threshold_table(
     keys: list[str],
     score: str = "score",
     positive: str = "positive",
-    buckets: int = DEFAULT_BUCKETS,
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Per (keys, threshold): tp, fp, pos_at, neg_at, rank (1 = highest), P and N of the group."""
+    """Per (keys, threshold): tp, fp, pos_at, neg_at, rank (1 = highest), P and N of the group.
+
+    ``ranges`` sets the number of ranges; without it, Spark's shuffle settings do.
+    """
     counts = checkpointed(rows.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.sum(F.col(positive).cast("long")).alias("pos_at"),
         F.sum((~F.col(positive)).cast("long")).alias("neg_at"),
     ))
-    probs = [k / buckets for k in range(1, buckets)]
-    cuts = (F.percentile_approx("threshold", probs, 10 * buckets) if probs
-            else F.array().cast("array<double>"))
-    bounds = counts.groupBy(*keys).agg(
-        cuts.alias("bounds"),
-        F.sum("pos_at").alias("P"),
-        F.sum("neg_at").alias("N"),
-    )
-    t = F.col("threshold")
-    bucketed = counts.join(bounds, on=keys, how="inner").select(
-        *keys, "threshold", "pos_at", "neg_at", "P", "N",
-        F.size(F.filter(F.col("bounds"), lambda x: x > t)).alias("bucket"),
-    )
-    totals = bucketed.groupBy(*keys, "bucket").agg(
+    order = [*keys, F.desc("threshold")]
+    dealt = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    dealt = checkpointed(dealt.withColumn("range", F.spark_partition_id()), "ranges of scores")
+    totals = dealt.groupBy(*keys, "range").agg(
         F.sum("pos_at").alias("bp"), F.sum("neg_at").alias("bn"), F.count(F.lit(1)).alias("bk")
     )
-    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "bucket",
+        *keys, "range",
         F.coalesce(F.sum("bp").over(before), F.lit(0)).alias("op"),
         F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("on"),
         F.coalesce(F.sum("bk").over(before), F.lit(0)).alias("ok"),
+        F.sum("bp").over(group).alias("P"),
+        F.sum("bn").over(group).alias("N"),
     )
-    within = Window.partitionBy(*keys, "bucket").orderBy(F.desc("threshold")).rowsBetween(
+    within = Window.partitionBy(*keys, "range").orderBy(F.desc("threshold")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return bucketed.join(offsets, on=[*keys, "bucket"], how="inner").select(
+    return dealt.join(offsets, on=[*keys, "range"], how="inner").select(
         *keys,
         "threshold",
         (F.sum("pos_at").over(within) + F.col("op")).alias("tp"),

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import finite_value, source_key, utc_day
-from quadmargin.operators import classification, curves, drift, merge
-from quadmargin.session import checkpointed
+from quadmargin.operators import classification, curves, drift, merge, summaries
+from quadmargin.session import checkpointed, work_folder
 from quadmargin.sources.tables import read_table
 
 MODEL = ["model_id"]
@@ -32,11 +32,7 @@ def _thresholds_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_model_threshold(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    # models is a small registry; its row count is measured before it is broadcast
-    thresholds = _thresholds_by_model(spark, data_dir)
-    if thresholds.count() <= 1_000_000:
-        thresholds = F.broadcast(thresholds)
-    return rows.join(thresholds, on="model_id", how="left").withColumn(
+    return rows.join(_thresholds_by_model(spark, data_dir), on="model_id", how="left").withColumn(
         "threshold", F.coalesce(F.col("threshold"), F.lit(0.0))
     )
 
@@ -215,9 +211,36 @@ def daily_auc(rows: DataFrame) -> DataFrame:
 
 
 def approx_area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area per model from at most 1000 quantile bins of its scores."""
-    binned = curves.binned_scores(_evaluation_rows(spark, data_dir), MODEL, bins=1000)
-    return curves.areas(curves.threshold_table(binned, MODEL), MODEL).select("model_id", "area_under_roc")
+    """ROC area per model from one small summary of its scores, without sorting them."""
+    found = summaries.summarise(_evaluation_rows(spark, data_dir), MODEL)
+    return found.select("model_id", summaries.area_under_roc().alias("area_under_roc"))
+
+
+def store_daily_summaries(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write one summary of scores and outcomes per model and UTC day to ``path``, a new folder."""
+    rows = _evaluation_rows(spark, data_dir).withColumn("day", utc_day(F.col("scored_at")))
+    summaries.summarise(rows, ["model_id", "day"]).write.parquet(path)
+
+
+def rolling_areas(daily: DataFrame, days: int) -> DataFrame:
+    """ROC area and counts of each model over every day and the ``days - 1`` before it, from daily summaries alone.
+
+    Only days with a summary of their own are reported.
+    """
+    ends = daily.select("model_id", F.col("day").alias("end"))
+    spread = daily.withColumn("end", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    found = summaries.merge(spread.join(ends, ["model_id", "end"]), ["model_id", "end"])
+    return found.select(
+        "model_id", F.col("end").alias("day"), (F.col("positives") + F.col("negatives")).alias("n"), "positives", "negatives",
+        summaries.area_under_roc().alias("area_under_roc"),
+    )
+
+
+def rolling_area_under_roc(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Ranking quality of each model over the last 28 days, for every day."""
+    path = path or work_folder(spark, "daily-summaries")
+    store_daily_summaries(spark, data_dir, path)
+    return rolling_areas(spark.read.parquet(path), 28)
 
 
 QUANTILE_PROBS = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quadmargin.estimator import SecondOrderSVC, SecondOrderSVCModel
 from quadmargin.functions.linalg import bilinear_score, bilinear_score_from_columns
+from quadmargin.session import checkpointed
 from quadmargin.operators import blocks, classification, curves, descent, hinge, prepare
 from quadmargin.operators.models import dense_models
 
@@ -196,7 +197,7 @@ F4 = [(3.0, 1.0), (2.0, 1.0), (2.0, -1.0), (1.0, 1.0), (0.0, -1.0), (-1.0, -1.0)
 def _table(spark, rows):
     df = spark.createDataFrame(rows, "score double, label double").select(
         F.lit(7).alias("g"), "score", (F.col("label") == 1.0).alias("positive"), "label")
-    return df, curves.threshold_table(df, ["g"], buckets=3)
+    return df, curves.threshold_table(df, ["g"], ranges=3)
 
 
 def test_threshold_table_and_curves(spark):
@@ -214,12 +215,12 @@ def test_threshold_table_and_curves(spark):
     assert pr0["recall"] == 0.0 and pr0["precision"] == 1.0
 
 
-def test_running_totals_do_not_depend_on_bucket_count(spark):
+def test_running_totals_do_not_depend_on_the_number_of_ranges(spark):
     rng = np.random.default_rng(5)
     rows = [(float(round(s, 2)), float(rng.choice([-1.0, 1.0]))) for s in rng.normal(size=400)]
     df, t1 = _table(spark, rows)
-    t2 = curves.threshold_table(df, ["g"], buckets=1)
-    t3 = curves.threshold_table(df, ["g"], buckets=97)
+    t2 = curves.threshold_table(df, ["g"], ranges=1)
+    t3 = curves.threshold_table(df, ["g"], ranges=97)
     a = sorted(tuple(r) for r in t1.collect())
     assert a == sorted(tuple(r) for r in t2.collect()) == sorted(tuple(r) for r in t3.collect())
     # ROC area equals the share of (positive, negative) pairs ranked right, ties counting half
@@ -229,6 +230,22 @@ def test_running_totals_do_not_depend_on_bucket_count(spark):
     assert curves.areas(t1, ["g"]).first()["area_under_roc"] == pytest.approx(pairs, abs=1e-12)
 
 
+def test_ranges_follow_the_size_of_a_group(spark):
+    rows = spark.range(20_000).select((F.col("id") % 20 == 0).alias("small"), F.col("id").cast("double").alias("score"), (F.col("id") % 3 == 0).alias("positive"))
+    seen = []
+
+    def watch(df, name="table"):
+        seen.append((df, name))
+        return checkpointed(df, name)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(curves, "checkpointed", watch)
+        table = curves.threshold_table(rows, ["small"], ranges=10)
+    sizes = [r["count"] for r in checkpointed(seen[-1][0]).groupBy("range").count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 3000
+    assert table.agg(F.max("rank")).first()[0] == 19_000
+
+
 @pytest.mark.parametrize("rows,roc,pr,best", [
     ([(4.0, 1.0), (3.0, -1.0), (2.0, -1.0), (1.0, 1.0)], None, None, 4.0),
     ([(0.0, 1.0), (0.0, -1.0), (0.0, -1.0), (0.0, -1.0)], 0.5, 0.25, None),
