@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quadmargin.operators import merge, prepare
 from quadmargin.session import work_folder
 from quadmargin.sources.tables import read_table
-from quadmargin.streaming.state import BatchStateTable
 
 D = 5  # length of one observation vector in the examples table
 
@@ -31,21 +30,15 @@ def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return current
 
 
-def examples_state(spark: SparkSession, path: str) -> BatchStateTable:
-    return BatchStateTable(spark, path, EXAMPLE_STATE, merge.merge_example_partials)
-
-
 def current_examples_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current-examples table: merged partial states, conflicts left out."""
-    state = examples_state(spark, path).read().drop("batch_id")
-    return merge.current_from_partials(merge.merge_example_partials(state))
+    """The current-examples table: all states written to ``path``, merged, conflicts left out."""
+    states = spark.read.schema(EXAMPLE_STATE).parquet(path)
+    return merge.current_from_partials(merge.merge_example_partials(states))
 
 
 def upsert_examples(deliveries: DataFrame, path: str) -> None:
-    """Apply deliveries to the current-examples table at ``path``, as a batch after those already there."""
-    table = examples_state(deliveries.sparkSession, path)
-    last = table.read().agg(F.max("batch_id")).first()[0]
-    table.write(merge.example_partials(deliveries), 0 if last is None else last + 1)
+    """Apply deliveries to the current-examples table at ``path``; applying them again changes nothing."""
+    merge.example_partials(deliveries).write.mode("append").parquet(path)
 
 
 def examples_current(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

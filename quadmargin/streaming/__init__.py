@@ -1,11 +1,9 @@
 """Structured Streaming jobs that keep merged tables current as deliveries arrive.
 
-Each job reads its table as a file stream with a fixed schema and handles
-every micro-batch in ``foreachBatch``: the batch is reduced to the same
-partial merge state that the batch jobs use (a max/min semilattice per key),
-written to ``<table>/batch_id=<n>/`` with overwrite.  Re-running a batch after
-a failure rewrites the same folder with the same rows, and the stream's
-checkpoint records which batches are committed, so a restart neither loses
-nor double-applies a batch.  Reading the table merges the partial states,
-which gives exactly the result of the batch job over all rows read so far.
+Each job reads its table as a file stream with a fixed schema and aggregates it to the same merge state that the batch
+jobs use (a max/min semilattice per key).  Spark keeps this state in its state store and hands over the keys that a
+micro-batch changes.  Their states are appended as plain Parquet, or their results are written per batch.  Reading a table
+of states merges them, which gives exactly the result of the batch job over all rows read so far.
+
+The state holds every key, so give large tables the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """

@@ -7,27 +7,19 @@ over one data folder into a fresh work folder and returns the final table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadmargin.functions.columns import utc_day
 from quadmargin.operators import curves, merge, models
 from quadmargin.plans import evaluation, serving
-from quadmargin.plans.examples import EXAMPLE_STATE, current_examples_table, examples_state
+from quadmargin.plans.examples import current_examples_table
 from quadmargin.plans.serving import scored_requests_table
 from quadmargin.session import work_folder
 from quadmargin.sources.tables import stream_table
-from quadmargin.streaming.state import BatchStateTable, run_stream
-
-# Merge the per-batch states into a new base every this many micro-batches.
-COMPACT_EVERY = 20
 
-REQUEST_STATE = (
-    "request_id bigint, "
-    "hi struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>, "
-    "lo struct<model_id:bigint, source:string, features:array<double>, requested_at:timestamp>, "
-    "first_requested timestamp, last_requested timestamp"
-)
 LOG_STATE = (
     "prediction_id bigint, "
     "hi struct<model_id:bigint, source:string, score:double, scored_at:timestamp>, "
@@ -38,22 +30,31 @@ LOG_STATE = (
 
 # ------------------------------------------------------------ examples
 
-def _maybe_compact(table: BatchStateTable, batch_id: int, every: int) -> None:
-    if every and batch_id > 0 and batch_id % every == 0:
-        table.compact(batch_id)
+def run_stream(changes: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand over every key whose merged state changes, micro-batch by micro-batch, until nothing more is available.
 
+    ``changes`` is a streaming aggregate.  Its state lives in Spark's state store under ``checkpoint``, so a restart
+    continues after the last committed batch, and a batch that failed half-way runs again with the same input, state and
+    number.  ``trigger(availableNow=True)`` keeps the source's batch limits, so a long backlog is cut into bounded batches.
+    """
+    query = (
+        changes.writeStream.outputMode("update").foreachBatch(handle_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
-def stream_examples_current(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
-                            max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    """Upsert every micro-batch of ``examples`` into the state table at ``state_path``."""
-    table = examples_state(spark, state_path)
-    stream = stream_table(spark, source_dir, "examples", max_files_per_trigger)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        table.write(merge.example_partials(df), batch_id)
-        _maybe_compact(table, batch_id, compact_every)
+def stream_examples_current(spark: SparkSession, source_dir: str, state_path: str, checkpoint: str,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Upsert every micro-batch of ``examples`` into the current-examples table at ``state_path``.
 
-    run_stream(stream, handle, checkpoint)
+    The table is plain Parquet to which changed states are appended.  Reading it merges them, and a state that was written
+    twice changes nothing.
+    """
+    changes = merge.example_partials(stream_table(spark, source_dir, "examples", max_files_per_trigger))
+    run_stream(changes, lambda df, _: df.write.mode("append").parquet(state_path), checkpoint)
 
 
 def streaming_examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,60 +66,48 @@ def streaming_examples_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ requests
 
-def stream_score_requests(spark: SparkSession, source_dir: str, model_dir: str, state_path: str,
-                          output_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                          compact_every: int = COMPACT_EVERY) -> None:
-    """Score requests per micro-batch; each batch rewrites the rows of the request ids it touched.
+def stream_score_requests(spark: SparkSession, source_dir: str, model_dir: str, output_path: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Score requests per micro-batch; each batch writes the rows of the request ids it touched.
 
-    The batch's partial states are stored, then merged with the earlier
-    states of the same request ids only (a semi-join), so a retry or a
-    conflicting copy in a later batch updates that request's row.
+    A retry or a conflicting copy in a later batch changes its request's state, and so its row.
     """
-    state = BatchStateTable(spark, state_path, REQUEST_STATE, merge.merge_request_partials)
     dense = serving.dense_models(spark, model_dir)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        partials = merge.request_partials(df)
-        state.write(partials, batch_id)
-        touched = spark.read.parquet(f"{state.path}/batch_id={batch_id}").select("request_id")
-        history = state.read(upto=batch_id).drop("batch_id")
-        merged = merge.merge_request_partials(history.join(touched, on="request_id", how="left_semi"))
-        scored = models.score_against_models(merge.requests_from_partials(merged), dense)
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        scored = models.score_against_models(merge.requests_from_partials(changed), dense)
         scored.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
-        _maybe_compact(state, batch_id, compact_every)
 
-    run_stream(stream_table(spark, source_dir, "score_requests", max_files_per_trigger), handle, checkpoint)
+    run_stream(merge.request_partials(stream_table(spark, source_dir, "score_requests", max_files_per_trigger)), handle, checkpoint)
 
 
 def streaming_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the request stream over ``data_dir`` with its stored models; return the scored table."""
     root = work_folder(spark, "stream-requests")
-    stream_score_requests(spark, data_dir, data_dir, f"{root}/state", f"{root}/output", f"{root}/checkpoint")
+    stream_score_requests(spark, data_dir, data_dir, f"{root}/output", f"{root}/checkpoint")
     return scored_requests_table(spark, f"{root}/output")
 
 
 # ------------------------------------------------------- daily metrics
 
 def stream_daily_metrics(spark: SparkSession, source_dir: str, state_path: str, output_path: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None,
-                         compact_every: int = COMPACT_EVERY) -> None:
+                         checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Maintain per (model_id, day) ROC areas from the prediction log stream.
 
-    A batch stores its partial log states, finds the (model, day) groups its
+    A batch appends its changed prediction states, finds the (model, day) groups its
     predictions belong to, re-merges all states of those groups' predictions
     and recomputes only those groups.  A late outcome therefore updates the
     day its score was served.
     """
-    state = BatchStateTable(spark, state_path, LOG_STATE, merge.merge_log_partials)
-
     def handle(df: DataFrame, batch_id: int) -> None:
-        state.write(merge.log_partials(df), batch_id)
-        history = state.read(upto=batch_id).drop("batch_id")
+        df.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(state_path)
+        written = spark.read.schema(f"{LOG_STATE}, batch long").parquet(state_path)
+        changed, history = written.where(F.col("batch") == batch_id).select("prediction_id").distinct(), written.drop("batch")
         clean = merge.clean_log_from_partials(merge.merge_log_partials(history)).withColumn(
             "day", utc_day(F.col("scored_at"))
         )
         # every (model, day) that any copy of a touched prediction names may change
-        touched = history.join(df.select("prediction_id").distinct(), on="prediction_id", how="left_semi")
+        touched = history.join(changed, on="prediction_id", how="left_semi")
         groups = touched.select(
             F.col("hi.model_id").alias("model_id"), utc_day(F.col("hi.scored_at")).alias("day")
         ).unionByName(touched.select(
@@ -132,9 +121,8 @@ def stream_daily_metrics(spark: SparkSession, source_dir: str, state_path: str,
             F.lit(None).cast("bigint").alias("negatives"), F.lit(None).cast("double").alias("area_under_roc"),
         )
         daily.unionByName(empty).write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
-        _maybe_compact(state, batch_id, compact_every)
 
-    run_stream(stream_table(spark, source_dir, "prediction_log", max_files_per_trigger), handle, checkpoint)
+    run_stream(merge.log_partials(stream_table(spark, source_dir, "prediction_log", max_files_per_trigger)), handle, checkpoint)
 
 
 def daily_metrics_table(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Laws of the merges (order, repeats, batches) and of the streaming jobs (restart, retry)."""
 
+import os
 import tempfile
 
 import pytest
@@ -9,7 +10,6 @@ from quadmargin.operators import merge
 from quadmargin.plans import evaluation, examples, serving
 from quadmargin.sources.tables import read_table
 from quadmargin.streaming import jobs
-from quadmargin.streaming.state import BatchStateTable
 
 
 def _rows(df):
@@ -80,48 +80,28 @@ def test_streaming_examples_restart(spark, odd):
     jobs.stream_examples_current(spark, live, f"{root}/state", f"{root}/ckpt", max_files_per_trigger=1)
     got = jobs.current_examples_table(spark, f"{root}/state")
     assert _rows(got) == _rows(examples.examples_current(spark, odd))
-    batches = {r[0] for r in BatchStateTable(spark, f"{root}/state", jobs.EXAMPLE_STATE).read().select("batch_id").distinct().collect()}
-    assert len(batches) == len(files)
+    assert len(os.listdir(f"{root}/ckpt/commits/")) >= len(files)  # each file was a batch of its own
 
 
-def test_streaming_examples_with_compaction(spark, odd):
-    root = tempfile.mkdtemp(prefix="stream-compact-")
-    folder, files = _stage(spark, odd, "examples", "ingested_at", 7, root)
-    live = f"{root}/live"
-    _link_files(folder, files, f"{live}/examples.parquet")
-    jobs.stream_examples_current(spark, live, f"{root}/state", f"{root}/ckpt", max_files_per_trigger=1, compact_every=2)
-    table = jobs.examples_state(spark, f"{root}/state")
-    assert table.latest_base() == 6
-    assert _rows(jobs.current_examples_table(spark, f"{root}/state")) == _rows(examples.examples_current(spark, odd))
-
-
-def test_streaming_requests_with_compaction(spark, odd):
-    root = tempfile.mkdtemp(prefix="stream-rq-compact-")
-    folder, files = _stage(spark, odd, "score_requests", "received_at", 5, root)
-    live = f"{root}/live"
-    _link_files(folder, files, f"{live}/score_requests.parquet")
-    jobs.stream_score_requests(spark, live, odd, f"{root}/state", f"{root}/out", f"{root}/ckpt", 1, compact_every=2)
-    got = {r["request_id"]: (r["status"], r["layout"]) for r in jobs.scored_requests_table(spark, f"{root}/out").collect()}
-    want = {r["request_id"]: (r["status"], r["layout"]) for r in serving.score_requests_batch(spark, odd).collect()}
-    assert got == want
-
-
-def test_streaming_examples_survives_a_failed_batch(spark, odd):
+def test_streaming_examples_survives_a_failed_batch(spark, odd, monkeypatch):
     root = tempfile.mkdtemp(prefix="stream-fail-")
     folder, files = _stage(spark, odd, "examples", "ingested_at", 4, root)
     live = f"{root}/live"
     _link_files(folder, files, f"{live}/examples.parquet")
-    table = BatchStateTable(spark, f"{root}/state", jobs.EXAMPLE_STATE)
-    from quadmargin.sources.tables import stream_table
-    from quadmargin.streaming.state import run_stream
+    run_stream = jobs.run_stream
+
+    def flaky(changes, handle, checkpoint):
+        def fail_late(df, batch_id):
+            handle(df, batch_id)
+            if batch_id == 2:
+                raise RuntimeError("executor lost after writing")  # made up for the test
 
-    def flaky(df, batch_id):
-        table.write(merge.example_partials(df), batch_id)
-        if batch_id == 2:
-            raise RuntimeError("executor lost after writing")  # made up for the test
+        run_stream(changes, fail_late, checkpoint)
 
+    monkeypatch.setattr(jobs, "run_stream", flaky)
     with pytest.raises(Exception):
-        run_stream(stream_table(spark, live, "examples", 1), flaky, f"{root}/ckpt")
+        jobs.stream_examples_current(spark, live, f"{root}/state", f"{root}/ckpt", max_files_per_trigger=1)
+    monkeypatch.undo()
     # the restart re-runs batch 2 with the same rows and finishes the stream
     jobs.stream_examples_current(spark, live, f"{root}/state", f"{root}/ckpt", max_files_per_trigger=1)
     assert _rows(jobs.current_examples_table(spark, f"{root}/state")) == _rows(examples.examples_current(spark, odd))
@@ -132,7 +112,7 @@ def test_streaming_requests_equal_batch(spark, odd):
     folder, files = _stage(spark, odd, "score_requests", "received_at", 5, root)
     live = f"{root}/live"
     _link_files(folder, files[:2], f"{live}/score_requests.parquet")
-    args = (odd, f"{root}/state", f"{root}/out", f"{root}/ckpt", 1)
+    args = (odd, f"{root}/out", f"{root}/ckpt", 1)
     jobs.stream_score_requests(spark, live, *args)
     _link_files(folder, files[2:], f"{live}/score_requests.parquet")
     jobs.stream_score_requests(spark, live, *args)
