@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmargin.llm.sampling import sample_each
+from quadmargin.llm.sampling import sample_each, text_place
 
 PASSAGE = 600  # bytes
 _WIDTH = 256  # hashed counts of neighbouring bytes
 _HIDDEN = 24
+PLACE = "_text_place"
 
 
 def _encode_passages(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -100,6 +101,11 @@ def _gradient(w: dict[str, np.ndarray], x: np.ndarray, begins: np.ndarray, y: np
     }
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts with their labels, in a form from which ``fit`` takes its sample without moving all texts."""
+    return docs.select(id_col, text_col, text_place(F.col(text_col)).alias(PLACE)).join(labels, id_col)
+
+
 def fit(
     docs: DataFrame, text_col: str = "text", label_col: str = "quality", sample: int = 6000, longest: int = 20_000,
     steps: int = 600, seed: int = 5,
@@ -111,8 +117,9 @@ def fit(
     texts and other labels are not used.  Without both labels the model gives the share of label 1 (or 0.5 without any)
     and says that it has not ``learned``.
     """
-    rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    chosen = sample_each(rows, "label", sample // 2, longest).toPandas().sort_values(["label", "text"])
+    place = F.col(PLACE) if PLACE in docs.columns else text_place(F.col(text_col))
+    rows = docs.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), place.alias("place"))
+    chosen = sample_each(rows, "label", sample // 2, longest, place=F.col("place")).toPandas().sort_values(["label", "text"])
     y = chosen["label"].to_numpy(np.float64)
     parts = [_encode_passages(part) for part in _by_size(list(chosen["text"]) or [""])]
     begins = np.concatenate([b + n for (_, b), n in zip(parts, np.cumsum([0] + [len(f) for f, _ in parts]), strict=False)])

@@ -81,7 +81,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels that are not held out."""
     docs = _table(spark, data_dir, "documents")
     labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit(quality.with_labels(docs, labels))
     scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_each(rows: DataFrame, group_col: str, size: int, longest: int, text_col: str = "text") -> DataFrame:
+def text_place(text: Column) -> Column:
+    """A number from 0 to 1 by a hash of the text."""
+    return F.shiftrightunsigned(F.xxhash64(text), 11) / F.lit(float(2**53))
+
+
+def sample_each(rows: DataFrame, group_col: str, size: int, longest: int, text_col: str = "text", place: Column | None = None) -> DataFrame:
     """About ``size`` distinct texts of every group, or all of a group with fewer: ``group_col`` and ``text_col``.
 
     A text of more than ``longest`` characters is read in a stretch of that length from its middle.  The choice depends
     only on hashes of the texts, so neither copies nor large groups take the place of others.  Null texts are left out.
+
+    ``rows`` that come from a join may bring the ``text_place`` of each text from before it.  Then Spark joins only these
+    numbers to count the texts, and afterwards only the texts that may be chosen.
     """
-    place = F.shiftrightunsigned(F.xxhash64(text_col), 11) / F.lit(float(2**53))
-    placed = rows.where(F.col(text_col).isNotNull()).select(group_col, text_col, place.alias("place"))
+    placed = rows.where(F.col(text_col).isNotNull()).select(group_col, text_col, (text_place(F.col(text_col)) if place is None else place).alias("place"))
     # the margin covers the error of the count, so that a group of up to `size` texts is whole
     shares = placed.groupBy(group_col).agg((1.25 * size / F.approx_count_distinct("place", 0.03)).alias("share"))
+    found = shares.collect()  # one row per group
     begin = F.greatest(F.lit(1), F.floor((F.length(text_col) - longest) / 2) + 1).cast("int")
-    near = placed.join(F.broadcast(shares), group_col).where("place <= share")
+    near = placed.where(F.col("place") <= max([r["share"] for r in found], default=0.0))
+    near = near.join(F.broadcast(rows.sparkSession.createDataFrame(found, shares.schema)), group_col).where("place <= share")
     return near.select(group_col, "place", F.substring(text_col, begin, F.lit(longest)).alias(text_col)).distinct().drop("place")
