@@ -11,15 +11,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_threshold_windows_are_split_by_bucket(spark, sf001):
+def test_threshold_windows_are_split_by_range(spark, sf001):
     rows = curves.evaluation_rows(evaluation.prediction_log_clean(spark, sf001))
     plan = _plan(curves.threshold_table(rows, ["model_id"]))
-    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
-    assert windows, plan
-    # every window over thresholds is partitioned by the bucket as well as the model;
-    # only the tiny window over bucket totals is partitioned by the model alone
-    by_model_only = [w for w in windows if "bucket" not in w]
-    assert len(by_model_only) <= 1
+    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    by_score = [part for part, order in windows if "threshold" in order]
+    # windows over scores are partitioned by the range as well as the model; others see one row per range
+    assert by_score and all("range" in part for part in by_score), plan
 
 
 def test_request_scoring_broadcasts_the_measured_model_table(spark, sf001):
