@@ -181,7 +181,8 @@ def encode_and_decode(text: Column, model_path: str | None = None, end_id: bool
     def run(texts: pa.Array) -> pa.Array:
         encoder = _encoder(path)
         ids = _ids_of(texts, encoder, end_id)
-        decoded = pa.array([encoder.library.decode(row.values.to_pylist()) for row in ids], pa.string())
+        values, ends = ids.values.to_numpy(), ids.offsets.to_numpy().tolist()
+        decoded = pa.array([encoder.library.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
