@@ -173,10 +173,7 @@ def fit_lbfgs_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms_frame(spark, _fit_lbfgs(paired_training_rows(spark, data_dir), PAIR_D, False))
 
 
-def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quadratic descent fit per source, all sources advanced by the same job each step."""
-    rows = quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1")
-    fits = blocks.descent_by_group(rows, "source_key", D, **GD_SETTINGS)
+def _terms_by_source(fits: DataFrame) -> DataFrame:
     in_a = F.col("k") < D * D
     return fits.select("source_key", F.posexplode("weights").alias("k", "value")).select(
         "source_key", F.when(in_a, "A").otherwise("b").alias("term"), F.when(in_a, F.floor(F.col("k") / D).cast("int")).alias("i"),
@@ -184,6 +181,34 @@ def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_gd_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quadratic descent fit per source."""
+    rows = quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1")
+    return _terms_by_source(blocks.descent_by_group(rows, "source_key", D, **GD_SETTINGS))
+
+
+def _quasi_newton_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = quadratic_training_rows(spark, data_dir).select("source_key", "y", "x1")
+    return blocks.quasi_newton_by_group(rows, "source_key", D, **LBFGS_SETTINGS)
+
+
+def fit_lbfgs_per_source(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One quadratic quasi-Newton fit per source.
+
+    The fits are written to ``path`` (a new folder, by default under the checkpoint root) with each source's objective,
+    iterations and reason to stop.
+    """
+    path = path or work_folder(spark, "fits-by-source")
+    fits = _quasi_newton_fits(spark, data_dir)
+    fits.write.parquet(path)
+    return _terms_by_source(spark.read.schema(fits.schema).parquet(path))
+
+
+def lbfgs_summary_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, final objective, iterations and reason to stop of every source's quasi-Newton fit."""
+    return _quasi_newton_fits(spark, data_dir).select("source_key", "n", "objective", "iterations", "stop_reason")
+
+
 def fit_gd_mixed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """One descent fit on quadratic and paired examples together; each block of 5 is scaled."""
     _, stats = quadratic_data(spark, data_dir)
