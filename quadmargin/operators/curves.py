@@ -177,6 +177,26 @@ def areas(table: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def area_with_variance(table: DataFrame, keys: list[str]) -> DataFrame:
+    """(``keys``, ``area``, ``variance``): the area under the ROC curve with its sampling variance.
+
+    A row's placement is the share of rows of the other class that it is ranked rightly against, ties counting half.  The
+    area is the mean placement of the positives.  Its variance adds up the variances of both classes' placements, each
+    divided by the number of rows of that class.  Groups with fewer than two rows of a class are left out.
+    """
+    lower = (F.col("N") - F.col("fp") + F.col("neg_at") / 2) / F.col("N")
+    higher = (F.col("tp") - F.col("pos_at") / 2) / F.col("P")
+    placed = table.where("P >= 2 and N >= 2").withColumns({"lower": lower, "higher": higher})
+    area = placed.groupBy(*keys).agg((F.sum(F.col("pos_at") * F.col("lower")) / F.max("P")).alias("area"))
+
+    def variance(count: str, placement: str, rows: str) -> Column:
+        apart = F.col(placement) - F.col("area")  # both classes have the same mean placement
+        return F.sum(F.col(count) * apart * apart) / (F.max(rows) - 1) / F.max(rows)
+
+    spread = variance("pos_at", "lower", "P") + variance("neg_at", "higher", "N")
+    return placed.join(area, keys).groupBy(*keys).agg(F.max("area").alias("area"), spread.alias("variance"))
+
+
 def binned_scores(rows: DataFrame, keys: list[str], bins: int = 1000, score: str = "score") -> DataFrame:
     """Replace each score by the index of its quantile bin within its group (at most ``bins``).
 

@@ -86,23 +86,25 @@ def gradient_descent(
     tol: float = 1e-9,
     gradient: str = "exact",
     sums_of: Callable[..., PassSums] = pass_sums,
+    start: FitResult | None = None,
+    after_step: Callable[[FitResult], None] | None = None,
 ) -> FitResult:
     """Full-batch descent over persisted ``(y, x1, x2)`` rows; one aggregate per step.
 
-    ``sums_of(rows, A, b, d)`` makes the pass, for rows of another form.
+    ``sums_of(rows, A, b, d)`` makes the pass, for rows of another form.  ``start`` continues from the weights and the
+    step number of an earlier fit, up to step ``max_iter``.  ``after_step`` gets the state after every step; a fit that
+    starts from such a state on the same rows ends like one that never stopped.
     """
     if gradient not in ("exact", "damped"):
         raise ValueError(f"gradient must be 'exact' or 'damped', not {gradient!r}")
     damped = gradient == "damped"
-    A = np.zeros((d, d))
-    b = 0.0
-    history: list[float] = []
-    reason = "max_iter"
-    steps = 0
+    start = start or FitResult(np.zeros((d, d)), 0.0)
+    A, b, steps, reason = start.A, start.b, start.iterations, start.stop_reason
+    history = list(start.objective_history)
     sums = sums_of(rows, A, b, d)
     if sums.n == 0:
         raise ValueError("cannot fit on an empty table")
-    for t in range(1, max_iter + 1):
+    for t in range(steps + 1, max_iter + 1) if reason == "max_iter" else ():
         history.append(sums.objective(A, reg_param))
         A_new, b_new = _step(A, b, sums, t, step_size, reg_param, damped)
         steps = t
@@ -113,6 +115,9 @@ def gradient_descent(
             raise ValueError(f"the objective is not finite after step {t}: null or non-finite values, or too large a step")
         if done:
             reason = "converged"
+        if after_step:
+            after_step(FitResult(A, b, list(history), steps, reason, sums.n))
+        if done:
             break
     history.append(sums.objective(A, reg_param))
     return FitResult(A, b, history, steps, reason, sums.n)

@@ -79,19 +79,23 @@ def merge_example_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def _per_example(state: DataFrame) -> DataFrame:
+def _per_example(state: DataFrame, *by: str) -> DataFrame:
     """Reduce merged key states to one row per example: winner, conflict flag, smallest source."""
-    return state.groupBy("example_id").agg(
+    return state.groupBy(*by, "example_id").agg(
         F.max(F.struct("revision", "ingested_at", "top")).alias("hi"),
         F.max(F.col("top.fp") != F.col("fp_lo")).alias("conflict"),
         F.min("min_source_key").alias("min_source_key"),
     )
 
 
-def current_from_partials(state: DataFrame) -> DataFrame:
-    """Current rows of a merged key state, conflicts left out, in the examples schema."""
-    ex = _per_example(state)
+def current_from_partials(state: DataFrame, *by: str) -> DataFrame:
+    """Current rows of a merged key state, conflicts left out, in the examples schema.
+
+    With columns ``by``, such as a period, the states of each value are merged among themselves.
+    """
+    ex = _per_example(state, *by)
     return ex.where(~F.col("conflict")).select(
+        *by,
         "example_id",
         F.col("hi.top.source").alias("source"),
         F.col("hi.revision").alias("revision"),

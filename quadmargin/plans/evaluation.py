@@ -301,3 +301,17 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.population_stability(
         rows.select("model_id", utc_day(F.col("scored_at")).alias("day"), "score"), MODEL
     )
+
+
+def model_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two models, whether their areas under the ROC curve differ by more than chance.
+
+    Models with fewer than two positives or two negatives are left out.  See ``curves.area_with_variance``.
+    """
+    areas = curves.area_with_variance(curves.threshold_table(_evaluation_rows(spark, data_dir), MODEL), MODEL)
+    areas = checkpointed(areas, "areas")  # one row per model
+    other = areas.select(F.col("model_id").alias("other_id"), F.col("area").alias("other_area"), F.col("variance").alias("other_variance"))
+    both = areas.join(other, F.col("model_id") < F.col("other_id"))
+    both = both.withColumn("difference", F.col("area") - F.col("other_area")).withColumn("std_error", F.sqrt(F.col("variance") + F.col("other_variance")))
+    return both.select("model_id", "other_id", "area", "other_area", "difference", "std_error",
+                       F.when(F.col("std_error") > 0, F.col("difference") / F.col("std_error")).alias("z"))
