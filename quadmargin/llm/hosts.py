@@ -4,7 +4,7 @@ Bad-page counts are shrunk down a tree: all pages, public suffix (``com``), regi
 (``example.com``), host (``blog.example.com``).  Each node's bad rate has a beta prior centred on its parent's
 estimate; how strongly it pulls is estimated from how much the nodes of that level differ (empirical Bayes).
 A host with few pages so follows its domain, and one with many its own record.  A page is blocked when even
-the lower bound of its host's bad rate is above a limit.  Everything is a column expression or a join.
+the lower bound of its host's bad rate is well above the rate of all pages.  Everything is a column expression or a join.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def _shrink(level: DataFrame) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame, url: str = "url", bad: str = "bad", z: float = 1.645) -> DataFrame:
-    """One row per host: ``pages``, ``bad``, posterior mean ``rate`` of bad pages, and its lower bound ``at_least``.
+    """One row per host: ``pages``, ``bad``, posterior mean ``rate`` of bad pages, its lower bound ``at_least``, and
+    ``odds_ratio``, the odds of a bad page at that bound divided by those over all pages.
 
     ``outcomes`` has one row per labelled page (``bad`` true, false, or null for unknown, which counts as no
     page).  Repeated rows count each time.  ``z`` is the bound's distance in posterior standard deviations.
@@ -91,25 +92,27 @@ def host_reputation(outcomes: DataFrame, url: str = "url", bad: str = "bad", z:
     domains = _shrink(hosts.groupBy("suffix", "domain").agg(*sums).join(suffixes.select("suffix", F.col("rate").alias("above")), "suffix"))
     found = _shrink(hosts.join(domains.select("suffix", "domain", F.col("rate").alias("above")), ["suffix", "domain"]))
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("pages") + F.col("strength") + 1))
-    return found.select("host", "pages", "bad", "rate", F.greatest(F.col("rate") - z * spread, F.lit(0.0)).alias("at_least"))
+    found = found.withColumn("at_least", F.greatest(F.col("rate") - z * spread, F.lit(0.0)))
+    odds_ratio = F.col("at_least") / (1 - F.col("at_least")) * (1 - overall) / overall
+    return found.select("host", "pages", "bad", "rate", "at_least", odds_ratio.alias("odds_ratio"))
 
 
 def judge_urls(
-    pages: DataFrame, reputation: DataFrame, rules: list[tuple[str, str]], url: str = "url", limit: float = 0.5,
+    pages: DataFrame, reputation: DataFrame, rules: list[tuple[str, str]], url: str = "url", limit: float = 2.0,
 ) -> DataFrame:
-    """``pages`` with ``host``, ``path``, ``rule``, ``at_least`` and ``verdict`` (``allow`` or ``block``).
+    """``pages`` with ``host``, ``path``, ``rule``, ``at_least``, ``odds_ratio`` and ``verdict`` (``allow`` or ``block``).
 
-    The longest fitting rule decides; without one, a host is blocked when ``at_least`` is above ``limit``.  Hosts
+    The longest fitting rule decides; without one, a host is blocked when its ``odds_ratio`` is above ``limit``.  Hosts
     without labelled pages are allowed.  Null urls and urls without ``://`` have an empty host and path.  Columns of
     these names already in ``pages`` are replaced.  Every row is kept.
     """
-    kept = pages.drop("host", "path", "rule", "at_least", "verdict")
+    kept = pages.drop("host", "path", "rule", "at_least", "odds_ratio", "verdict")
     judged = kept.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     # written first, so that a host with very many pages can be split by the join
-    known = checkpointed(reputation.select("host", "at_least"), "reputation")
+    known = checkpointed(reputation.select("host", "at_least", "odds_ratio"), "reputation")
     judged = judged.join(known, "host", "left").withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    own = F.when(F.col("at_least") > limit, "block").otherwise("allow")
+    own = F.when(F.col("odds_ratio") > limit, "block").otherwise("allow")
     return judged.select(
-        *kept.columns, "host", "path", F.col("_rule.rule").alias("rule"), "at_least",
+        *kept.columns, "host", "path", F.col("_rule.rule").alias("rule"), "at_least", "odds_ratio",
         F.coalesce("_rule.verdict", own).alias("verdict"),
     )

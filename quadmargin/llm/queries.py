@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadmargin.llm import divergence, hamming, hosts, jaccard, language, mixing, nearest, pieces, quality, token_store
+from quadmargin.llm import divergence, hamming, hosts, jaccard, language, mixing, nearest, page_quality, pieces, quality, token_store
 from quadmargin.session import work_folder
 
 # Manual decisions about urls, before any reputation.
 URL_RULES = [
     ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"),
 ]
-SIGN_SHARE = 0.03  # share of stray signs in a page's text above which the page counts as bad
 GOOD_QUALITY = 0.7
 
 
@@ -33,18 +32,16 @@ def predict_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def page_outcomes(pages: DataFrame) -> DataFrame:
-    """``url`` and ``bad``: whether stray signs make up much of a page's text (null without a text)."""
-    text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&\w+;", " ")
-    signs = F.length(text) - F.length(F.translate(text, "*#%$|!~^=", ""))
-    return pages.select("url", (signs / F.nullif(F.length(text), F.lit(0)) > SIGN_SHARE).alias("bad"))
-
-
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on the url of every page, by rule or by the reputation of its host."""
+    """Verdict on the url of every page, by rule or by the reputation of its host.
+
+    Which pages are bad is learned from the quality labels of documents.  Without labels every host is allowed.
+    """
+    labelled = _table(spark, data_dir, "documents").join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
+    weights = page_quality.fit_bad_text(labelled)
     pages = _table(spark, data_dir, "pages")
-    reputation = hosts.host_reputation(page_outcomes(pages))
-    return hosts.judge_urls(pages.select("page_id", "url"), reputation, URL_RULES).drop("url")
+    outcomes = pages.select("url", page_quality.is_bad(page_quality.visible_text(F.col("html")), weights).alias("bad"))
+    return hosts.judge_urls(pages.select("page_id", "url"), hosts.host_reputation(outcomes), URL_RULES).drop("url")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
