@@ -40,7 +40,9 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = _table(spark, data_dir, "documents").join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
     weights = page_quality.fit_bad_text(labelled)
     pages = _table(spark, data_dir, "pages")
-    outcomes = pages.select("url", page_quality.is_bad(page_quality.visible_text(F.col("html")), weights).alias("bad"))
+    # a column of its own, so that the text is taken from each page once and not for every share
+    texts = pages.select("url", page_quality.visible_text(F.col("html")).alias("text"))
+    outcomes = texts.select("url", page_quality.is_bad(F.col("text"), weights).alias("bad"))
     return hosts.judge_urls(pages.select("page_id", "url"), hosts.host_reputation(outcomes), URL_RULES).drop("url")
 
 
