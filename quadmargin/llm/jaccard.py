@@ -7,7 +7,8 @@
 4. Links form the final groups.
 
 Step 3 adds up links where it finds them and passes on only each document's count and group, never the pairs.  A
-large group is cut into blocks, and every pair of blocks is a task of its own.
+large group is cut into blocks, and every pair of blocks is compared on its own.  A text is sent only to blocks that hold
+another with one of its bands, so a chain of texts that share a frame costs no more than the bands they share.
 """
 
 from __future__ import annotations
@@ -145,6 +146,16 @@ def _compare(threshold: float, n: int):
     return run
 
 
+def blocks_met(bands: DataFrame, sides: DataFrame) -> DataFrame:
+    """Every block (``other``) that holds a node with one of a ``node``'s bands, its own block included.
+
+    ``bands`` holds (``node``, ``band``) and ``sides`` the block (``side``) of each node; nodes without one are left out.
+    """
+    held = bands.join(sides, "node").distinct()
+    blocks = held.select("band", F.col("side").alias("other")).distinct()
+    return held.select("node", "band").join(blocks, "band").select("node", "other").distinct()
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, n: int = 5) -> DataFrame:
     """One row per document: ``id_col``, ``row``, ``class_id``, ``copy_id`` and ``links``.
 
@@ -173,8 +184,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.col("component").alias("block_group"), "node", "copies", F.col("first.id").alias("id"), F.col("first.row").alias("row"), side.alias("side"), "blocks")
     )
     members = checkpointed(members, "members")
-    placed = members.join(texts, (members["id"].eqNullSafe(texts["id"])) & (members["row"] == texts["row"])).select(
-        "block_group", "node", "copies", "side", "text", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = blocks_met(bands.join(shared.select("band"), "band"), members.where("blocks > 1").select("node", "side"))
+    placed = members.join(texts, (members["id"].eqNullSafe(texts["id"])) & (members["row"] == texts["row"])).join(met, "node", "left").select(
+        "block_group", "node", "copies", "side", "text", F.coalesce("other", "side").alias("other"))
     placed = placed.select("block_group", F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"), "side", "node", "copies", "text")
     compared = placed.repartition("block_group", "x", "y").sortWithinPartitions("block_group", "x", "y")
     found = checkpointed(compared.mapInPandas(_compare(threshold, n), "node long, links long, root long"), "links")

@@ -78,6 +78,18 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 8)
     found = jaccard.near_duplicates(docs_of(spark, texts)).collect()
     assert {r.links for r in found} == {39} and {r.class_id for r in found} == {0}
+    # texts around a common frame: many share a band, few are similar
+    frame = [f"f{i}" for i in range(100)]
+    texts = [" ".join(frame + [f"own{k // 2}x{i}" for i in range(60)] + [f"{k}"]) for k in range(60)]
+    found = jaccard.near_duplicates(docs_of(spark, texts)).collect()
+    assert {(r.doc_id, r.links, r.class_id) for r in found} == {(k, 1, k // 2 * 2) for k in range(60)}
+
+
+def test_texts_meet_only_blocks_that_share_a_band(spark):
+    chain = [(node, band) for node in range(50) for band in (node, node + 1)] * 2
+    bands, sides = spark.createDataFrame(chain, "node long, band long"), spark.createDataFrame([(k, k) for k in range(49)], "node long, side long")
+    found = {tuple(r) for r in jaccard.blocks_met(bands, sides).collect()}
+    assert found == {(a, b) for a in range(49) for b in range(49) if abs(a - b) < 2}
 
 
 def test_nearest_equal_brute_force(spark):
