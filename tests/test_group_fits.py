@@ -71,3 +71,14 @@ def test_fits_by_source_are_complete_and_symmetric(spark, sf0001):
     a = terms[terms.term == "A"]
     both = a.merge(a, left_on=["source_key", "i", "j"], right_on=["source_key", "j", "i"])
     assert len(both) == len(a) and np.abs(both.value_x - both.value_y).max() < 1e-9
+
+
+def test_a_pass_over_large_groups_leaves_their_blocks_in_place(spark, capsys):
+    packed = spark.createDataFrame([("a", [1.0, 1.0, 2.0]), ("a", [2.0, -1.0, 1.0])], "_group string, block array<double>")
+    models = spark.createDataFrame([("a", [0.0, 0.0])], "_group string, weights array<double>")
+    sums = blocks.block_sums(F.col("block"), F.col("weights"), 1, paired=False)
+    found = blocks._sums_by_group(packed, models, sums).agg(F.sum(F.col("sums")[4]).alias("rows"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the sums
+    assert found.first().rows == 3
