@@ -165,7 +165,8 @@ class SecondOrderSVC(Estimator, _SVCParams, DefaultParamsWritable, DefaultParams
             if r["least"] != r["most"]:
                 raise ValueError("vector lengths vary; set numFeatures")
             d = r["least"]
-        if d == 0 or rows.where(~F.col("x.size").isin(d, 2 * d)).limit(1).count():
+        ends = {r["least"], r["most"]}
+        if d == 0 or not ends <= {d, 2 * d} or len(ends) > 1 and rows.where(~F.col("x.size").isin(d, 2 * d)).limit(1).count():
             raise ValueError(f"vector lengths must be {d} or {2 * d}")
         return sparse.split_entries(rows, d, paired=r["most"] > d), d
 
@@ -173,7 +174,7 @@ class SecondOrderSVC(Estimator, _SVCParams, DefaultParamsWritable, DefaultParams
         solver = self.getOrDefault("solver")
         is_sparse = solver == "gd" and not self.isDefined("rightCol") and isinstance(df.schema[self.getFeaturesCol()].dataType, VectorUDT)
         rows, d = self.sparse_training_rows(df) if is_sparse else self.training_rows(df)
-        cached = materialize(rows)
+        cached = materialize(rows, packed=solver == "gd")
         try:
             if solver == "gd":
                 result = descent.gradient_descent(

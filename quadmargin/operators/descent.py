@@ -133,12 +133,13 @@ def shared_gradient_descent(
     tol: float = 1e-9,
     gradient: str | dict = "exact",
     view: Callable | None = None,
+    view_of: Callable | None = None,
 ) -> dict:
     """Descent for several named ``models`` that all train on every row, such as one per λ of a sweep.
 
     The rows are read once per step for all of them.  Each model keeps its own
     weights and stopping test.  ``reg_param`` and ``gradient`` may be mappings
-    from model to its own setting.  With a ``view`` each model sees the rows its own way (see
+    from model to its own setting.  With a ``view`` each model, or each ``view_of`` it, sees the rows its own way (see
     ``quadmargin.operators.hinge.shared_pass_sums``).  For one model per group of rows see
     ``quadmargin.operators.blocks.descent_by_group``.
     """
@@ -161,7 +162,7 @@ def shared_gradient_descent(
     for g in models:
         state[g] = {"A": np.zeros((d, d)), "b": 0.0, "history": [], "t": 0}
     running = list(models)
-    sums = shared_pass_sums(rows, weights(running), d, view)
+    sums = shared_pass_sums(rows, weights(running), d, view, view_of)
     t = 0
     while running:
         t += 1
@@ -181,7 +182,7 @@ def shared_gradient_descent(
                 finished.append(g)
             else:
                 next_running.append(g)
-        sums = shared_pass_sums(rows, weights(next_running + finished), d, view)
+        sums = shared_pass_sums(rows, weights(next_running + finished), d, view, view_of)
         for g in finished:
             st = state[g]
             st["history"].append(sums[g].objective(st["A"], lam(g)))

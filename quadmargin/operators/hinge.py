@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quadmargin.batches import PACKED, unpack_batches
 from quadmargin.functions.linalg import bilinear_score
 
 # Largest number of per-task partial sums (tasks × groups × (d² + 4)) collected
@@ -101,38 +102,59 @@ def _expression_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, group_col
     return weighted.agg(*aggs)
 
 
+# Up to this many products of two positions, all of a batch are held at once and serve every model.
+PRODUCTS_HELD = 64
+
+
+def batch_sums(y: np.ndarray, x1: np.ndarray, x2: np.ndarray, weights: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """For each model (``weights[k]``, ``biases[k]``) the sums over a batch: ``d²`` of G, then gb, loss, active rows and rows."""
+    models, d = len(biases), x1.shape[1]
+    held = d * d <= PRODUCTS_HELD
+    if held:
+        products = (x1[:, :, None] * x2[:, None, :]).reshape(len(y), d * d)
+        scores = weights.reshape(models, d * d) @ products.T
+    else:
+        scores = np.stack([np.einsum("ni,ni->n", x1 @ a, x2) for a in weights])
+    margin = (scores + biases[:, None]) * y
+    active = margin < 1.0
+    w = np.where(active, -y, 0.0)
+    g = w @ products if held else np.stack([((x1 * v[:, None]).T @ x2).ravel() for v in w])
+    rest = [w.sum(axis=1), np.where(active, 1.0 - margin, 0.0).sum(axis=1), active.sum(axis=1), np.full(models, len(y))]
+    return np.column_stack([g, *rest])
+
+
+def _numbers(column: pa.Array, rows: int) -> np.ndarray:
+    """Values of a column, as a matrix with ``rows`` rows when it holds vectors."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _training_columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    x2 = "x2" if "x2" in batch.schema.names else "x1"
+    return [_numbers(batch.column(c), batch.num_rows).astype(float, copy=False) for c in ("y", "x1", x2)]
+
+
+def _read_columns(rows: DataFrame) -> DataFrame:
+    """The columns that a pass reads; packed rows hold no others."""
+    return rows if PACKED in rows.columns else rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else []))
+
+
 def _arrow_partials(rows: DataFrame, A: np.ndarray, b: float, d: int) -> DataFrame:
     """Per-batch partial sums as rows ``(pos, value)``; pos < d² is G, then gb, loss, active, n."""
     A = np.asarray(A, dtype=float)
     width = d * d + 4
 
     def partial(batches):
-        import numpy as np
-        import pyarrow as pa
-
         acc = np.zeros(width)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
-            x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-                  if "x2" in batch.schema.names else x1)
-            s = ((x1 @ A) * x2).sum(axis=1) + b
-            m = y * s
-            act = m < 1.0
-            w = np.where(act, -y, 0.0)
-            acc[: d * d] += ((x1 * w[:, None]).T @ x2).ravel()
-            acc[d * d] += w.sum()
-            acc[d * d + 1] += np.where(act, 1.0 - m, 0.0).sum()
-            acc[d * d + 2] += act.sum()
-            acc[d * d + 3] += len(y)
+        for batch in unpack_batches(batches):
+            acc += batch_sums(*_training_columns(batch), A[None], np.array([b]))[0]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(width, dtype=np.int32)), pa.array(acc)], names=["pos", "value"]
         )
 
     schema = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("value", T.DoubleType())])
-    return rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, schema)
+    return _read_columns(rows).mapInArrow(partial, schema)
 
 
 def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "arrow") -> PassSums:
@@ -167,80 +189,48 @@ def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int, engine: str = "a
 PASS_COEFFICIENTS = 2_000_000
 
 
-def _shared_partials(rows: DataFrame, weights: np.ndarray, biases: np.ndarray, d: int) -> DataFrame:
-    """Partial sums per (model index, position) of models that share their rows, one NumPy pass per batch."""
-    width, models = d * d + 4, len(biases)
-
-    def partial(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        acc = np.zeros((models, width))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            y = batch.column("y").to_numpy(zero_copy_only=False).astype(float)
-            x1 = batch.column("x1").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            x2 = (batch.column("x2").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-                  if "x2" in batch.schema.names else x1)
-            m = y * (((x1 @ weights) * x2).sum(axis=2) + biases[:, None])
-            act = m < 1.0
-            w = np.where(act, -y, 0.0)
-            acc[:, : d * d] += ((x1[None] * w[:, :, None]).transpose(0, 2, 1) @ x2).reshape(models, d * d)
-            acc[:, d * d] += w.sum(axis=1)
-            acc[:, d * d + 1] += np.where(act, 1.0 - m, 0.0).sum(axis=1)
-            acc[:, d * d + 2] += act.sum(axis=1)
-            acc[:, d * d + 3] += len(y)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(np.arange(models, dtype=np.int32), width)),
-             pa.array(np.tile(np.arange(width, dtype=np.int32), models)), pa.array(acc.ravel())],
-            names=["g", "pos", "value"],
-        )
-
-    return rows.select("y", "x1", *(["x2"] if "x2" in rows.columns else [])).mapInArrow(partial, "g int, pos int, value double")
-
-
-def _viewed_partials(rows: DataFrame, names: list, weights: np.ndarray, biases: np.ndarray, d: int, view: Callable) -> DataFrame:
-    """As ``_shared_partials``, for models that see the rows in different ways."""
-    width = d * d + 4
+def _shared_partials(
+    rows: DataFrame, names: list, weights: np.ndarray, biases: np.ndarray, d: int, view: Callable | None, view_of: Callable | None,
+) -> DataFrame:
+    """Partial sums per (model index, position) of models that share their rows; each view of a batch is made once."""
+    width, seen = d * d + 4, {}
+    for k, name in enumerate(names):
+        seen.setdefault(name if view_of is None else view_of(name), []).append(k)
 
     def partial(batches):
         acc = np.zeros((len(names), width))
-        for batch in batches:
-            columns = {}
-            for name, column in zip(batch.schema.names, batch.columns, strict=True):
-                is_vector = pa.types.is_list(column.type)
-                columns[name] = (column.flatten() if is_vector else column).to_numpy(zero_copy_only=False)
-                if is_vector:
-                    columns[name] = columns[name].reshape(batch.num_rows, -1)
-            for k, name in enumerate(names):
-                y, x = view(columns, name)
-                margin = y * (((x @ weights[k]) * x).sum(axis=1) + biases[k])
-                active = margin < 1.0
-                w = np.where(active, -y, 0.0)
-                acc[k, : d * d] += ((x * w[:, None]).T @ x).ravel()
-                acc[k, d * d :] += w.sum(), np.where(active, 1.0 - margin, 0.0).sum(), active.sum(), len(y)
+        for batch in unpack_batches(batches):
+            if view is None:
+                acc += batch_sums(*_training_columns(batch), weights, biases)
+                continue
+            columns = {c: _numbers(batch.column(c), batch.num_rows) for c in batch.schema.names}
+            for key, models in seen.items():
+                y, x = view(columns, key)
+                acc[models] += batch_sums(y, x, x, weights[models], biases[models])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.arange(len(names), dtype=np.int32), width)),
              pa.array(np.tile(np.arange(width, dtype=np.int32), len(names))), pa.array(acc.ravel())],
             names=["g", "pos", "value"],
         )
 
-    return rows.mapInArrow(partial, "g int, pos int, value double")
+    return (rows if view else _read_columns(rows)).mapInArrow(partial, "g int, pos int, value double")
 
 
-def shared_pass_sums(rows: DataFrame, weights: dict, d: int, view: Callable | None = None) -> dict:
+def shared_pass_sums(
+    rows: DataFrame, weights: dict, d: int, view: Callable | None = None, view_of: Callable | None = None,
+) -> dict:
     """One pass for several models ``{name: (A, b)}`` that all train on the same ``(y, x1, x2)`` rows.
 
     With a ``view`` the rows may have any columns without nulls, and ``view(columns, name)`` gives the labels and the
-    vectors that the model called ``name`` is trained on, from arrays of the columns' values.
+    vectors that the model called ``name`` is trained on, from arrays of the columns' values.  Where several models see the
+    rows alike, ``view_of(name)`` names what they share, and ``view`` gets that instead.
     """
     names, width, out = list(weights), d * d + 4, {}
     size = max(1, PASS_COEFFICIENTS // (d * d + 1))
     for part in (names[i : i + size] for i in range(0, len(names), size)):
         a = np.stack([np.asarray(weights[k][0], dtype=float) for k in part])
         b = np.array([float(weights[k][1]) for k in part])
-        partials = _viewed_partials(rows, part, a, b, d, view) if view else _shared_partials(rows, a, b, d)
+        partials = _shared_partials(rows, part, a, b, d, view, view_of)
         if rows.rdd.getNumPartitions() * len(part) * width > DIRECT_PARTIALS_MAX:
             partials = partials.groupBy("g", "pos").agg(F.sum("value").alias("value"))
         table = partials.toArrow()

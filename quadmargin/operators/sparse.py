@@ -14,8 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadmargin.operators.hinge import DIRECT_PARTIALS_MAX, PassSums
+from quadmargin.batches import unpack_batches
+from quadmargin.operators.hinge import DIRECT_PARTIALS_MAX, PassSums, batch_sums
 
+DENSE_FROM = 4  # a batch is made dense when its rows are at most this many times as long as their number of values
 PRODUCTS = 4_000_000  # products of two values that are held at a time
 
 
@@ -47,15 +49,27 @@ def _products(n1: np.ndarray, n2: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return row[left], left, right
 
 
+def _dense(batch: pa.RecordBatch, half: str, counts: np.ndarray, d: int) -> np.ndarray:
+    x = np.zeros(len(counts) * d)
+    places, values = (batch.column(c + half).flatten().to_numpy(zero_copy_only=False) for c in "iv")
+    x[np.repeat(np.arange(len(counts)) * d, counts) + places] = values
+    return x.reshape(-1, d)
+
+
 def pass_sums(rows: DataFrame, A: np.ndarray, b: float, d: int) -> PassSums:
     """The sums of ``quadmargin.operators.hinge.pass_sums``, over sparse rows; only positions that occur are summed."""
     flat, width = np.asarray(A, dtype=float).ravel(), d * d + 4
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = np.zeros(width)
-        for batch in batches:
+        for batch in unpack_batches(batches):
             second = ("i2", "v2") if "i2" in batch.schema.names else ("i1", "v1")
             n1, n2 = (pc.list_value_length(batch.column(c)).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("i1", second[0]))
+            if d <= DENSE_FROM * n1.mean():  # then whole matrices take less time than single products
+                y, x1 = batch.column("y").to_numpy(), _dense(batch, "1", n1, d)
+                x2 = x1 if second[0] == "i1" else _dense(batch, "2", n2, d)
+                acc += batch_sums(y, x1, x2, flat.reshape(1, d, d), np.array([b]))[0]
+                continue
             part = np.cumsum(n1 * n2) // PRODUCTS
             for k in np.unique(part):
                 own = np.flatnonzero(part == k)
