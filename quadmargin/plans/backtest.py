@@ -81,7 +81,7 @@ def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         mean, std = scale[month]
         return columns["y"][mine], np.where(std > 0, (columns["x"][mine] - mean) / np.where(std > 0, std, 1.0), 0.0)
 
-    train = materialize(rows.where(F.col("first") <= F.col("last")).select("y", "x", "first", "last"))
+    train = materialize(rows.where(F.col("first") <= F.col("last")).select("y", "x", "first", "last"), packed=True)
     try:
         fits = descent.shared_gradient_descent(train, D, sorted(scale), view=of_month, **GD_SETTINGS)
     finally:

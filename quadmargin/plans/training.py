@@ -74,7 +74,7 @@ def _training_projection(rows: DataFrame, quadratic: bool) -> DataFrame:
 
 
 def _fit_gd(rows: DataFrame, d: int, gradient: str = "exact", quadratic: bool = False, **settings) -> FitResult:
-    cached = materialize(_training_projection(rows, quadratic))
+    cached = materialize(_training_projection(rows, quadratic), packed=True)
     try:
         return descent.gradient_descent(cached, d, gradient=gradient, **{**GD_SETTINGS, **settings})
     finally:
@@ -271,7 +271,7 @@ def train_evaluate(
     validation table to ``evaluate_scores`` for an unbiased one.
     """
     rows, stats = quadratic_data(spark, data_dir)
-    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")))
+    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")), packed=True)
     try:
         result = descent.gradient_descent(train, D, gradient=gradient, **{**GD_SETTINGS, "reg_param": reg_param})
     finally:
@@ -316,7 +316,7 @@ def saved_workflow_scores(spark: SparkSession, data_dir: str, path: str | None =
 def reg_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descent fits for several λ in one job per step, with held-out ranking quality of each."""
     rows, _ = quadratic_data(spark, data_dir)
-    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")))
+    train = materialize(rows.where(F.col("split") == "train").select("y", F.col("x").alias("x1")), packed=True)
     try:
         # every λ trains on the same rows: one pass per step serves all of them
         results = descent.shared_gradient_descent(
