@@ -42,13 +42,18 @@ def cross_validate(train: DataFrame) -> DataFrame:
         raise ValueError("cross-validation needs rows in at least two folds")
     stats = {k: prepare.fit_scaler(train.where(F.col("fold") != k), D, "x") for k in folds}
 
-    def without_fold(columns: dict, model: tuple) -> tuple[np.ndarray, np.ndarray]:
-        own, used = stats[model[1]], columns["fold"] != model[1]
+    def without_fold(columns: dict, fold: int) -> tuple[np.ndarray, np.ndarray]:
+        own, used = stats[fold], columns["fold"] != fold
         moves = np.isfinite(own.std) & (own.std > 0)
         return columns["y"][used], np.where(moves, (columns["x"][used] - own.mean) / np.where(moves, own.std, 1.0), 0.0)
 
     names = [(lam, k) for lam in SWEEP_REG_PARAMS for k in folds]
-    fits = descent.shared_gradient_descent(train, D, names, view=without_fold, **{**GD_SETTINGS, "reg_param": {m: m[0] for m in names}})
+    packed = materialize(train.select("fold", "y", "x"), packed=True)
+    try:
+        fits = descent.shared_gradient_descent(
+            packed, D, names, view=without_fold, view_of=lambda model: model[1], **{**GD_SETTINGS, "reg_param": {m: m[0] for m in names}})
+    finally:
+        packed.unpersist()
     scores = checkpointed(_fold_scores(train, fits, stats), "fold scores")
     loss = scores.groupBy("reg_param").agg(F.avg(F.greatest(1 - F.col("y") * F.col("score"), F.lit(0.0))).alias("cv_loss"))
     table = curves.threshold_table(scores.withColumn("positive", F.col("y") == 1.0), ["reg_param"])
