@@ -86,7 +86,7 @@ def cross_validated_training(spark: SparkSession, data_dir: str, path: str | Non
     try:
         best = cross_validate(train).orderBy("cv_loss", F.desc("reg_param")).first()
         stats = prepare.fit_scaler(train, D, "x")
-        scaled = materialize(train.select("y", prepare.scale_vector(F.col("x"), stats).alias("x1")))
+        scaled = materialize(train.select("y", prepare.scale_vector(F.col("x"), stats).alias("x1")), packed=True)
     finally:
         train.unpersist()
     try:
