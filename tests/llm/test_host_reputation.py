@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from quadmargin.llm import hosts, queries
+from quadmargin.llm import hosts, page_quality, quality, queries
 
 
 def test_posteriors_equal_a_plain_computation(spark):
@@ -51,3 +52,14 @@ def test_host_with_bad_pages_is_blocked(spark, tmp_path):
     assert {r.host for r in found.values() if r.verdict == "block"} == {"site3.example.org"}
     found = write(table.select("doc_id", "quality").where("quality = 1"), tmp_path / "one-label")
     assert {r.verdict for r in found.values()} == {"allow"}
+
+
+def test_texts_are_chosen_before_labels_are_joined(spark):
+    # texts made up for this test
+    docs = spark.createDataFrame([(i, f"{'Quiet words, in order.' if i % 2 else 'BUY### $$$'} {i}") for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    labelled = quality.with_labels(docs, labels)
+    assert page_quality.fit_bad_text(labelled) == pytest.approx(page_quality.fit_bad_text(docs.join(labels, "doc_id")))
+    # a place beyond every share leaves a text out, so the model saw one label only
+    far = F.when(F.col("quality") == 1, 1e9).otherwise(F.col(quality.PLACE))
+    assert page_quality.fit_bad_text(labelled.withColumn(quality.PLACE, far)) is None
