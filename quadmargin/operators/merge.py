@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quadmargin.functions.columns import source_key
 
 EXAMPLE_PAYLOAD = ["source", "label", "features", "event_time", "meta"]
+TRAINING_PAYLOAD = ["source", "label", "features", "event_time"]  # without the free text, which no model reads
 EXAMPLE_COLUMNS = ["example_id", "source", "revision", "label", "features", "event_time", "ingested_at", "meta"]
 
 
@@ -54,16 +55,17 @@ def _fingerprint(cols: list[str], array_cols: tuple[str, ...] = ("features",)) -
     )
 
 
-def example_partials(examples: DataFrame) -> DataFrame:
+def example_partials(examples: DataFrame, keep: list[str] = EXAMPLE_PAYLOAD) -> DataFrame:
     """Partial merge state per (example_id, revision, ingested_at).
 
     ``top`` is the largest row by (fingerprint, payload) at that key and
     ``fp_lo`` the smallest fingerprint there: distinct rows tie on the key
     exactly when the two fingerprints differ.  ``min_source_key`` is the
     smallest normalised source among the key's rows.  Exact replays collapse
-    here, before the shuffle.
+    here, before the shuffle.  Only the payload columns to ``keep`` are moved; the
+    fingerprint covers all of them.
     """
-    payload = [F.col(c) for c in EXAMPLE_PAYLOAD]
+    payload = [F.col(c) for c in keep]
     fp = _fingerprint(EXAMPLE_PAYLOAD)
     return examples.groupBy("example_id", "revision", "ingested_at").agg(
         F.max(F.struct(fp.alias("fp"), *payload)).alias("top"),
@@ -89,22 +91,14 @@ def _per_example(state: DataFrame, *by: str) -> DataFrame:
 
 
 def current_from_partials(state: DataFrame, *by: str) -> DataFrame:
-    """Current rows of a merged key state, conflicts left out, in the examples schema.
+    """Current rows of a merged key state, conflicts left out, with the columns of the examples that the state keeps.
 
     With columns ``by``, such as a period, the states of each value are merged among themselves.
     """
     ex = _per_example(state, *by)
-    return ex.where(~F.col("conflict")).select(
-        *by,
-        "example_id",
-        F.col("hi.top.source").alias("source"),
-        F.col("hi.revision").alias("revision"),
-        F.col("hi.top.label").alias("label"),
-        F.col("hi.top.features").alias("features"),
-        F.col("hi.top.event_time").alias("event_time"),
-        F.col("hi.ingested_at").alias("ingested_at"),
-        F.col("hi.top.meta").alias("meta"),
-    )
+    places = {"example_id": "example_id", "revision": "hi.revision", "ingested_at": "hi.ingested_at"}
+    places |= {c: f"hi.top.{c}" for c in state.schema["top"].dataType.names if c in EXAMPLE_PAYLOAD}
+    return ex.where(~F.col("conflict")).select(*by, *[F.col(places[c]).alias(c) for c in EXAMPLE_COLUMNS if c in places])
 
 
 def conflicts_from_partials(state: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def example_versions(deliveries: DataFrame) -> DataFrame:
 
     Two differing rows that tie make a conflict from their arrival on, and a conflict is no version.
     """
-    arrived = merge.example_partials(deliveries).withColumn("arrived", month_number(F.col("ingested_at")))
+    arrived = merge.example_partials(deliveries, merge.TRAINING_PAYLOAD).withColumn("arrived", month_number(F.col("ingested_at")))
     monthly = arrived.groupBy("example_id", "arrived").agg(
         F.max(F.struct("revision", "ingested_at", "top")).alias("hi"), F.max(F.col("top.fp") != F.col("fp_lo")).alias("conflict"))
     order = Window.partitionBy("example_id").orderBy("arrived")

@@ -59,7 +59,8 @@ def example_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current examples with a standard label ``y``, a layout and the reason a row is unusable."""
-    return prepare.validate_examples(current_rows(spark, data_dir), D)
+    state = merge.example_partials(read_table(spark, data_dir, "examples"), merge.TRAINING_PAYLOAD)
+    return prepare.validate_examples(merge.current_from_partials(state), D)
 
 
 def usable_examples(spark: SparkSession, data_dir: str) -> DataFrame:

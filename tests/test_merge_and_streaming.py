@@ -33,6 +33,8 @@ def test_current_examples_laws(spark, odd):
     second = raw.where(F.unix_micros("ingested_at") > cut)
     state = merge.merge_example_partials(merge.example_partials(first).unionByName(merge.example_partials(second)))
     assert _rows(merge.current_from_partials(state)) == base
+    short = merge.current_from_partials(merge.example_partials(raw, merge.TRAINING_PAYLOAD))
+    assert "meta" not in short.columns and _rows(short) == _rows(current.drop("meta"))
 
 
 def test_prediction_log_clean_ignores_repeats_and_order(spark, odd):
