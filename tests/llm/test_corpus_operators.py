@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -120,6 +121,16 @@ def test_token_store_round_trip(spark):
     assert found[5000].ids is None and found[-3].ids is None and found[None].ids is None
 
 
+def test_forms_of_a_word_are_encoded_once():
+    encoder = token_store._tokenizer(token_store.default_tokenizer())
+    library = tokenizers.Tokenizer.from_file(token_store.default_tokenizer())
+    # made up for the test: capitals, signs, contractions, control strings and letters beyond Latin
+    texts = ["Zyxwvé, zyxwvé! ZYXWVÉ\tzyxwvé", "dog' DON'T 'll a<|endoftext|>", "İ ΣΑΣ ß Ÿ ª e\u0301 12a, ×÷", "a\r\nb\x0bc\x85d", "", None]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids.as_py(), encoder.type).tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert [word for word in encoder.words if "zyxwv" in word.lower()] == ["zyxwvé"]
+
+
 def test_index_is_minimal_and_perfect():
     keys = np.random.default_rng(1).choice(10**12, 5000, replace=False)
     seeds, slots = token_store.build_index(keys)
@@ -127,6 +138,13 @@ def test_index_is_minimal_and_perfect():
     assert (token_store.find_slots(keys, seeds, 5000) == slots).all()
 
 
+def test_index_looks_for_many_seeds_at_a_time(monkeypatch):
+    calls, plain = [], token_store._hash
+    monkeypatch.setattr(token_store, "_hash", lambda keys, seed: calls.append(1) or plain(keys, seed))
+    token_store.build_index(np.arange(5000) * 7 + 3)
+    assert len(calls) < 10_000
+
+
 def test_winnowing_selects_the_rightmost_minimum_of_every_window():
     text = "abcabcabcabc the same words again, the same words again" * 3
     hashes, positions = winnow.winnow(text, 5, 8)
