@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadmargin.llm import hosts, page_quality, quality, queries
+from quadmargin.llm.sampling import sample_each
 
 
 def test_posteriors_equal_a_plain_computation(spark):
@@ -63,3 +64,12 @@ def test_texts_are_chosen_before_labels_are_joined(spark):
     # a place beyond every share leaves a text out, so the model saw one label only
     far = F.when(F.col("quality") == 1, 1e9).otherwise(F.col(quality.PLACE))
     assert page_quality.fit_bad_text(labelled.withColumn(quality.PLACE, far)) is None
+
+
+def test_only_chosen_texts_are_joined_with_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality"))
+    sample = sample_each(quality.with_labels(docs, labels), "quality", 2, 100, place=F.col(quality.PLACE))
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Join Inner, (doc_id") < plan.index("Join LeftSemi")
+    assert 0 < sample.count() < 20
